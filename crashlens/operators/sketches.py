@@ -1,0 +1,57 @@
+"""Bounded-memory frequency summaries.
+
+``heavy_hitters`` finds the most frequent values of a column with a
+Misra-Gries summary per partition: each task keeps at most ``k`` counters, so
+memory does not grow with the data, and every estimate undercounts its true
+count by at most N / (k + 1), N being the number of rows. Partition summaries
+are merged by Spark with an ordinary ``groupBy`` sum, which keeps that bound
+(the per-partition errors add up to at most N / (k + 1)).
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+# The partition function travels with the task; executors need no installed copy.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def _reduce(counts: dict, k: int) -> dict:
+    """Keep at most ``k`` counters: subtract the (k+1)-th largest count from all."""
+    if len(counts) <= k:
+        return counts
+    cut = sorted(counts.values(), reverse=True)[k]
+    return {v: c - cut for v, c in counts.items() if c > cut}
+
+
+def _summarize(k: int):
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts: dict = {}
+        for pdf in batches:
+            for value, n in pdf["value"].value_counts(dropna=True).items():
+                counts[value] = counts.get(value, 0) + int(n)
+            counts = _reduce(counts, k)
+        yield pd.DataFrame({"value": list(counts.keys()), "estimate": list(counts.values())},
+                           columns=["value", "estimate"])
+    return summarize
+
+
+def heavy_hitters(df: DataFrame, value: Column, k: int = 2000) -> DataFrame:
+    """Candidate frequent values of ``value`` with lower-bound count estimates.
+
+    Returns ``value`` and ``estimate``; each estimate is at most N / (k + 1)
+    below the true count, and every value whose count exceeds N / (k + 1)
+    is present.
+    """
+    schema = T.StructType([T.StructField("value", T.StringType()),
+                           T.StructField("estimate", T.LongType())])
+    summaries = df.select(value.cast("string").alias("value")).where(F.col("value").isNotNull()) \
+        .mapInPandas(_summarize(k), schema)
+    return summaries.groupBy("value").agg(F.sum("estimate").alias("estimate"))

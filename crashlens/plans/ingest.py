@@ -403,3 +403,14 @@ def build_clean_vehicle(spark: SparkSession, root: str) -> DataFrame:
 
 def build_ingest_release_archives(spark: SparkSession, root: str) -> DataFrame:
     return ingest_release_archives(ReleaseIngest.start(spark, CrashTables(spark, root).crash_archives))
+
+
+def build_backfill_release_years(spark: SparkSession, root: str) -> DataFrame:
+    """Backfill every landed release year under ``root`` into a fresh copy of its warehouse."""
+    from crashlens.plans.warehouse import Warehouse, backfill_release_years
+
+    tables = CrashTables(spark, root)
+    run = ingest_for(spark, root)
+    years = [r.year for r in landed_years(run).collect()]
+    wh = Warehouse.create(spark, scratch_path(spark, "warehouse"), tables.accident, tables.vehicle)
+    return backfill_release_years(wh, years, run.cleaned("accident"), run.cleaned("vehicle"), LANDED_YEAR)

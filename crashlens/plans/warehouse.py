@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crashlens.operators.keys import next_id, sequential_ids
-from crashlens.session import scratch_path
+from crashlens.session import path_exists, scratch_path
 from crashlens.sources.tables import CrashTables
 
 LEDGER_SCHEMA = T.StructType([
@@ -77,12 +77,10 @@ class Warehouse:
 
     # -- ledger --------------------------------------------------------------
     def ledger(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(LEDGER_SCHEMA).parquet(self._path("_ledger"))
-        except Exception as err:  # no ledger written yet
-            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-                raise
+        path = self._path("_ledger")
+        if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], LEDGER_SCHEMA)
+        return self.spark.read.schema(LEDGER_SCHEMA).parquet(path)
 
     def committed_units(self) -> set[str]:
         """Committed units, read from the ledger once and then kept up to date."""
@@ -99,6 +97,7 @@ class Warehouse:
         return self._next_ids[name]
 
     def commit(self, unit: str, seq: int, batch_id: int | None, outcomes: Iterable[PartOutcome]) -> None:
+        outcomes = list(outcomes)
         rows = [(unit, seq, batch_id, o.table_name, o.status, o.rows_in, o.inserted, o.skipped, o.orphans)
                 for o in outcomes]
         self.spark.createDataFrame(rows, LEDGER_SCHEMA).coalesce(1).write.mode("overwrite") \
@@ -116,13 +115,11 @@ class Warehouse:
         units = sorted(self.committed_units())
         if not units:
             return base
-        try:
-            schema = T.StructType(base.schema.fields + [T.StructField("unit", T.StringType())])
-            appended = self.spark.read.schema(schema).parquet(self._path(name, "appends"))
-        except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-                raise
+        path = self._path(name, "appends")
+        if not path_exists(self.spark, path):
             return base
+        schema = T.StructType(base.schema.fields + [T.StructField("unit", T.StringType())])
+        appended = self.spark.read.schema(schema).parquet(path)
         return base.unionByName(appended.where(F.col("unit").isin(units)).drop("unit"))
 
     def write_unit(self, name: str, unit: str, rows: DataFrame) -> None:
@@ -261,7 +258,7 @@ def load_staged_batches(wh: Warehouse, accident_batch: DataFrame, vehicle_batch:
 
 def batch_outcomes(wh: Warehouse) -> DataFrame:
     """The ledger's staged-batch outcomes, one row per batch and table."""
-    return (wh.ledger().where(F.col("batch_id").isNotNull())
+    return (wh.ledger().where(F.col("unit").startswith("batch-"))
             .select(*OUTCOME_COLUMNS))
 
 
@@ -270,3 +267,119 @@ def build_load_staged_batches(spark: SparkSession, root: str) -> DataFrame:
     tables = CrashTables(spark, root)
     wh = Warehouse.create(spark, scratch_path(spark, "warehouse"), tables.accident, tables.vehicle)
     return load_staged_batches(wh, tables.accident_batch, tables.vehicle_batch)
+
+
+DIRECT_LOAD_SCHEMA = T.StructType([
+    T.StructField("rows_in", T.LongType()),
+    T.StructField("orphan_rows", T.LongType()),
+    T.StructField("inserted", T.LongType()),
+    T.StructField("status", T.StringType()),
+])
+
+
+def direct_load_vehicles(wh: Warehouse, vehicle_batch: DataFrame, unit: str = "direct-load") -> DataFrame:
+    """Strict one-shot vehicle load keyed on ``(accident_id, vin)``.
+
+    The whole stage is refused, writing nothing, when the crash table is empty,
+    any row has no crash, or a new pair occurs twice (null VINs group
+    together but never match a stored VIN). Otherwise new pairs are appended.
+    """
+    spark = wh.spark
+    accident = wh.table("accident")
+    stage = wh.stage("vehicle_stage", vehicle_batch.drop("batch_id", "received_at"))
+    parented = stage.join(_crash_key_ids(accident), ["st_case", "year"], "left")
+    target = wh.table("vehicle")
+    stored = (target.where(F.col("accident_id").isNotNull() & F.col("vin").isNotNull())
+              .select("accident_id", "vin").distinct().withColumn("known", F.lit(True)))
+    groups = (parented.groupBy("accident_id", "vin").agg(F.count(F.lit(1)).alias("n"))
+              .join(stored, ["accident_id", "vin"], "left"))
+    orphan = F.col("accident_id").isNull()
+    is_new = ~orphan & F.col("known").isNull()
+    s = groups.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("rows_in"),
+                   F.coalesce(F.sum(F.when(orphan, F.col("n"))), F.lit(0)).alias("orphans"),
+                   F.count_if(is_new & (F.col("n") >= 2)).alias("repeated_new"),
+                   F.coalesce(F.sum(F.when(is_new, F.col("n"))), F.lit(0)).alias("new_rows")).first()
+    crashes_present = accident.limit(1).count() > 0
+    if not crashes_present or s.orphans > 0 or s.repeated_new > 0:
+        row = (s.rows_in, s.orphans, 0, "rejected")
+    else:
+        fresh = parented.join(stored, ["accident_id", "vin"], "left_anti")
+        with_ids = sequential_ids(fresh, ["accident_id", "vin", "veh_no"], wh.next_id("vehicle"), "id")
+        wh.write_unit("vehicle", unit, with_ids.select(*[
+            F.col(c).cast(target.schema[c].dataType) if c in with_ids.columns
+            else F.lit(None).cast(target.schema[c].dataType).alias(c) for c in target.columns]))
+        wh.commit(unit, 0, None, [PartOutcome("vehicle", "loaded", s.rows_in, s.new_rows, 0, 0)])
+        row = (s.rows_in, 0, s.new_rows, "loaded")
+    wh.empty_stage("vehicle_stage", stage.schema)
+    return spark.createDataFrame([row], DIRECT_LOAD_SCHEMA)
+
+
+def build_direct_load_vehicles(spark: SparkSession, root: str) -> DataFrame:
+    """Strictly load every staged vehicle under ``root`` into a fresh copy of its warehouse."""
+    tables = CrashTables(spark, root)
+    wh = Warehouse.create(spark, scratch_path(spark, "warehouse"), tables.accident, tables.vehicle)
+    return direct_load_vehicles(wh, tables.vehicle_batch)
+
+
+BACKFILL_SCHEMA = T.StructType([
+    T.StructField("year", T.IntegerType()),
+    T.StructField("accident_status", T.StringType()),
+    T.StructField("accidents_inserted", T.LongType()),
+    T.StructField("vehicle_status", T.StringType()),
+    T.StructField("vehicles_inserted", T.LongType()),
+    T.StructField("orphans", T.LongType()),
+])
+
+
+def conform(rows: DataFrame, target: T.StructType, drop: Iterable[str] = ("id", "accident_id")) -> DataFrame:
+    """Rows shaped like ``target`` (less ``drop``): matching columns cast, text that
+    is not a number becoming null, absent columns null, other columns dropped."""
+    present = set(rows.columns)
+    return rows.select(*[
+        (F.col(f.name).try_cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
+        for f in target.fields if f.name not in set(drop)])
+
+
+def backfill_release_years(wh: Warehouse, years: list[int], crash_rows: DataFrame | None,
+                           vehicle_rows: DataFrame | None, year_col: str) -> DataFrame:
+    """Load each release year's cleaned rows as one unit, in ascending year order.
+
+    ``crash_rows`` and ``vehicle_rows`` carry the release year in ``year_col``;
+    a None input means no readable file of that dataset. Years already
+    committed are skipped, so a rerun resumes at the first unapplied year.
+    """
+    accident_schema = wh.table("accident").schema
+    vehicle_schema = wh.table("vehicle").schema
+    readable = {}
+    for name, rows in (("accident", crash_rows), ("vehicle", vehicle_rows)):
+        readable[name] = set() if rows is None else {
+            r[0] for r in rows.select(year_col).distinct().collect()}
+    done = wh.committed_units()
+    for seq, year in enumerate(sorted(years)):
+        unit = f"year-{year}"
+        if unit in done:
+            continue
+        outcomes = []
+        if year in readable["accident"]:
+            part = conform(crash_rows.where(F.col(year_col) == year), accident_schema)
+            outcomes.append(apply_crash_part(wh, unit, wh.stage("accident_stage", part)))
+        else:
+            outcomes.append(PartOutcome("accident", "none", 0, 0, 0, 0))
+        if year in readable["vehicle"]:
+            accident = wh.table("accident")
+            if outcomes[0].inserted:
+                accident = accident.unionByName(
+                    wh.spark.read.parquet(wh._path("accident", "appends", f"unit={unit}")))
+            part = conform(vehicle_rows.where(F.col(year_col) == year), vehicle_schema)
+            outcomes.append(apply_vehicle_part(wh, unit, wh.stage("vehicle_stage", part), accident=accident))
+        else:
+            outcomes.append(PartOutcome("vehicle", "none", 0, 0, 0, 0))
+        wh.commit(unit, seq, year, outcomes)
+    ledger = wh.ledger().where(F.col("unit").startswith("year-"))
+    crash = ledger.where(F.col("table_name") == "accident").select(
+        F.col("batch_id").cast("int").alias("year"), F.col("status").alias("accident_status"),
+        F.col("inserted").alias("accidents_inserted"))
+    vehicle = ledger.where(F.col("table_name") == "vehicle").select(
+        F.col("batch_id").cast("int").alias("year"), F.col("status").alias("vehicle_status"),
+        F.col("inserted").alias("vehicles_inserted"), "orphans")
+    return crash.join(vehicle, "year").select(*BACKFILL_SCHEMA.fieldNames())
