@@ -32,7 +32,6 @@ from crashlens.functions import digits_only_int
 from crashlens.session import scratch_path
 from crashlens.sources.archives import choose_landed, land_members, list_archive_members
 from crashlens.sources.landed_csv import (
-    CORRUPT,
     FILE,
     LandedFile,
     decode_labels,

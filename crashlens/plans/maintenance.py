@@ -24,10 +24,6 @@ TABLE_COUNTS_SCHEMA = T.StructType([
 ])
 
 
-def _count(name: str) -> tuple[Observation, F.Column]:
-    return Observation(name), F.count(F.lit(1)).alias("rows")
-
-
 def cascade_delete_crashes(accident: DataFrame, vehicle: DataFrame, out_root: str,
                            years: Iterable[int] = (2015,)) -> DataFrame:
     """Remove the crashes of ``years`` and every vehicle whose crash was removed.
