@@ -126,6 +126,11 @@ class Warehouse:
         """Write a unit's accepted rows, replacing any earlier attempt of the same unit."""
         rows.write.mode("overwrite").parquet(self._path(name, "appends", f"unit={unit}"))
 
+    def clear_unit(self, name: str, unit: str, schema: T.StructType) -> None:
+        """Record that a unit adds no rows to ``name``, replacing any earlier attempt."""
+        if path_exists(self.spark, self._path(name, "appends", f"unit={unit}")):
+            self.write_unit(name, unit, self.spark.createDataFrame([], schema))
+
     def stage(self, name: str, rows: DataFrame) -> DataFrame:
         """Fill stage ``name`` with ``rows`` (replacing its contents) and read it back."""
         path = self._path("_stage", name)
@@ -159,6 +164,8 @@ def apply_crash_part(wh: Warehouse, unit: str, rows: DataFrame) -> PartOutcome:
         F.count_if(is_new & (F.col("n") >= 2)).alias("repeated_new"),
         F.count_if(is_new).alias("new_keys"),
         F.coalesce(F.sum(F.when(F.col("known"), F.col("n"))), F.lit(0)).alias("skipped")).first()
+    if s.null_rows > 0 or s.repeated_new > 0 or not s.new_keys:
+        wh.clear_unit("accident", unit, target.schema)
     if s.null_rows > 0 or s.repeated_new > 0:
         return PartOutcome("accident", "rejected", s.rows_in, 0, 0, 0)
     if s.new_keys:
@@ -199,6 +206,8 @@ def apply_vehicle_part(wh: Warehouse, unit: str, rows: DataFrame,
         F.count_if(is_new & (F.col("n") >= 2)).alias("repeated_new"),
         F.count_if(is_new).alias("new_keys"),
         F.coalesce(F.sum(F.when(F.col("known"), F.col("n"))), F.lit(0)).alias("skipped")).first()
+    if s.null_rows > 0 or s.repeated_new > 0 or not s.new_keys:
+        wh.clear_unit("vehicle", unit, target.schema)
     if s.null_rows > 0 or s.repeated_new > 0:
         return PartOutcome("vehicle", "rejected", s.rows_in, 0, 0, s.orphans)
     if s.new_keys:
@@ -301,6 +310,7 @@ def direct_load_vehicles(wh: Warehouse, vehicle_batch: DataFrame, unit: str = "d
                    F.coalesce(F.sum(F.when(is_new, F.col("n"))), F.lit(0)).alias("new_rows")).first()
     crashes_present = accident.limit(1).count() > 0
     if not crashes_present or s.orphans > 0 or s.repeated_new > 0:
+        wh.clear_unit("vehicle", unit, target.schema)
         row = (s.rows_in, s.orphans, 0, "rejected")
     else:
         fresh = parented.join(stored, ["accident_id", "vin"], "left_anti")
