@@ -4,10 +4,11 @@ A profile needs the mode of several independent columns, and sometimes of a
 tuple of columns. Computing each with its own ``groupBy`` would read and
 shuffle the input once per mode. Instead every mode becomes one grouping set
 of a single ``GROUPING SETS`` aggregate, and the group totals one more set:
-Spark expands each input row once per set inside the map-side partial
+Spark expands each input row once per set inside the map-side partial hash
 aggregate, so only per-value counts are shuffled and the input is read once.
-A second, tiny aggregate picks each set's winner with ``min_by`` on an
-ordering struct (count descending, then the tie-break keys).
+Small follow-up aggregates fold spellings of one key together and pick each
+set's winner with ``min_by`` on an ordering struct (count descending, then the
+tie-break keys).
 """
 
 from __future__ import annotations
@@ -58,8 +59,13 @@ def grouped_modes(rows: DataFrame, by: Sequence[str],
             cols.append((key_name, shown_name, part.descending))
         part_cols[name] = cols
 
-    grouping_cols = by + [k for cols in part_cols.values() for k, _, _ in cols]
-    sets = [by + [k for k, _, _ in cols] for cols in part_cols.values()]
+    keys = [k for cols in part_cols.values() for k, _, _ in cols]
+    spellings = [s for cols in part_cols.values() for _, s, _ in cols]
+    # Spellings are grouping columns too, so the big aggregate keeps only
+    # numeric buffers and runs as a hash aggregate; the smallest spelling per
+    # key is chosen afterwards over the few aggregated rows.
+    grouping_cols = by + keys + spellings
+    sets = [by + [k for k, _, _ in cols] + [s for _, s, _ in cols] for cols in part_cols.values()]
     if totals:
         sets.append(list(by))
     width = len(grouping_cols)
@@ -68,16 +74,21 @@ def grouped_modes(rows: DataFrame, by: Sequence[str],
         return sum(1 << (width - 1 - i) for i, c in enumerate(grouping_cols) if c not in members)
 
     prepared = rows.select("*", *keyed)
-    counted = prepared.groupingSets(sets, *grouping_cols).agg(
+    per_spelling = prepared.groupingSets(sets, *grouping_cols).agg(
         F.count(F.lit(1)).alias("__n"),
         F.grouping_id().alias("__gid"),
-        *[F.min(s).alias(s) for cols in part_cols.values() for _, s, _ in cols],
         *[expr.alias(f"__t{i}") for i, expr in enumerate(totals.values())],
     )
+    counted = per_spelling.groupBy("__gid", *by, *keys).agg(
+        F.sum("__n").alias("__n"),
+        *[F.min(s).alias(s) for s in spellings],
+        *[F.max(f"__t{i}").alias(f"__t{i}") for i in range(len(totals))],
+    )
 
     picks = []
     for name, cols in part_cols.items():
-        candidate = F.col("__gid") == F.lit(gid(by + [k for k, _, _ in cols]))
+        members = by + [k for k, _, _ in cols] + [s for _, s, _ in cols]
+        candidate = F.col("__gid") == F.lit(gid(members))
         for k, _, _ in cols:
             candidate = candidate & F.col(k).isNotNull()
         order = [-F.col("__n")] + [(-F.col(k) if desc else F.col(k)) for k, _, desc in cols]

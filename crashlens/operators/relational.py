@@ -48,3 +48,20 @@ def repeated_keys(df: DataFrame, keys: Sequence[str], count_name: str = "rows")
 def distinct_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Distinct key values; map-side partial aggregation collapses hot keys early."""
     return df.select(*keys).distinct()
+
+
+def labelled_aggregate(df: DataFrame, by: Sequence[str], shown: Sequence[str],
+                       measures: dict[str, Column]) -> DataFrame:
+    """Group on comparison keys ``by``; report each ``shown`` column's smallest member
+    and the ``measures``.
+
+    A string ``min`` would force Spark to sort every input row (string
+    aggregation buffers rule out hash aggregation). Instead the measures are
+    first hash-aggregated per key and spelling (numeric buffers only), and the
+    spelling is chosen in a second aggregate over those few rows. Measures
+    must therefore be additive: counts and sums.
+    """
+    by, shown = list(by), list(shown)
+    per_spelling = df.groupBy(*by, *shown).agg(*[m.alias(n) for n, m in measures.items()])
+    return per_spelling.groupBy(*by).agg(*[F.min(s).alias(s) for s in shown],
+                                         *[F.sum(n).alias(n) for n in measures])

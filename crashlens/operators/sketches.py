@@ -38,8 +38,8 @@ def _summarize(k: int):
             for value, n in pdf["value"].value_counts(dropna=True).items():
                 counts[value] = counts.get(value, 0) + int(n)
             counts = _reduce(counts, k)
-        yield pd.DataFrame({"value": list(counts.keys()), "estimate": list(counts.values())},
-                           columns=["value", "estimate"])
+        yield pd.DataFrame({"value": pd.Series([str(v) for v in counts], dtype=object),
+                            "estimate": pd.Series(list(counts.values()), dtype="int64")})
     return summarize
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from crashlens.datasets import WEATHER_PLACEHOLDERS
 from crashlens.functions import label_in, label_key, truncated_ratio
+from crashlens.operators.relational import labelled_aggregate
 from crashlens.plans.intermediate import STAGED_CTE, crash_vehicle_rollup, staged
 
 
@@ -19,26 +20,23 @@ def fct_accident_by_weather(stg_a: DataFrame) -> DataFrame:
     weather = F.col("weather_condition")
     rows = stg_a.where(weather.isNotNull() & ~label_in(weather, WEATHER_PLACEHOLDERS))
     fat = F.col("fatalities")
-    return (rows.groupBy(label_key(weather).alias("_k"))
-            .agg(F.min(weather).alias("weather_condition"),
-                 F.count(F.lit(1)).alias("total_accidents"),
-                 F.sum(fat).cast("long").alias("total_fatalities"),
-                 truncated_ratio(F.sum(fat), F.count(fat)).alias("avg_fatalities"))
-            .drop("_k"))
+    grouped = labelled_aggregate(
+        rows.withColumn("_k", label_key(weather)), ["_k"], ["weather_condition"],
+        {"n": F.count(F.lit(1)), "s": F.sum(fat), "c": F.count(fat)})
+    return grouped.select("weather_condition", F.col("n").alias("total_accidents"),
+                          F.col("s").cast("long").alias("total_fatalities"),
+                          truncated_ratio(F.col("s"), F.col("c")).alias("avg_fatalities"))
 
 
 def fct_fatal_accidents(stg_a: DataFrame) -> DataFrame:
     """Fatal crashes, fatalities and truncated mean per year, state and county."""
     fat = F.col("fatalities")
-    rows = stg_a.where(fat > 0)
-    return (rows.groupBy("accident_year", label_key("state").alias("_s"),
-                         label_key("county").alias("_c"))
-            .agg(F.min("state").alias("state"), F.min("county").alias("county"),
-                 F.count(F.lit(1)).alias("total_accidents"),
-                 F.sum(fat).cast("long").alias("total_fatalities"),
-                 truncated_ratio(F.sum(fat), F.count(F.lit(1))).alias("avg_fatalities_per_accident"))
-            .select("accident_year", "state", "county", "total_accidents", "total_fatalities",
-                    "avg_fatalities_per_accident"))
+    rows = stg_a.where(fat > 0).withColumn("_s", label_key("state")).withColumn("_c", label_key("county"))
+    grouped = labelled_aggregate(rows, ["accident_year", "_s", "_c"], ["state", "county"],
+                                 {"n": F.count(F.lit(1)), "s": F.sum(fat)})
+    return grouped.select("accident_year", "state", "county", F.col("n").alias("total_accidents"),
+                          F.col("s").cast("long").alias("total_fatalities"),
+                          truncated_ratio(F.col("s"), F.col("n")).alias("avg_fatalities_per_accident"))
 
 
 def fct_vehicle_discrepencies(stg_a: DataFrame, stg_v: DataFrame) -> DataFrame:

@@ -41,7 +41,7 @@ from crashlens.sources.landed_csv import (
     read_header_group,
 )
 from crashlens.sources.sinks import write_csv_snapshot
-from crashlens.sources.tables import CrashTables
+from crashlens.sources.tables import CrashTables, table_path
 
 KEEP_CODES = {"accident": ds.ACCIDENT_KEEP_CODES, "vehicle": ds.VEHICLE_KEEP_CODES}
 DROP_LISTS = {"accident": ds.ACCIDENT_DROP, "vehicle": ds.VEHICLE_DROP}
@@ -411,5 +411,6 @@ def build_backfill_release_years(spark: SparkSession, root: str) -> DataFrame:
     tables = CrashTables(spark, root)
     run = ingest_for(spark, root)
     years = [r.year for r in landed_years(run).collect()]
-    wh = Warehouse.create(spark, scratch_path(spark, "warehouse"), tables.accident, tables.vehicle)
+    wh = Warehouse.create(spark, scratch_path(spark, "warehouse"),
+                          table_path(root, "accident"), table_path(root, "vehicle"))
     return backfill_release_years(wh, years, run.cleaned("accident"), run.cleaned("vehicle"), LANDED_YEAR)

@@ -32,7 +32,7 @@ from crashlens.functions import (
     truncated_ratio,
 )
 from crashlens.operators.modes import ModePart, grouped_modes
-from crashlens.operators.relational import rank_all, top_k
+from crashlens.operators.relational import labelled_aggregate, rank_all, top_k
 from crashlens.plans.intermediate import JOINED_CTE, STAGED_CTE, crashes_with_rollup, staged
 
 
@@ -182,10 +182,9 @@ def mrt_annual_fatality_summary(stg_a: DataFrame, stg_v: DataFrame) -> DataFrame
 def mrt_avg_fatalities_by_weather(stg_a: DataFrame) -> DataFrame:
     """Exact mean fatalities per weather label to 2 decimals, placeholders and null included."""
     fat = F.col("fatalities")
-    return (stg_a.groupBy(label_key("weather_condition").alias("_k"))
-            .agg(F.min("weather_condition").alias("weather_condition"),
-                 rounded_ratio(F.sum(fat), F.count(fat), 2).alias("avg_fatalities"))
-            .drop("_k"))
+    grouped = labelled_aggregate(stg_a.withColumn("_k", label_key("weather_condition")), ["_k"],
+                                 ["weather_condition"], {"s": F.sum(fat), "c": F.count(fat)})
+    return grouped.select("weather_condition", rounded_ratio(F.col("s"), F.col("c"), 2).alias("avg_fatalities"))
 
 
 def mrt_body_type_accident_outcomes(stg_a: DataFrame, stg_v: DataFrame) -> DataFrame:
@@ -194,13 +193,16 @@ def mrt_body_type_accident_outcomes(stg_a: DataFrame, stg_v: DataFrame) -> DataF
     rows = (stg_v.where(body.isNotNull() & ~label_like(body, BODY_EXCLUDED_PHRASE))
             .join(stg_a.select("accident_id"), "accident_id", "left_semi"))
     speed = F.col("travel_spd_mph")
-    grouped = rows.groupBy(label_key(body).alias("_k")).agg(
-        F.min(body).alias("body_typ"),
-        F.count(F.lit(1)).alias("total_vehicles"),
-        F.count_if(F.col("rolled_over")).alias("rollover_count"),
-        F.count_if(F.col("towed")).alias("towed_count"),
-        F.sum("deaths").cast("long").alias("total_deaths"),
-        truncated_ratio(F.sum(speed), F.count(speed)).alias("avg_travel_speed"))
+    grouped = labelled_aggregate(rows.withColumn("_k", label_key(body)), ["_k"], ["body_typ"], {
+        "total_vehicles": F.count(F.lit(1)),
+        "rollover_count": F.count_if(F.col("rolled_over")),
+        "towed_count": F.count_if(F.col("towed")),
+        "total_deaths": F.sum("deaths"),
+        "speed_sum": F.sum(speed),
+        "speed_count": F.count(speed)})
+    grouped = grouped.select("_k", "body_typ", "total_vehicles", "rollover_count", "towed_count",
+                             F.col("total_deaths").cast("long").alias("total_deaths"),
+                             truncated_ratio(F.col("speed_sum"), F.col("speed_count")).alias("avg_travel_speed"))
     best = top_k(grouped, [F.col("total_vehicles").desc(), F.col("_k").asc()], 10)
     total = F.col("total_vehicles")
     return best.select(
@@ -217,9 +219,8 @@ def mrt_top_accident_collision_manners(stg_a: DataFrame, stg_v: DataFrame) -> Da
     known = stg_a.where(manner.isNotNull() & ~label_in(manner, MANNER_PLACEHOLDERS)
                         & ~label_like(manner, MANNER_EXCLUDED_PHRASE))
     crashes = crashes_with_rollup(known, stg_v)
-    counted = (crashes.groupBy(label_key(manner).alias("_k"))
-               .agg(F.min(manner).alias("collision_manner"),
-                    F.sum("joined_rows").cast("long").alias("count")))
+    counted = labelled_aggregate(crashes.withColumn("_k", label_key(manner)), ["_k"], ["collision_manner"],
+                                 {"count": F.sum("joined_rows")}).withColumn("count", F.col("count").cast("long"))
     ranked = rank_all(counted, [F.col("count").desc(), F.col("_k").asc()], "rn")
     return ranked.select("collision_manner", "count", "rn")
 
@@ -230,12 +231,12 @@ def place_totals(stg_a: DataFrame, by: list[str]) -> DataFrame:
     Labels group ignoring case and trailing spaces; ``_s``, ``_c``, ``_t`` are
     the comparison keys used for ordering.
     """
-    rows = stg_a.where(known_city(F.col("city"))).withColumn("state_abbrev", state_abbrev("state"))
-    return (rows.groupBy(*by, label_key("state_abbrev").alias("_s"), label_key("county").alias("_c"),
-                         label_key("city").alias("_t"))
-            .agg(F.min("state_abbrev").alias("state_abbrev"), F.min("county").alias("county"),
-                 F.min("city").alias("city"), F.count(F.lit(1)).alias("total_accidents"),
-                 F.sum("fatalities").cast("long").alias("total_fatalities")))
+    rows = (stg_a.where(known_city(F.col("city"))).withColumn("state_abbrev", state_abbrev("state"))
+            .withColumn("_s", label_key("state_abbrev")).withColumn("_c", label_key("county"))
+            .withColumn("_t", label_key("city")))
+    grouped = labelled_aggregate(rows, [*by, "_s", "_c", "_t"], ["state_abbrev", "county", "city"],
+                                 {"total_accidents": F.count(F.lit(1)), "total_fatalities": F.sum("fatalities")})
+    return grouped.withColumn("total_fatalities", F.col("total_fatalities").cast("long"))
 
 
 def place_order() -> list[Column]:

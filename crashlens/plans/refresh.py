@@ -18,7 +18,7 @@ from crashlens.plans.staging import stg_accident, stg_vehicle
 from crashlens.plans.warehouse import Warehouse, load_staged_batches
 from crashlens.session import scratch_path
 from crashlens.sources.sinks import materialize
-from crashlens.sources.tables import CrashTables
+from crashlens.sources.tables import CrashTables, table_path
 
 TABLE_MODELS = ("mrt_annual_fatality_summary", "mrt_avg_fatalities_by_weather",
                 "mrt_top_states", "mrt_top_vehicle_makes")
@@ -94,7 +94,7 @@ def release_to_dashboard(spark: SparkSession, root: str, work_root: str | None =
               ("ingest", "vehicle snapshot", manifest.vehicle_rows)]
     for r in bootstrap_warehouse_tables(spark, infer_column_types(run), f"{work}/catalog").collect():
         steps.append(("bootstrap", f"{r.table_name} created={r.created}", r.column_count))
-    wh = Warehouse.create(spark, f"{work}/warehouse", tables.accident, tables.vehicle)
+    wh = Warehouse.create(spark, f"{work}/warehouse", table_path(root, "accident"), table_path(root, "vehicle"))
     loaded = load_staged_batches(wh, tables.accident_batch, tables.vehicle_batch)
     for r in loaded.groupBy("table_name").agg(F.sum("inserted").alias("n")).collect():
         steps.append(("load", f"{r.table_name} inserted", int(r.n)))

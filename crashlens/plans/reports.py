@@ -16,7 +16,7 @@ from crashlens.functions import (
     label_key,
     state_abbrev,
 )
-from crashlens.operators.relational import top_k_per_group
+from crashlens.operators.relational import labelled_aggregate, top_k_per_group
 from crashlens.plans.intermediate import (
     STAGED_CTE,
     crashes_with_rollup,
@@ -37,37 +37,33 @@ from crashlens.plans.marts import (
 def fatalities_by_state_year(stg_a: DataFrame) -> DataFrame:
     """Crashes, fatal crashes and fatalities per state postal code and crash year."""
     fat = F.col("fatalities")
-    rows = stg_a.withColumn("state_abbrev", state_abbrev("state"))
-    return (rows.groupBy(label_key("state_abbrev").alias("_s"), "accident_year")
-            .agg(F.min("state_abbrev").alias("state_abbrev"),
-                 F.count(F.lit(1)).alias("crashes"),
-                 F.count_if(fat > 0).alias("fatal_crashes"),
-                 F.sum(fat).cast("long").alias("fatalities"))
-            .select("state_abbrev", "accident_year", "crashes", "fatal_crashes", "fatalities"))
+    rows = stg_a.withColumn("state_abbrev", state_abbrev("state")).withColumn("_s", label_key("state_abbrev"))
+    grouped = labelled_aggregate(rows, ["_s", "accident_year"], ["state_abbrev"], {
+        "crashes": F.count(F.lit(1)), "fatal_crashes": F.count_if(fat > 0), "fatalities": F.sum(fat)})
+    return grouped.select("state_abbrev", "accident_year", "crashes", "fatal_crashes",
+                          F.col("fatalities").cast("long").alias("fatalities"))
 
 
 def alcohol_share_by_state_year(stg_a: DataFrame, stg_v: DataFrame) -> DataFrame:
     """Share of crashes (with at least one vehicle) that had a drinking driver."""
-    crashes = crashes_with_rollup(stg_a, stg_v).where(F.col("vehicles") > 0)
-    return (crashes.groupBy(label_key("state").alias("_s"), "accident_year")
-            .agg(F.min("state").alias("state"),
-                 F.count(F.lit(1)).alias("crashes"),
-                 F.count_if(F.col("alcohol_vehicles") > 0).alias("alcohol_crashes"))
+    crashes = crashes_with_rollup(stg_a, stg_v).where(F.col("vehicles") > 0).withColumn("_s", label_key("state"))
+    return (labelled_aggregate(crashes, ["_s", "accident_year"], ["state"], {
+                "crashes": F.count(F.lit(1)),
+                "alcohol_crashes": F.count_if(F.col("alcohol_vehicles") > 0)})
             .select("state", "accident_year", "crashes", "alcohol_crashes",
                     (F.col("alcohol_crashes") / F.col("crashes")).cast("double").alias("alcohol_share")))
 
 
 def hourly_profile_by_state(stg_a: DataFrame, stg_v: DataFrame) -> DataFrame:
     """Crashes, vehicles and fatalities per state and time-of-day bucket, each crash once."""
-    crashes = crashes_with_rollup(stg_a, stg_v)
-    return (crashes.groupBy(label_key("state").alias("_s"),
-                            hour_bucket_order("hour").alias("time_of_day_order"))
-            .agg(F.min("state").alias("state"),
-                 F.min(hour_bucket_label("hour")).alias("time_of_day"),
-                 F.count(F.lit(1)).alias("crashes"),
-                 F.sum("vehicles").cast("long").alias("vehicles"),
-                 F.sum("fatalities").cast("long").alias("fatalities"))
-            .select("state", "time_of_day_order", "time_of_day", "crashes", "vehicles", "fatalities"))
+    crashes = (crashes_with_rollup(stg_a, stg_v).withColumn("_s", label_key("state"))
+               .withColumn("time_of_day_order", hour_bucket_order("hour"))
+               .withColumn("time_of_day", hour_bucket_label("hour")))
+    grouped = labelled_aggregate(crashes, ["_s", "time_of_day_order"], ["state", "time_of_day"], {
+        "crashes": F.count(F.lit(1)), "vehicles": F.sum("vehicles"), "fatalities": F.sum("fatalities")})
+    return grouped.select("state", "time_of_day_order", "time_of_day", "crashes",
+                          F.col("vehicles").cast("long").alias("vehicles"),
+                          F.col("fatalities").cast("long").alias("fatalities"))
 
 
 def make_rank_by_year(stg_v: DataFrame) -> DataFrame:
@@ -93,13 +89,13 @@ def top_places_by_year(stg_a: DataFrame) -> DataFrame:
 
 def fire_crashes_by_state_year(stg_a: DataFrame, stg_v: DataFrame) -> DataFrame:
     """Crashes with a vehicle fire, fire vehicles and fatalities per state and year."""
-    fire = int_accidents_with_fire(stg_a, stg_v)
-    return (fire.groupBy(label_key("state").alias("_s"), "accident_year")
-            .agg(F.min("state").alias("state"),
-                 F.count(F.lit(1)).alias("fire_crashes"),
-                 F.sum("vehicles_with_fire").cast("long").alias("fire_vehicles"),
-                 F.sum("fatalities").cast("long").alias("fatalities"))
-            .select("state", "accident_year", "fire_crashes", "fire_vehicles", "fatalities"))
+    fire = int_accidents_with_fire(stg_a, stg_v).withColumn("_s", label_key("state"))
+    grouped = labelled_aggregate(fire, ["_s", "accident_year"], ["state"], {
+        "fire_crashes": F.count(F.lit(1)), "fire_vehicles": F.sum("vehicles_with_fire"),
+        "fatalities": F.sum("fatalities")})
+    return grouped.select("state", "accident_year", "fire_crashes",
+                          F.col("fire_vehicles").cast("long").alias("fire_vehicles"),
+                          F.col("fatalities").cast("long").alias("fatalities"))
 
 
 def build_fatalities_by_state_year(spark: SparkSession, root: str) -> DataFrame:

@@ -8,8 +8,11 @@ from plain writes whose effect is idempotent:
   own partition, so writing a unit twice gives the same files.
 - A *ledger* lists committed units with their outcome. Readers see the base
   plus committed units only; a unit interrupted half-way is invisible and is
-  rewritten on the next run. New ids are a deterministic function of the data
-  (see ``operators.keys``), so a rewrite is identical.
+  rewritten on the next run. New ids are a deterministic function of the data,
+  so a rewrite is identical: above the base snapshot's largest id, a crash gets
+  ``year * 10^10 + case number`` and a vehicle ``crash id * 10^4 + vehicle
+  number``; keys outside those ranges get ranked ids (``operators.keys``) in a
+  separate range above every encoded id.
 - Units are applied in order; each validates its whole part before writing.
 
 ``load_staged_batches`` applies staged crash and vehicle batches this way;
@@ -27,7 +30,7 @@ from pyspark.sql import types as T
 
 from crashlens.operators.keys import next_id, sequential_ids
 from crashlens.session import path_exists, scratch_path
-from crashlens.sources.tables import CrashTables
+from crashlens.sources.tables import CrashTables, table_path
 
 LEDGER_SCHEMA = T.StructType([
     T.StructField("unit", T.StringType()),
@@ -60,20 +63,43 @@ class Warehouse:
 
     spark: SparkSession
     root: str
+    bases: dict[str, str] | None = None
     _units: set[str] | None = None
     _next_ids: dict[str, int] | None = None
+    _id_bases: dict[str, int] | None = None
 
     def _path(self, *parts: str) -> str:
         return "/".join([self.root.rstrip("/"), *parts])
 
     @classmethod
-    def create(cls, spark: SparkSession, root: str, accident: DataFrame,
-               vehicle: DataFrame) -> "Warehouse":
-        """Start a warehouse at ``root`` whose base snapshots are copies of the given tables."""
-        wh = cls(spark, root)
-        accident.write.mode("overwrite").parquet(wh._path("accident", "base"))
-        vehicle.write.mode("overwrite").parquet(wh._path("vehicle", "base"))
-        return wh
+    def create(cls, spark: SparkSession, root: str, accident: DataFrame | str,
+               vehicle: DataFrame | str) -> "Warehouse":
+        """Start a warehouse at ``root`` on base snapshots of the crash and vehicle tables.
+
+        A path is used in place as an immutable base snapshot (nothing is ever
+        written there); a DataFrame is first written under ``root``.
+        """
+        bases = {}
+        for name, source in (("accident", accident), ("vehicle", vehicle)):
+            if isinstance(source, str):
+                bases[name] = source
+            else:
+                bases[name] = f"{root.rstrip('/')}/{name}/base"
+                source.write.mode("overwrite").parquet(bases[name])
+        return cls(spark, root, bases)
+
+    def base(self, name: str) -> DataFrame:
+        """The immutable base snapshot of table ``name``."""
+        path = (self.bases or {}).get(name) or self._path(name, "base")
+        return self.spark.read.parquet(path)
+
+    def id_base(self, name: str) -> int:
+        """One more than the largest id of the base snapshot: new ids start above it."""
+        if self._id_bases is None:
+            self._id_bases = {}
+        if name not in self._id_bases:
+            self._id_bases[name] = next_id(self.base(name))
+        return self._id_bases[name]
 
     # -- ledger --------------------------------------------------------------
     def ledger(self) -> DataFrame:
@@ -111,7 +137,7 @@ class Warehouse:
     # -- tables --------------------------------------------------------------
     def table(self, name: str) -> DataFrame:
         """Base rows plus the rows of committed units."""
-        base = self.spark.read.parquet(self._path(name, "base"))
+        base = self.base(name)
         units = sorted(self.committed_units())
         if not units:
             return base
@@ -141,9 +167,37 @@ class Warehouse:
         self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(self._path("_stage", name))
 
 
-def _crash_key_ids(accident: DataFrame) -> DataFrame:
-    return (accident.where(F.col("st_case").isNotNull() & F.col("year").isNotNull())
-            .groupBy("st_case", "year").agg(F.min("id").alias("accident_id")))
+# Encoded ids stay below this bound; ranked fallback ids start at it, so the two
+# kinds never collide.
+ENCODED_ID_LIMIT = 1 << 62
+CASE_FACTOR = 10 ** 10
+VEHICLE_FACTOR = 10 ** 4
+
+
+def _crash_key_ids(accident: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+    """Crash id per natural key, restricted to ``keys`` when given.
+
+    Restricting first lets the planner broadcast the (small, staged) keys into
+    a semi join, so only matching crash rows are aggregated.
+    """
+    present = accident.where(F.col("st_case").isNotNull() & F.col("year").isNotNull())
+    if keys is not None:
+        present = present.join(keys.select("st_case", "year").distinct(), ["st_case", "year"], "left_semi")
+    return present.groupBy("st_case", "year").agg(F.min("id").alias("accident_id"))
+
+
+def _with_ids(wh: Warehouse, name: str, fresh: DataFrame, encoded, fits: bool,
+              order: list[str]) -> DataFrame:
+    """New rows with ids: the injective key encoding when it fits, else ranks above it."""
+    if fits:
+        return fresh.withColumn("id", F.lit(wh.id_base(name)).cast("long") + encoded)
+    start = max(wh.next_id(name), ENCODED_ID_LIMIT)
+    return sequential_ids(fresh, order, start, "id")
+
+
+def _conformed(rows: DataFrame, target: DataFrame) -> DataFrame:
+    return rows.select(*[F.col(c).cast(target.schema[c].dataType) if c in rows.columns
+                         else F.lit(None).cast(target.schema[c].dataType).alias(c) for c in target.columns])
 
 
 def apply_crash_part(wh: Warehouse, unit: str, rows: DataFrame) -> PartOutcome:
@@ -152,9 +206,8 @@ def apply_crash_part(wh: Warehouse, unit: str, rows: DataFrame) -> PartOutcome:
     Rejected whole if a key part is null or a new key occurs twice.
     """
     target = wh.table("accident")
-    columns = target.columns
     keys = rows.groupBy("st_case", "year").agg(F.count(F.lit(1)).alias("n"))
-    known = _crash_key_ids(target).select("st_case", "year", F.lit(True).alias("known"))
+    known = _crash_key_ids(target, rows).select("st_case", "year", F.lit(True).alias("known"))
     checked = keys.join(known, ["st_case", "year"], "left")
     null_key = F.col("st_case").isNull() | F.col("year").isNull()
     is_new = ~null_key & F.col("known").isNull()
@@ -163,18 +216,22 @@ def apply_crash_part(wh: Warehouse, unit: str, rows: DataFrame) -> PartOutcome:
         F.coalesce(F.sum(F.when(null_key, F.col("n"))), F.lit(0)).alias("null_rows"),
         F.count_if(is_new & (F.col("n") >= 2)).alias("repeated_new"),
         F.count_if(is_new).alias("new_keys"),
-        F.coalesce(F.sum(F.when(F.col("known"), F.col("n"))), F.lit(0)).alias("skipped")).first()
+        F.coalesce(F.sum(F.when(F.col("known"), F.col("n"))), F.lit(0)).alias("skipped"),
+        F.min(F.when(is_new, F.col("st_case"))).alias("case_lo"),
+        F.min(F.when(is_new, F.col("year"))).alias("year_lo"),
+        F.max(F.when(is_new, F.col("year"))).alias("year_hi")).first()
     if s.null_rows > 0 or s.repeated_new > 0 or not s.new_keys:
         wh.clear_unit("accident", unit, target.schema)
     if s.null_rows > 0 or s.repeated_new > 0:
         return PartOutcome("accident", "rejected", s.rows_in, 0, 0, 0)
     if s.new_keys:
         fresh = rows.join(known, ["st_case", "year"], "left_anti")
-        with_ids = sequential_ids(fresh, ["year", "st_case"], wh.next_id("accident"), "id")
-        wh.write_unit("accident", unit, with_ids.select(*[F.col(c).cast(target.schema[c].dataType)
-                                                          if c in with_ids.columns
-                                                          else F.lit(None).cast(target.schema[c].dataType).alias(c)
-                                                          for c in columns]))
+        # year * 10^10 + case number is injective for non-negative int case numbers.
+        fits = (s.case_lo >= 0 and s.year_lo >= 0
+                and wh.id_base("accident") + (s.year_hi + 1) * CASE_FACTOR < ENCODED_ID_LIMIT)
+        encoded = F.col("year").cast("long") * CASE_FACTOR + F.col("st_case").cast("long")
+        with_ids = _with_ids(wh, "accident", fresh, encoded, fits, ["year", "st_case"])
+        wh.write_unit("accident", unit, _conformed(with_ids, target))
     return PartOutcome("accident", "loaded", s.rows_in, s.new_keys, s.skipped, 0)
 
 
@@ -189,11 +246,11 @@ def apply_vehicle_part(wh: Warehouse, unit: str, rows: DataFrame,
     """
     target = wh.table("vehicle")
     accident = accident if accident is not None else wh.table("accident")
-    columns = target.columns
-    parented = rows.join(_crash_key_ids(accident), ["st_case", "year"], "left")
+    parented = rows.join(_crash_key_ids(accident, rows), ["st_case", "year"], "left")
     other = key[1]
     existing = (target.where(F.col(key[0]).isNotNull() & F.col(other).isNotNull())
-                .select(*key).distinct().withColumn("known", F.lit(True)))
+                .select(*key).join(parented.select(*key), list(key), "left_semi")
+                .distinct().withColumn("known", F.lit(True)))
     groups = (parented.groupBy("accident_id", other).agg(F.count(F.lit(1)).alias("n"))
               .join(existing, list(key), "left"))
     orphan = F.col("accident_id").isNull()
@@ -205,7 +262,11 @@ def apply_vehicle_part(wh: Warehouse, unit: str, rows: DataFrame,
         F.coalesce(F.sum(F.when(null_part, F.col("n"))), F.lit(0)).alias("null_rows"),
         F.count_if(is_new & (F.col("n") >= 2)).alias("repeated_new"),
         F.count_if(is_new).alias("new_keys"),
-        F.coalesce(F.sum(F.when(F.col("known"), F.col("n"))), F.lit(0)).alias("skipped")).first()
+        F.coalesce(F.sum(F.when(F.col("known"), F.col("n"))), F.lit(0)).alias("skipped"),
+        F.min(F.when(is_new, F.col("accident_id"))).alias("parent_lo"),
+        F.max(F.when(is_new, F.col("accident_id"))).alias("parent_hi"),
+        F.min(F.when(is_new, F.col(other))).alias("no_lo"),
+        F.max(F.when(is_new, F.col(other))).alias("no_hi")).first()
     if s.null_rows > 0 or s.repeated_new > 0 or not s.new_keys:
         wh.clear_unit("vehicle", unit, target.schema)
     if s.null_rows > 0 or s.repeated_new > 0:
@@ -213,11 +274,14 @@ def apply_vehicle_part(wh: Warehouse, unit: str, rows: DataFrame,
     if s.new_keys:
         fresh = (parented.where(F.col("accident_id").isNotNull())
                  .join(existing, list(key), "left_anti"))
-        with_ids = sequential_ids(fresh, list(key), wh.next_id("vehicle"), "id")
-        wh.write_unit("vehicle", unit, with_ids.select(*[F.col(c).cast(target.schema[c].dataType)
-                                                         if c in with_ids.columns
-                                                         else F.lit(None).cast(target.schema[c].dataType).alias(c)
-                                                         for c in columns]))
+        # crash id * 10^4 + vehicle number is injective for vehicle numbers below 10^4.
+        numeric = key[1] == "veh_no"
+        fits = (numeric and s.parent_lo >= 0 and 0 <= s.no_lo and s.no_hi < VEHICLE_FACTOR
+                and wh.id_base("vehicle") + (s.parent_hi + 1) * VEHICLE_FACTOR < ENCODED_ID_LIMIT)
+        encoded = (F.col("accident_id").cast("long") * VEHICLE_FACTOR + F.col(other).cast("long")
+                   if numeric else None)
+        with_ids = _with_ids(wh, "vehicle", fresh, encoded, fits, list(key))
+        wh.write_unit("vehicle", unit, _conformed(with_ids, target))
     return PartOutcome("vehicle", "loaded", s.rows_in, s.new_keys, s.skipped, s.orphans)
 
 
@@ -274,7 +338,8 @@ def batch_outcomes(wh: Warehouse) -> DataFrame:
 def build_load_staged_batches(spark: SparkSession, root: str) -> DataFrame:
     """Load the staged batches under ``root`` into a fresh copy of its warehouse tables."""
     tables = CrashTables(spark, root)
-    wh = Warehouse.create(spark, scratch_path(spark, "warehouse"), tables.accident, tables.vehicle)
+    wh = Warehouse.create(spark, scratch_path(spark, "warehouse"),
+                          table_path(root, "accident"), table_path(root, "vehicle"))
     return load_staged_batches(wh, tables.accident_batch, tables.vehicle_batch)
 
 
@@ -296,7 +361,7 @@ def direct_load_vehicles(wh: Warehouse, vehicle_batch: DataFrame, unit: str = "d
     spark = wh.spark
     accident = wh.table("accident")
     stage = wh.stage("vehicle_stage", vehicle_batch.drop("batch_id", "received_at"))
-    parented = stage.join(_crash_key_ids(accident), ["st_case", "year"], "left")
+    parented = stage.join(_crash_key_ids(accident, stage), ["st_case", "year"], "left")
     target = wh.table("vehicle")
     stored = (target.where(F.col("accident_id").isNotNull() & F.col("vin").isNotNull())
               .select("accident_id", "vin").distinct().withColumn("known", F.lit(True)))
@@ -314,10 +379,8 @@ def direct_load_vehicles(wh: Warehouse, vehicle_batch: DataFrame, unit: str = "d
         row = (s.rows_in, s.orphans, 0, "rejected")
     else:
         fresh = parented.join(stored, ["accident_id", "vin"], "left_anti")
-        with_ids = sequential_ids(fresh, ["accident_id", "vin", "veh_no"], wh.next_id("vehicle"), "id")
-        wh.write_unit("vehicle", unit, with_ids.select(*[
-            F.col(c).cast(target.schema[c].dataType) if c in with_ids.columns
-            else F.lit(None).cast(target.schema[c].dataType).alias(c) for c in target.columns]))
+        with_ids = _with_ids(wh, "vehicle", fresh, None, False, ["accident_id", "vin", "veh_no"])
+        wh.write_unit("vehicle", unit, _conformed(with_ids, target))
         wh.commit(unit, 0, None, [PartOutcome("vehicle", "loaded", s.rows_in, s.new_rows, 0, 0)])
         row = (s.rows_in, 0, s.new_rows, "loaded")
     wh.empty_stage("vehicle_stage", stage.schema)
@@ -327,7 +390,8 @@ def direct_load_vehicles(wh: Warehouse, vehicle_batch: DataFrame, unit: str = "d
 def build_direct_load_vehicles(spark: SparkSession, root: str) -> DataFrame:
     """Strictly load every staged vehicle under ``root`` into a fresh copy of its warehouse."""
     tables = CrashTables(spark, root)
-    wh = Warehouse.create(spark, scratch_path(spark, "warehouse"), tables.accident, tables.vehicle)
+    wh = Warehouse.create(spark, scratch_path(spark, "warehouse"),
+                          table_path(root, "accident"), table_path(root, "vehicle"))
     return direct_load_vehicles(wh, tables.vehicle_batch)
 
 

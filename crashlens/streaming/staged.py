@@ -148,7 +148,7 @@ def build_stream_crash_counts_by_year(spark: SparkSession, root: str) -> DataFra
 def build_stream_staged_batches(spark: SparkSession, root: str) -> DataFrame:
     tables = CrashTables(spark, root)
     work = scratch_path(spark, "stream-load")
-    wh = Warehouse.create(spark, f"{work}/warehouse", tables.accident, tables.vehicle)
+    wh = Warehouse.create(spark, f"{work}/warehouse", table_path(root, "accident"), table_path(root, "vehicle"))
     return stream_staged_batches(wh, staged_stream(spark, root, ds.ACCIDENT_BATCH),
                                  staged_stream(spark, root, ds.VEHICLE_BATCH),
                                  f"{work}/state", f"{work}/checkpoint")

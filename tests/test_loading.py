@@ -103,7 +103,7 @@ def test_resume_after_stop_equals_full_run(spark):
     # A half-written later batch (rows written, ledger not) must stay invisible
     # and be replaced when the batch is applied again.
     stopped.write_unit("accident", f"batch-{second}", stopped.table("accident").limit(3))
-    resumed = Warehouse(spark, stopped.root)
+    resumed = Warehouse(spark, stopped.root, stopped.bases)
     assert resumed.table("accident").count() == stopped.table("accident").count()
     assert outcome_rows(load_staged_batches(resumed, ab, vb)) == expected
     assert sorted(tuple(r) for r in resumed.table("accident").collect()) == \
