@@ -19,6 +19,7 @@ cleaned output, so raw files are parsed once per run.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 
@@ -62,24 +63,52 @@ def derive_model(mak_modname: Column) -> Column:
     return F.when(F.instr(mak_modname, " ") > 0, F.regexp_replace(after, r"^\s+|\s+$", ""))
 
 
-def standardize_group(raw: DataFrame, header: Sequence[str], dataset: str) -> DataFrame:
-    """Name, null and decode one header group's raw text rows."""
+def standardize_plan(header: Sequence[str], dataset: str) -> list[tuple[str, Column]]:
+    """Output columns of one header group as (name, expression over the raw ``_c<i>`` columns).
+
+    Missing-value tokens become null; for vehicles the model is derived from
+    the make-and-model label before labels are decoded, and the folder year
+    replaces any year column of the file.
+    """
     if len(set(header)) != len(header):
         dupes = sorted({h for h in header if list(header).count(h) > 1})
         raise ValueError(f"{dataset} header repeats column names: {dupes}")
-    named = raw.select(*[missing_to_null(F.col(f"_c{i}")).alias(name) for i, name in enumerate(header)],
-                       F.regexp_extract(F.col(FILE), _YEAR_IN_PATH, 1).cast("int").alias(LANDED_YEAR))
+    exprs = {name: missing_to_null(f"_c{i}") for i, name in enumerate(header)}
     names = list(header)
-    if dataset == "vehicle" and "mak_modname" in names:
-        named = named.withColumn("model", derive_model(F.col("mak_modname")))
+    if dataset == "vehicle" and "mak_modname" in exprs:
+        exprs["model"] = derive_model(exprs["mak_modname"])
         if "model" not in names:
             names.append("model")
-    plan = decode_labels(names, KEEP_CODES[dataset])
-    out = named.select(*[F.col(src).alias(dst) for dst, src in plan], LANDED_YEAR)
+    plan = [(dst, exprs[src]) for dst, src in decode_labels(names, KEEP_CODES[dataset])]
     if dataset == "vehicle":
-        # The folder year replaces whatever year column a vehicle file carries.
-        out = out.withColumn("year", F.col(LANDED_YEAR).cast("string"))
-    return out
+        plan = [(n, e) for n, e in plan if n != "year"] + [("year", _landed_year().cast("string"))]
+    return plan
+
+
+def _landed_year() -> Column:
+    return F.regexp_extract(F.col(FILE), _YEAR_IN_PATH, 1).cast("int")
+
+
+def standardize_groups(spark: SparkSession, groups: Sequence[Sequence[LandedFile]], dataset: str) -> DataFrame | None:
+    """Union of all header groups by column name (first-seen order), absent columns null.
+
+    Each group is one flat projection of its raw rows, padded to the common
+    column list, so the union stays a single shallow plan however many
+    header variants the releases have.
+    """
+    plans = [standardize_plan(files[0].header, dataset) for files in groups]
+    if not plans:
+        return None
+    columns: list[str] = []
+    for plan in plans:
+        columns += [n for n, _ in plan if n not in columns]
+    parts = []
+    for files, plan in zip(groups, plans):
+        exprs = dict(plan)
+        raw = read_header_group(spark, files)
+        parts.append(raw.select(*[(exprs[c] if c in exprs else F.lit(None).cast("string")).alias(c)
+                                  for c in columns], _landed_year().alias(LANDED_YEAR)))
+    return reduce(DataFrame.union, parts)
 
 
 @dataclass
@@ -138,13 +167,9 @@ class ReleaseIngest:
         column profile and the cleaned output both read it.
         """
         if dataset not in self._standardized:
-            parts = [standardize_group(read_header_group(self.spark, files), files[0].header, dataset)
-                     for files in group_by_header(self.readable_files(dataset))]
-            if not parts:
+            out = standardize_groups(self.spark, group_by_header(self.readable_files(dataset)), dataset)
+            if out is None:
                 return None
-            out = parts[0]
-            for p in parts[1:]:
-                out = out.unionByName(p, allowMissingColumns=True)
             self._standardized[dataset] = out.persist(StorageLevel.MEMORY_AND_DISK)
         return self._standardized[dataset]
 
@@ -168,8 +193,8 @@ def keep_filled_columns(df: DataFrame, threshold: float = ds.SPARSE_THRESHOLD) -
     One aggregate over the table; only its single row reaches the driver.
     """
     cols = _text(df)
-    row = df.agg(F.count(F.lit(1)).alias("__rows"),
-                 *[F.count(F.col(c)).alias(f"__n{i}") for i, c in enumerate(cols)]).first()
+    row = df.agg(F.expr("count(1) AS __rows"),
+                 *[F.expr(f"count(`{c}`) AS __n{i}") for i, c in enumerate(cols)]).first()
     total = row["__rows"]
     return [c for i, c in enumerate(cols) if row[f"__n{i}"] >= threshold * total]
 
@@ -277,15 +302,18 @@ def infer_column_types(ingest: ReleaseIngest) -> DataFrame:
 
 
 def profile_types(df: DataFrame, dataset: str) -> list[tuple]:
-    """Type each column from one aggregate of its values; returns one tuple per column."""
+    """Type each column from one aggregate of its values; returns one tuple per column.
+
+    The aggregate is written as SQL text so a wide table costs one call.
+    """
     aggs = []
     for i, c in enumerate(df.columns):
-        text = F.col(c).cast("string")
-        aggs += [F.count(text).alias(f"n{i}"),
-                 F.count_if(text.isNotNull() & text.try_cast("int").isNull()).alias(f"ni{i}"),
-                 F.count_if(text.isNotNull() & text.try_cast("double").isNull()).alias(f"nd{i}"),
-                 F.max(F.length(text)).alias(f"l{i}")]
-    row = df.agg(*aggs).first()
+        text = f"CAST(`{c}` AS STRING)"
+        aggs += [f"count({text}) AS n{i}",
+                 f"count_if({text} IS NOT NULL AND try_cast({text} AS INT) IS NULL) AS ni{i}",
+                 f"count_if({text} IS NOT NULL AND try_cast({text} AS DOUBLE) IS NULL) AS nd{i}",
+                 f"max(length({text})) AS l{i}"]
+    row = df.agg(*[F.expr(a) for a in aggs]).first()
     out = []
     for i, c in enumerate(df.columns):
         n = row[f"n{i}"]

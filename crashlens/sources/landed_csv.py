@@ -71,27 +71,36 @@ def _broken_quoting(raw: Column) -> Column:
 def malformed_files(spark: SparkSession, groups: Iterable[Sequence[LandedFile]]) -> DataFrame:
     """Paths (``_file``) of landed files holding a line with extra fields or broken quoting.
 
-    Lines are read as plain text: fields are counted as commas outside
-    complete quoted sections, which needs no CSV parser state, so every file
-    is checked by plain narrow tasks followed by one small per-file aggregate.
+    All files are read in one plain-text scan: fields are counted as commas
+    outside complete quoted sections (no CSV parser state needed) and compared
+    with the width of that file's header, looked up by its landed year.
     """
-    found = None
-    for files in groups:
-        width = len(files[0].header)
-        lines = spark.read.text([f.path for f in files]).withColumn(FILE, F.col("_metadata.file_path"))
-        line = F.col("value")
-        bad = (_field_count(line) > width) | _broken_quoting(line)
-        per_file = (lines.groupBy(FILE).agg(F.count_if(bad).alias("bad_lines"))
-                    .where(F.col("bad_lines") > 0).select(FILE))
-        found = per_file if found is None else found.unionByName(per_file)
-    if found is None:
+    files = [f for group in groups for f in group]
+    if not files:
         return spark.createDataFrame([], T.StructType([T.StructField(FILE, T.StringType())]))
-    return found
+    widths = F.create_map(*[x for f in files for x in (F.lit(f.year), F.lit(len(f.header)))])
+    lines = spark.read.text([f.path for f in files]).withColumn(FILE, F.col("_metadata.file_path"))
+    year = F.regexp_extract(F.col(FILE), r"/([0-9]+)/[^/]+$", 1).cast("int")
+    line = F.col("value")
+    bad = (_field_count(line) > F.element_at(widths, year)) | _broken_quoting(line)
+    return (lines.groupBy(FILE).agg(F.count_if(bad).alias("bad_lines"))
+            .where(F.col("bad_lines") > 0).select(FILE))
 
 
-def missing_to_null(c: Column) -> Column:
-    """Missing-value tokens become null; other text is unchanged."""
-    return F.when(~c.isin(list(MISSING_TOKENS)), c)
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+_TOKENS_SQL = ", ".join(_sql_text(t) for t in MISSING_TOKENS)
+
+
+def missing_to_null(column: str) -> Column:
+    """Column ``column`` with missing-value tokens as null; other text unchanged.
+
+    Built as one SQL expression, so a wide header costs one call per column.
+    """
+    quoted = f"`{column}`"
+    return F.expr(f"CASE WHEN {quoted} IN ({_TOKENS_SQL}) THEN NULL ELSE {quoted} END")
 
 
 def decode_labels(names: Sequence[str], keep_codes: Iterable[str]) -> list[tuple[str, str]]:
