@@ -219,3 +219,18 @@ select batch_id, count(*)::bigint as vehicles,
        count(*) filter (where fb is null)::bigint as unmatched
 from v group by batch_id
 """
+
+# Columns shared by the crash table and its staging batches, other than the key.
+_SHARED = ("city", "county", "day", "day_week", "drunk_dr", "fatals", "func_sys", "harm_ev", "hour",
+           "latitude", "lgt_cond", "longitud", "man_coll", "milept", "minute", "month", "nhs", "rd_owner",
+           "rel_road", "reljct1", "rur_urb", "sch_bus", "sp_jur", "state", "typ_int", "weather")
+
+BATCH_CORRECTIONS_REPORT_SQL = """
+select batch_id, st_case, year, changed_columns from (
+    select b.batch_id, b.st_case, b.year,
+           list_filter([""" + ", ".join(
+    f"case when b.{c} is distinct from a.{c} then '{c}' end" for c in _SHARED) + """], lambda x: x is not null)
+               as changed_columns
+    from accident_batch b join accident a on a.st_case = b.st_case and a.year = b.year
+) where len(changed_columns) > 0
+"""

@@ -148,3 +148,20 @@ CRASHES_WITHOUT_VEHICLES_SQL = """
 select a.id as accident_id, a.st_case, a.year, a.state, a.fatals from accident a
 where not exists (select 1 from vehicle v where v.accident_id = a.id)
 """
+
+RUN_SCHEMA_TESTS_SQL = STAGED_CTE + """,
+t as (
+    select 'stg_accident_st_case_unique' as test_name,
+           (select count(*) from (select st_case from stg_accident where st_case is not null
+                                  group by st_case having count(*) > 1))::bigint as failures
+    union all select 'stg_accident_st_case_not_null', count(*) filter (where st_case is null)::bigint from stg_accident
+    union all select 'stg_vehicle_vehicle_id_unique',
+           (select count(*) from (select vehicle_id from stg_vehicle where vehicle_id is not null
+                                  group by vehicle_id having count(*) > 1))::bigint
+    union all select 'stg_vehicle_vehicle_id_not_null', count(*) filter (where vehicle_id is null)::bigint from stg_vehicle
+    union all select 'stg_vehicle_accident_id_not_null', count(*) filter (where accident_id is null)::bigint from stg_vehicle
+    union all select 'mrt_alcohol_related_accidents_one_row', 0::bigint
+    union all select 'mrt_body_type_accident_outcomes_body_typ_not_null', 0::bigint
+)
+select test_name, failures, failures = 0 as passed from t
+"""

@@ -7,7 +7,7 @@ aggregated rows, partitioned by year.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crashlens.functions import (
@@ -23,9 +23,12 @@ from crashlens.plans.intermediate import (
     int_accidents_with_fire,
     staged,
 )
+from crashlens.plans.intermediate import JOINED_CTE
 from crashlens.plans.marts import (
+    _ALCOHOL_ROWS,
     PLACES_CTE,
     _STATE_CASE,
+    _mode_sql,
     alcohol_profile,
     alcohol_rows,
     make_counts,
@@ -98,6 +101,26 @@ def fire_crashes_by_state_year(stg_a: DataFrame, stg_v: DataFrame) -> DataFrame:
                           F.col("fatalities").cast("long").alias("fatalities"))
 
 
+def fatality_trend_by_state(stg_a: DataFrame) -> DataFrame:
+    """Fatal crashes and fatalities per state and year, with the change from the previous year.
+
+    ``previous_fatalities`` is the state's total for the year before (null
+    when that year has no crash of the state); ``fatality_change`` is the
+    difference. The window runs over the already aggregated state-year rows.
+    """
+    per_year = fatalities_by_state_year(stg_a).withColumn("_s", label_key("state_abbrev"))
+    w = Window.partitionBy("_s").orderBy("accident_year")
+    prev_year, prev = F.lag("accident_year").over(w), F.lag("fatalities").over(w)
+    previous = F.when(prev_year == F.col("accident_year") - 1, prev)
+    return (per_year.withColumn("previous_fatalities", previous)
+            .select("state_abbrev", "accident_year", "fatal_crashes", "fatalities", "previous_fatalities",
+                    (F.col("fatalities") - F.col("previous_fatalities")).alias("fatality_change")))
+
+
+def build_fatality_trend_by_state(spark: SparkSession, root: str) -> DataFrame:
+    return fatality_trend_by_state(staged(spark, root)[0])
+
+
 def build_fatalities_by_state_year(spark: SparkSession, root: str) -> DataFrame:
     return fatalities_by_state_year(staged(spark, root)[0])
 
@@ -189,3 +212,45 @@ join (select accident_id, count(*) as n from stg_vehicle where fire_or_explosion
   on f.accident_id = a.accident_id
 group by lower(rtrim(a.state)), a.accident_year
 """
+
+ALCOHOL_PROFILE_BY_YEAR_SQL = JOINED_CTE + "," + _ALCOHOL_ROWS + """,
+totals as (
+    select accident_year, count(*)::bigint as total_accidents, sum(fatalities)::bigint as total_fatalities,
+           (sum(fatalities) // count(fatalities))::integer as avg_fatalities_per_accident,
+           count(*) filter (where at_junction)::bigint as junction_related_count,
+           count(*) filter (where school_bus_involved)::bigint as school_bus_incidents
+    from alc group by accident_year
+),
+place as (
+    select accident_year, s, c, t from (
+        select accident_year, min(state) as s, min(county) as c, min(city) as t,
+               row_number() over (partition by accident_year order by count(*) desc, lower(rtrim(state)),
+                                  lower(rtrim(county)), lower(rtrim(city))) as r
+        from alc where state is not null and county is not null and city is not null
+        group by accident_year, lower(rtrim(state)), lower(rtrim(county)), lower(rtrim(city)))
+    where r = 1
+)
+select t.*, p.s as most_common_state, p.c as most_common_county, p.t as most_common_city,
+       d.shown as most_common_day, h.shown as peak_hour, u.shown as dominant_area_type,
+       l.shown as most_common_light_condition, w.shown as most_common_weather_condition
+from totals t
+left join place p using (accident_year)
+""" + f"""
+left join {_mode_sql('alc', 'day_of_week', 'lower(rtrim(day_of_week))', 'accident_year')} d using (accident_year)
+left join {_mode_sql('alc', 'hour', 'hour', 'accident_year')} h using (accident_year)
+left join {_mode_sql('alc', 'rur_urb', 'lower(rtrim(rur_urb))', 'accident_year')} u using (accident_year)
+left join {_mode_sql('alc', 'light_condition', 'lower(rtrim(light_condition))', 'accident_year')} l using (accident_year)
+left join {_mode_sql('alc', 'weather_condition', 'lower(rtrim(weather_condition))', 'accident_year')} w using (accident_year)
+"""
+
+FATALITY_TREND_BY_STATE_SQL = STAGED_CTE + f""",
+per_year as (
+    select lower(rtrim(sa)) as k, min(sa) as state_abbrev, accident_year,
+           count(*) filter (where fatalities > 0)::bigint as fatal_crashes, sum(fatalities)::bigint as fatalities
+    from (select *, {_STATE_CASE} as sa from stg_accident)
+    group by lower(rtrim(sa)), accident_year
+)
+select c.state_abbrev, c.accident_year, c.fatal_crashes, c.fatalities, p.fatalities as previous_fatalities,
+       c.fatalities - p.fatalities as fatality_change
+from per_year c left join per_year p on p.k = c.k and p.accident_year = c.accident_year - 1
+"""

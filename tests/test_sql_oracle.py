@@ -40,6 +40,10 @@ CASES = [
     (reports.build_make_rank_by_year, reports.MAKE_RANK_BY_YEAR_SQL),
     (reports.build_top_places_by_year, reports.TOP_PLACES_BY_YEAR_SQL),
     (reports.build_fire_crashes_by_state_year, reports.FIRE_CRASHES_BY_STATE_YEAR_SQL),
+    (reports.build_alcohol_profile_by_year, reports.ALCOHOL_PROFILE_BY_YEAR_SQL),
+    (arrivals.build_batch_corrections_report, arrivals.BATCH_CORRECTIONS_REPORT_SQL),
+    (quality.build_run_schema_tests, quality.RUN_SCHEMA_TESTS_SQL),
+    (reports.build_fatality_trend_by_state, reports.FATALITY_TREND_BY_STATE_SQL),
 ]
 
 
