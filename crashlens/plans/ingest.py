@@ -331,15 +331,6 @@ def profile_types(df: DataFrame, dataset: str) -> list[tuple]:
     return out
 
 
-SPARK_TYPES = {"int": "int", "double": "double", "string": "string"}
-
-
-def typed(df: DataFrame, types: dict[str, str]) -> DataFrame:
-    """Cast text columns to their inferred warehouse types; bad text becomes null."""
-    return df.select(*[F.col(c).try_cast(SPARK_TYPES[types.get(c, "string")]).alias(c)
-                       if not c.startswith("_") else F.col(c) for c in df.columns])
-
-
 MANIFEST_SCHEMA = T.StructType([
     T.StructField("generated_at", T.TimestampType()),
     T.StructField("target_year", T.IntegerType()),

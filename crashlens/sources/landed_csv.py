@@ -22,7 +22,6 @@ from pyspark.sql import types as T
 
 from crashlens.datasets import MISSING_TOKENS, RELEASE_ENCODING
 
-CORRUPT = "_corrupt_record"
 FILE = "_file"
 
 
@@ -36,12 +35,14 @@ class LandedFile:
 
 
 def _schema(header: Sequence[str]) -> T.StructType:
-    fields = [T.StructField(f"_c{i}", T.StringType()) for i in range(len(header))]
-    return T.StructType(fields + [T.StructField(CORRUPT, T.StringType())])
+    return T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(len(header))])
 
 
 def read_header_group(spark: SparkSession, files: Sequence[LandedFile]) -> DataFrame:
-    """Raw text rows of files sharing one header, with file path and corrupt-line text.
+    """Raw text rows of files sharing one header, with the file path.
+
+    Short lines are padded with nulls; files with longer lines were already
+    set aside by ``malformed_files``.
 
     Column ``_c<i>`` holds the i-th header column; names are applied later so
     that duplicate or odd header names never confuse the reader.
@@ -51,7 +52,6 @@ def read_header_group(spark: SparkSession, files: Sequence[LandedFile]) -> DataF
             .option("header", True)
             .option("encoding", RELEASE_ENCODING)
             .option("mode", "PERMISSIVE")
-            .option("columnNameOfCorruptRecord", CORRUPT)
             .option("enforceSchema", True)
             .csv([f.path for f in files])
             .withColumn(FILE, F.col("_metadata.file_path")))

@@ -8,7 +8,6 @@ import tempfile
 import zipfile
 
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crashlens.plans import ingest as ig
