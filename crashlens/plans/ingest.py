@@ -19,6 +19,7 @@ cleaned output, so raw files are parsed once per run.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from functools import reduce
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
@@ -125,7 +126,10 @@ class ReleaseIngest:
     @classmethod
     def start(cls, spark: SparkSession, archives: DataFrame,
               landing: str | None = None) -> "ReleaseIngest":
-        return cls(spark, archives, landing or scratch_path(spark, "landing"))
+        """A run landing in a fresh folder of its own under ``landing`` (or the checkpoint folder)."""
+        if landing is None:
+            return cls(spark, archives, scratch_path(spark, "landing"))
+        return cls(spark, archives, f"{landing.rstrip('/')}/run-{uuid.uuid4().hex[:12]}")
 
     # -- landing ---------------------------------------------------------
     def members(self) -> DataFrame:
@@ -133,7 +137,7 @@ class ReleaseIngest:
         if self._members is None:
             listing_path = f"{self.landing.rstrip('/')}/_members.parquet"
             chosen = choose_landed(list_archive_members(self.archives))
-            chosen.write.mode("overwrite").parquet(listing_path)
+            chosen.write.mode("errorifexists").parquet(listing_path)
             saved = self.spark.read.parquet(listing_path)
             land_members(self.archives, saved, self.landing).collect()
             self._members = saved
@@ -362,7 +366,7 @@ def ingest_release_archives(ingest: ReleaseIngest, target_year: int = 2024,
     row = (dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), int(target_year),
            counts["accident"], counts["vehicle"], paths["accident"], paths["vehicle"])
     manifest = ingest.spark.createDataFrame([row], MANIFEST_SCHEMA)
-    manifest.coalesce(1).write.mode("overwrite").json(f"{out_root}/manifest")
+    manifest.coalesce(1).write.mode("errorifexists").json(f"{out_root}/manifest")
     return manifest
 
 

@@ -29,7 +29,8 @@ def cascade_delete_crashes(accident: DataFrame, vehicle: DataFrame, out_root: st
     """Remove the crashes of ``years`` and every vehicle whose crash was removed.
 
     Vehicles are judged by their parent crash, not their own year column.
-    Writes new snapshots ``<out_root>/accident`` and ``<out_root>/vehicle``.
+    Writes new snapshots ``<out_root>/accident`` and ``<out_root>/vehicle``
+    (existing paths are refused, never replaced).
     """
     years = [int(y) for y in years]
     doomed = F.col("year").isin(years)
@@ -39,14 +40,14 @@ def cascade_delete_crashes(accident: DataFrame, vehicle: DataFrame, out_root: st
     (accident.observe(a_before, F.count(F.lit(1)).alias("rows"))
      .where(~doomed | F.col("year").isNull())
      .observe(a_after, F.count(F.lit(1)).alias("rows"))
-     .write.mode("overwrite").parquet(f"{out_root}/accident"))
+     .write.mode("errorifexists").parquet(f"{out_root}/accident"))
     out.append(("accident", a_before.get["rows"], a_before.get["rows"] - a_after.get["rows"],
                 a_after.get["rows"]))
     v_before, v_after = Observation("vehicle_before"), Observation("vehicle_after")
     (vehicle.observe(v_before, F.count(F.lit(1)).alias("rows"))
      .join(removed_ids, "accident_id", "left_anti")
      .observe(v_after, F.count(F.lit(1)).alias("rows"))
-     .write.mode("overwrite").parquet(f"{out_root}/vehicle"))
+     .write.mode("errorifexists").parquet(f"{out_root}/vehicle"))
     out.append(("vehicle", v_before.get["rows"], v_before.get["rows"] - v_after.get["rows"],
                 v_after.get["rows"]))
     return accident.sparkSession.createDataFrame(out, TABLE_COUNTS_SCHEMA)
@@ -63,7 +64,7 @@ def cluster_by_year(df: DataFrame, path: str, parts: int | None = None) -> None:
     parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
     (df.repartitionByRange(parts, "year", "st_case")
      .sortWithinPartitions("year", "st_case")
-     .write.mode("overwrite").partitionBy("year").parquet(path))
+     .write.mode("errorifexists").partitionBy("year").parquet(path))
 
 
 def cluster_warehouse_by_year(accident: DataFrame, vehicle: DataFrame, out_root: str) -> DataFrame:

@@ -4,11 +4,12 @@ Parquet has no transactions, ``MERGE`` or identity columns, so a load is built
 from plain writes whose effect is idempotent:
 
 - Each table is a *base* snapshot plus an *appends* folder partitioned by load
-  unit (``unit=<name>``). A unit's accepted rows are written by overwriting its
-  own partition, so writing a unit twice gives the same files.
-- A *ledger* lists committed units with their outcome. Readers see the base
-  plus committed units only; a unit interrupted half-way is invisible and is
-  rewritten on the next run. New ids are a deterministic function of the data,
+  unit and attempt (``unit=<name>/attempt=<run id>``). Every run writes its
+  own attempt folders and never deletes or overwrites another run's files.
+- A *ledger* lists committed units with the attempt that committed them.
+  Readers see the base plus committed attempts only; a unit interrupted
+  half-way is invisible and is applied again, as a new attempt, by the next
+  run. New ids are a deterministic function of the data,
   so a rewrite is identical: above the base snapshot's largest id, a crash gets
   ``year * 10^10 + case number`` and a vehicle ``crash id * 10^4 + vehicle
   number``; keys outside those ranges get ranked ids (``operators.keys``) in a
@@ -22,7 +23,8 @@ from plain writes whose effect is idempotent:
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+import uuid
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,8 +34,7 @@ from crashlens.operators.keys import next_id, sequential_ids
 from crashlens.session import path_exists, scratch_path
 from crashlens.sources.tables import CrashTables, table_path
 
-LEDGER_SCHEMA = T.StructType([
-    T.StructField("unit", T.StringType()),
+LEDGER_DATA_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
     T.StructField("batch_id", T.LongType()),
     T.StructField("table_name", T.StringType()),
@@ -43,6 +44,9 @@ LEDGER_SCHEMA = T.StructType([
     T.StructField("skipped", T.LongType()),
     T.StructField("orphans", T.LongType()),
 ])
+# Ledger entries live under unit=<unit>/attempt=<run id>; both come from the path.
+LEDGER_SCHEMA = T.StructType(LEDGER_DATA_SCHEMA.fields + [
+    T.StructField("unit", T.StringType()), T.StructField("attempt", T.StringType())])
 
 OUTCOME_COLUMNS = ("batch_id", "table_name", "status", "rows_in", "inserted", "skipped", "orphans")
 
@@ -64,7 +68,8 @@ class Warehouse:
     spark: SparkSession
     root: str
     bases: dict[str, str] | None = None
-    _units: set[str] | None = None
+    run_id: str = field(default_factory=lambda: uuid.uuid4().hex[:16])
+    _units: dict[str, str] | None = None
     _next_ids: dict[str, int] | None = None
     _id_bases: dict[str, int] | None = None
 
@@ -85,7 +90,7 @@ class Warehouse:
                 bases[name] = source
             else:
                 bases[name] = f"{root.rstrip('/')}/{name}/base"
-                source.write.mode("overwrite").parquet(bases[name])
+                source.write.mode("errorifexists").parquet(bases[name])
         return cls(spark, root, bases)
 
     def base(self, name: str) -> DataFrame:
@@ -108,11 +113,15 @@ class Warehouse:
             return self.spark.createDataFrame([], LEDGER_SCHEMA)
         return self.spark.read.schema(LEDGER_SCHEMA).parquet(path)
 
-    def committed_units(self) -> set[str]:
-        """Committed units, read from the ledger once and then kept up to date."""
+    def committed(self) -> dict[str, str]:
+        """Committed unit -> the attempt that committed it (read once, then kept up to date)."""
         if self._units is None:
-            self._units = {r.unit for r in self.ledger().select("unit").distinct().collect()}
-        return set(self._units)
+            rows = self.ledger().groupBy("unit").agg(F.min("attempt").alias("attempt")).collect()
+            self._units = {r.unit: r.attempt for r in rows}
+        return dict(self._units)
+
+    def committed_units(self) -> set[str]:
+        return set(self.committed())
 
     def next_id(self, name: str) -> int:
         """The first free id of table ``name`` (one scan per run, then advanced on commit)."""
@@ -124,12 +133,12 @@ class Warehouse:
 
     def commit(self, unit: str, seq: int, batch_id: int | None, outcomes: Iterable[PartOutcome]) -> None:
         outcomes = list(outcomes)
-        rows = [(unit, seq, batch_id, o.table_name, o.status, o.rows_in, o.inserted, o.skipped, o.orphans)
+        rows = [(seq, batch_id, o.table_name, o.status, o.rows_in, o.inserted, o.skipped, o.orphans)
                 for o in outcomes]
-        self.spark.createDataFrame(rows, LEDGER_SCHEMA).coalesce(1).write.mode("overwrite") \
-            .parquet(self._path("_ledger", f"unit={unit}"))
-        self.committed_units()
-        self._units.add(unit)
+        self.spark.createDataFrame(rows, LEDGER_DATA_SCHEMA).coalesce(1).write.mode("errorifexists") \
+            .parquet(self._path("_ledger", f"unit={unit}", f"attempt={self.run_id}"))
+        self.committed()
+        self._units[unit] = self.run_id
         for o in outcomes:
             if self._next_ids and o.table_name in self._next_ids:
                 self._next_ids[o.table_name] += o.inserted
@@ -138,33 +147,38 @@ class Warehouse:
     def table(self, name: str) -> DataFrame:
         """Base rows plus the rows of committed units."""
         base = self.base(name)
-        units = sorted(self.committed_units())
-        if not units:
-            return base
+        committed = self.committed()
         path = self._path(name, "appends")
-        if not path_exists(self.spark, path):
+        if not committed or not path_exists(self.spark, path):
             return base
-        schema = T.StructType(base.schema.fields + [T.StructField("unit", T.StringType())])
+        schema = T.StructType(base.schema.fields + [T.StructField("unit", T.StringType()),
+                                                    T.StructField("attempt", T.StringType())])
         appended = self.spark.read.schema(schema).parquet(path)
-        return base.unionByName(appended.where(F.col("unit").isin(units)).drop("unit"))
+        pairs = [f"{u}/{a}" for u, a in sorted(committed.items())]
+        chosen = appended.where(F.concat_ws("/", "unit", "attempt").isin(pairs))
+        return base.unionByName(chosen.drop("unit", "attempt"))
 
     def write_unit(self, name: str, unit: str, rows: DataFrame) -> None:
-        """Write a unit's accepted rows, replacing any earlier attempt of the same unit."""
-        rows.write.mode("overwrite").parquet(self._path(name, "appends", f"unit={unit}"))
+        """Write this run's attempt of a unit's accepted rows (never another run's files)."""
+        rows.write.mode("errorifexists").parquet(self.unit_path(name, unit))
+
+    def unit_path(self, name: str, unit: str) -> str:
+        return self._path(name, "appends", f"unit={unit}", f"attempt={self.run_id}")
 
-    def clear_unit(self, name: str, unit: str, schema: T.StructType) -> None:
-        """Record that a unit adds no rows to ``name``, replacing any earlier attempt."""
-        if path_exists(self.spark, self._path(name, "appends", f"unit={unit}")):
-            self.write_unit(name, unit, self.spark.createDataFrame([], schema))
+    def unit_rows(self, name: str, unit: str) -> DataFrame:
+        """Rows this run has written for a unit that is not committed yet."""
+        return self.spark.read.parquet(self.unit_path(name, unit))
 
     def stage(self, name: str, rows: DataFrame) -> DataFrame:
-        """Fill stage ``name`` with ``rows`` (replacing its contents) and read it back."""
-        path = self._path("_stage", name)
+        """Fill this run's stage ``name`` with ``rows`` (replacing its contents) and read it back."""
+        path = self._path("_stage", self.run_id, name)
         rows.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
     def empty_stage(self, name: str, schema: T.StructType) -> None:
-        self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(self._path("_stage", name))
+        """Empty this run's stage ``name`` after its unit is applied."""
+        self.spark.createDataFrame([], schema).write.mode("overwrite") \
+            .parquet(self._path("_stage", self.run_id, name))
 
 
 # Encoded ids stay below this bound; ranked fallback ids start at it, so the two
@@ -220,8 +234,6 @@ def apply_crash_part(wh: Warehouse, unit: str, rows: DataFrame) -> PartOutcome:
         F.min(F.when(is_new, F.col("st_case"))).alias("case_lo"),
         F.min(F.when(is_new, F.col("year"))).alias("year_lo"),
         F.max(F.when(is_new, F.col("year"))).alias("year_hi")).first()
-    if s.null_rows > 0 or s.repeated_new > 0 or not s.new_keys:
-        wh.clear_unit("accident", unit, target.schema)
     if s.null_rows > 0 or s.repeated_new > 0:
         return PartOutcome("accident", "rejected", s.rows_in, 0, 0, 0)
     if s.new_keys:
@@ -267,8 +279,6 @@ def apply_vehicle_part(wh: Warehouse, unit: str, rows: DataFrame,
         F.max(F.when(is_new, F.col("accident_id"))).alias("parent_hi"),
         F.min(F.when(is_new, F.col(other))).alias("no_lo"),
         F.max(F.when(is_new, F.col(other))).alias("no_hi")).first()
-    if s.null_rows > 0 or s.repeated_new > 0 or not s.new_keys:
-        wh.clear_unit("vehicle", unit, target.schema)
     if s.null_rows > 0 or s.repeated_new > 0:
         return PartOutcome("vehicle", "rejected", s.rows_in, 0, 0, s.orphans)
     if s.new_keys:
@@ -303,8 +313,7 @@ def apply_staged_batch(wh: Warehouse, seq: int, batch_id: int, crash_rows: DataF
     # The vehicle part sees the crashes this batch has just added.
     staged_accident = wh.table("accident")
     if crash.inserted:
-        staged_accident = staged_accident.unionByName(
-            wh.spark.read.parquet(wh._path("accident", "appends", f"unit={unit}")))
+        staged_accident = staged_accident.unionByName(wh.unit_rows("accident", unit))
     vehicle_stage = wh.stage("vehicle_stage", vehicle_rows.drop("batch_id", "received_at"))
     vehicle = apply_vehicle_part(wh, unit, vehicle_stage, accident=staged_accident)
     wh.commit(unit, seq, batch_id, [crash, vehicle])
@@ -331,7 +340,9 @@ def load_staged_batches(wh: Warehouse, accident_batch: DataFrame, vehicle_batch:
 
 def batch_outcomes(wh: Warehouse) -> DataFrame:
     """The ledger's staged-batch outcomes, one row per batch and table."""
-    return (wh.ledger().where(F.col("unit").startswith("batch-"))
+    committed = [f"{u}/{a}" for u, a in wh.committed().items()]
+    return (wh.ledger().where(F.col("unit").startswith("batch-")
+                              & F.concat_ws("/", "unit", "attempt").isin(committed))
             .select(*OUTCOME_COLUMNS))
 
 
@@ -375,7 +386,6 @@ def direct_load_vehicles(wh: Warehouse, vehicle_batch: DataFrame, unit: str = "d
                    F.coalesce(F.sum(F.when(is_new, F.col("n"))), F.lit(0)).alias("new_rows")).first()
     crashes_present = accident.limit(1).count() > 0
     if not crashes_present or s.orphans > 0 or s.repeated_new > 0:
-        wh.clear_unit("vehicle", unit, target.schema)
         row = (s.rows_in, s.orphans, 0, "rejected")
     else:
         fresh = parented.join(stored, ["accident_id", "vin"], "left_anti")
@@ -442,14 +452,15 @@ def backfill_release_years(wh: Warehouse, years: list[int], crash_rows: DataFram
         if year in readable["vehicle"]:
             accident = wh.table("accident")
             if outcomes[0].inserted:
-                accident = accident.unionByName(
-                    wh.spark.read.parquet(wh._path("accident", "appends", f"unit={unit}")))
+                accident = accident.unionByName(wh.unit_rows("accident", unit))
             part = conform(vehicle_rows.where(F.col(year_col) == year), vehicle_schema)
             outcomes.append(apply_vehicle_part(wh, unit, wh.stage("vehicle_stage", part), accident=accident))
         else:
             outcomes.append(PartOutcome("vehicle", "none", 0, 0, 0, 0))
         wh.commit(unit, seq, year, outcomes)
-    ledger = wh.ledger().where(F.col("unit").startswith("year-"))
+    committed = [f"{u}/{a}" for u, a in wh.committed().items()]
+    ledger = wh.ledger().where(F.col("unit").startswith("year-")
+                               & F.concat_ws("/", "unit", "attempt").isin(committed))
     crash = ledger.where(F.col("table_name") == "accident").select(
         F.col("batch_id").cast("int").alias("year"), F.col("status").alias("accident_status"),
         F.col("inserted").alias("accidents_inserted"))

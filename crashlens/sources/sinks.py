@@ -2,34 +2,44 @@
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame
 
 from crashlens.datasets import JDBC_BATCH_SIZE
 
 
 def write_csv_snapshot(df: DataFrame, path: str) -> None:
-    """Overwrite a headed CSV snapshot (UTF-8, one part file per task, no index column).
+    """Write a headed CSV snapshot (UTF-8, one part file per task, no index column) to a new path.
 
-    Nulls are written as empty fields; text is quoted only where needed.
+    Nulls are written as empty fields; text is quoted only where needed. An
+    existing path is refused rather than replaced.
     """
-    df.write.mode("overwrite").option("header", True).csv(path)
+    df.write.mode("errorifexists").option("header", True).csv(path)
 
 
-def materialize(df: DataFrame, name: str, kind: str, location: str | None = None) -> None:
+def materialize(df: DataFrame, name: str, kind: str, location: str | None = None) -> str | None:
     """Expose a model as a temporary view or as a wholly rebuilt table.
 
-    A table is overwritten in full (never appended); with ``location`` it is
-    written as Parquet there and registered as a view over that location.
+    A table is rebuilt in full, never appended: with ``location`` each rebuild
+    is written as a new version folder ``<location>/version=<time>-<id>`` and
+    the name is pointed at it, so earlier versions stay readable until their
+    owner removes them; without it the catalog table is overwritten. Returns
+    the written folder.
     """
     spark = df.sparkSession
     if kind == "view":
         df.createOrReplaceTempView(name)
-    elif kind == "table":
+        return None
+    if kind == "table":
         if location is None:
             df.write.mode("overwrite").saveAsTable(name)
-        else:
-            df.write.mode("overwrite").parquet(location)
-            spark.read.parquet(location).createOrReplaceTempView(name)
+            return None
+        version = f"{location.rstrip('/')}/version={int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").parquet(version)
+        spark.read.parquet(version).createOrReplaceTempView(name)
+        return version
     else:
         raise ValueError(f"unknown materialization {kind!r}")
 

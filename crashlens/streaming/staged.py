@@ -2,10 +2,11 @@
 
 Both jobs read the staged tables as file streams and do their work in
 ``foreachBatch``, writing every micro-batch's output to a folder named by its
-epoch with ``overwrite``. A replayed epoch (after a failure, Spark reruns an
-epoch with the same id and input) therefore rewrites the same files, and the
-stream checkpoint guarantees no input file is consumed twice. Results are read
-from those folders, so they are correct after any stop and restart.
+epoch and the writing run (``epoch=<n>/attempt=<run id>``); nothing is ever
+overwritten. After a failure Spark replays an epoch with the same id and
+input, so readers take exactly one attempt per epoch, and the stream
+checkpoint guarantees no input file is consumed twice. Results are read from
+those folders, so they are correct after any stop and restart.
 
 ``stream_staged_batches`` buffers arriving rows and applies a staged batch with
 the insert-only loader once it is complete: when a later batch has arrived,
@@ -15,6 +16,8 @@ exactly once.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,11 +37,24 @@ def staged_stream(spark: SparkSession, root: str, name: str) -> DataFrame:
             .parquet(root))
 
 
-def _exists(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The Parquet table at ``path``, or an empty one when nothing was written yet."""
+EPOCH_COLUMNS = [T.StructField("epoch", T.LongType()), T.StructField("attempt", T.StringType())]
+
+
+def _epochs(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Rows written per epoch under ``path``, one attempt per epoch (none yet: empty).
+
+    A replayed epoch has the same input as its first attempt, so any complete
+    attempt gives the same rows; the smallest attempt id is taken.
+    """
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    rows = spark.read.schema(T.StructType(schema.fields + EPOCH_COLUMNS)).parquet(path)
+    chosen = rows.groupBy("epoch").agg(F.min("attempt").alias("attempt"))
+    return rows.join(chosen, ["epoch", "attempt"], "left_semi").select(*schema.fieldNames())
+
+
+def _epoch_path(root: str, epoch: int, run_id: str) -> str:
+    return f"{root}/epoch={epoch}/attempt={run_id}"
 
 
 COUNT_SCHEMA = T.StructType([
@@ -51,10 +67,10 @@ KEY_SCHEMA = T.StructType([T.StructField("year", T.IntegerType()), T.StructField
 
 def crash_counts(state_root: str, spark: SparkSession) -> DataFrame:
     """Current per-year counts from every epoch written so far."""
-    counts = _exists(spark, f"{state_root}/counts", COUNT_SCHEMA).groupBy("year").agg(
+    counts = _epochs(spark, f"{state_root}/counts", COUNT_SCHEMA).groupBy("year").agg(
         F.sum("rows_received").cast("long").alias("rows_received"),
         F.sum("null_key_rows").cast("long").alias("null_key_rows"))
-    cases = _exists(spark, f"{state_root}/keys", KEY_SCHEMA).groupBy("year").agg(
+    cases = _epochs(spark, f"{state_root}/keys", KEY_SCHEMA).groupBy("year").agg(
         F.count_distinct("st_case").alias("distinct_cases"))
     return (counts.join(cases, "year", "left")
             .select("year", "rows_received",
@@ -69,12 +85,14 @@ def stream_crash_counts_by_year(spark: SparkSession, crash_stream: DataFrame, st
     Each epoch writes its own per-year partial counts and its distinct
     (year, case) keys; the distinct count is taken over all epochs' keys.
     """
+    run_id = uuid.uuid4().hex[:16]
+
     def per_epoch(df: DataFrame, epoch: int) -> None:
         (df.groupBy("year").agg(F.count(F.lit(1)).alias("rows_received"),
                                 F.count_if(F.col("st_case").isNull()).alias("null_key_rows"))
-         .write.mode("overwrite").parquet(f"{state_root}/counts/epoch={epoch}"))
+         .write.mode("errorifexists").parquet(_epoch_path(f"{state_root}/counts", epoch, run_id)))
         (df.where(F.col("st_case").isNotNull()).select("year", "st_case").distinct()
-         .write.mode("overwrite").parquet(f"{state_root}/keys/epoch={epoch}"))
+         .write.mode("errorifexists").parquet(_epoch_path(f"{state_root}/keys", epoch, run_id)))
 
     query = (crash_stream.writeStream.foreachBatch(per_epoch)
              .option("checkpointLocation", checkpoint)
@@ -98,7 +116,7 @@ def _packed(stream: DataFrame, part: str) -> DataFrame:
 
 def _apply_ready(wh: Warehouse, buffer: str, schemas: dict[str, T.StructType], final: bool) -> None:
     spark = wh.spark
-    rows = _exists(spark, buffer, BUFFER_SCHEMA)
+    rows = _epochs(spark, buffer, BUFFER_SCHEMA)
     order = [(r.batch_id, r.received_at) for r in
              rows.groupBy("batch_id").agg(F.min("received_at").alias("received_at"))
              .orderBy("received_at", "batch_id").collect()]
@@ -128,7 +146,7 @@ def stream_staged_batches(wh: Warehouse, crash_stream: DataFrame, vehicle_stream
     merged = _packed(crash_stream, "accident").unionByName(_packed(vehicle_stream, "vehicle"))
 
     def per_epoch(df: DataFrame, epoch: int) -> None:
-        df.write.mode("overwrite").parquet(f"{buffer}/epoch={epoch}")
+        df.write.mode("errorifexists").parquet(_epoch_path(buffer, epoch, wh.run_id))
         _apply_ready(wh, buffer, schemas, final=False)
 
     query = (merged.writeStream.foreachBatch(per_epoch)
