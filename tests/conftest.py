@@ -3,14 +3,11 @@
 from __future__ import annotations
 
 import os
-import sys
 
 import duckdb
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-from crashlens.session import build_session  # noqa: E402
+from crashlens.session import build_session
 
 TABLES = ("accident", "vehicle", "accident_batch", "vehicle_batch", "crash_archives")
 
@@ -39,6 +36,9 @@ def rows_of(df) -> list[tuple]:
     return [tuple(r) for r in df.collect()]
 
 
+def _row_key(row: tuple) -> tuple:
+    return tuple((x is None, str(x)) for x in row)
+
+
 def same_rows(actual: list[tuple], expected: list[tuple]) -> bool:
-    key = lambda r: tuple((x is None, str(x)) for x in r)
-    return sorted(actual, key=key) == sorted((tuple(r) for r in expected), key=key)
+    return sorted(actual, key=_row_key) == sorted((tuple(r) for r in expected), key=_row_key)

@@ -64,7 +64,9 @@ def brute_force(acc: pd.DataFrame, veh: pd.DataFrame, ab: pd.DataFrame, vb: pd.D
 
 
 def fresh_warehouse(spark, root):
-    t = lambda n: spark.read.parquet(f"{root}/{n}.parquet")
+    def t(name):
+        return spark.read.parquet(f"{root}/{name}.parquet")
+
     wh = Warehouse.create(spark, tempfile.mkdtemp(prefix="wh-"), t("accident"), t("vehicle"))
     return wh, t("accident_batch"), t("vehicle_batch")
 
@@ -78,8 +80,9 @@ def test_load_matches_brute_force(spark, scale):
     root = data_root(scale)
     wh, ab, vb = fresh_warehouse(spark, root)
     got = outcome_rows(load_staged_batches(wh, ab, vb))
-    pd_t = lambda n: pd.read_parquet(f"{root}/{n}.parquet")
-    assert got == brute_force(pd_t("accident"), pd_t("vehicle"), pd_t("accident_batch"), pd_t("vehicle_batch"))
+    tables = [pd.read_parquet(f"{root}/{n}.parquet")
+              for n in ("accident", "vehicle", "accident_batch", "vehicle_batch")]
+    assert got == brute_force(*tables)
     # Ids stay unique and every loaded vehicle has its crash.
     acc, veh = wh.table("accident"), wh.table("vehicle")
     assert acc.select("id").distinct().count() == acc.count()
