@@ -134,12 +134,15 @@ def _apply_ready(wh: Warehouse, buffer: str, schemas: dict[str, T.StructType], f
 
 
 def stream_staged_batches(wh: Warehouse, crash_stream: DataFrame, vehicle_stream: DataFrame,
-                          state_root: str, checkpoint: str) -> DataFrame:
+                          state_root: str, checkpoint: str, input_complete: bool = True) -> DataFrame:
     """Load staged batches as they stream in, with the batch loader's outcome.
 
     Both streams are merged into one, so a micro-batch holds crash and vehicle
     rows of the same arrivals; each micro-batch is buffered under its epoch
-    and every complete batch is applied in order.
+    and every complete batch is applied in order. A batch is complete once a
+    later batch has arrived; the newest batch is applied at the end only when
+    ``input_complete`` says no more of its rows can arrive. Restarting with
+    the same ``state_root``, ``checkpoint`` and warehouse resumes the load.
     """
     schemas = {"accident": crash_stream.schema, "vehicle": vehicle_stream.schema}
     buffer = f"{state_root}/buffer"
@@ -153,7 +156,7 @@ def stream_staged_batches(wh: Warehouse, crash_stream: DataFrame, vehicle_stream
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    _apply_ready(wh, buffer, schemas, final=True)
+    _apply_ready(wh, buffer, schemas, final=input_complete)
     return batch_outcomes(wh)
 
 

@@ -162,3 +162,35 @@ def test_direct_load_refuses_orphans_and_accepts_clean_stage(spark):
     wh2 = Warehouse.create(spark, tempfile.mkdtemp(prefix="wh-"), acc, veh)
     assert tuple(direct_load_vehicles(wh2, good.unionByName(orphan)).first()) == (3, 1, 0, "rejected")
     assert wh2.table("vehicle").count() == 1
+
+
+def test_stream_stop_and_restart_equals_batch_load(spark):
+    """Batches arrive as separate files; the stream stops half-way and restarts."""
+    root = data_root("sf0.001")
+    batch_wh, ab, vb = fresh_warehouse(spark, root)
+    expected = outcome_rows(load_staged_batches(batch_wh, ab, vb))
+    order = [b for b, _ in batch_sequence(ab, vb)]
+    drop = tempfile.mkdtemp(prefix="arrivals-")
+
+    def deliver(batch_ids):
+        for b in batch_ids:
+            ab.where(F.col("batch_id") == b).coalesce(1).write.parquet(f"{drop}/accident/b{b}")
+            vb.where(F.col("batch_id") == b).coalesce(1).write.parquet(f"{drop}/vehicle/b{b}")
+
+    def streams():
+        return [spark.readStream.schema(df.schema).option("recursiveFileLookup", True)
+                .option("maxFilesPerTrigger", 1).parquet(f"{drop}/{name}")
+                for name, df in (("accident", ab), ("vehicle", vb))]
+
+    work = tempfile.mkdtemp(prefix="stream-")
+    first, _, _ = fresh_warehouse(spark, root)
+    deliver(order[:1])
+    stream_staged_batches(first, *streams(), f"{work}/state", f"{work}/ckpt", input_complete=False)
+    # Nothing later has arrived, so the first batch is not applied yet.
+    assert first.committed_units() == set()
+    deliver(order[1:])
+    restarted = Warehouse(spark, first.root, first.bases)
+    got = stream_staged_batches(restarted, *streams(), f"{work}/state", f"{work}/ckpt")
+    assert outcome_rows(got) == expected
+    assert sorted(tuple(r) for r in restarted.table("vehicle").collect()) == \
+        sorted(tuple(r) for r in batch_wh.table("vehicle").collect())
