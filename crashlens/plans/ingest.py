@@ -32,7 +32,12 @@ from pyspark.sql import types as T
 from crashlens import datasets as ds
 from crashlens.functions import digits_only_int
 from crashlens.session import scratch_path
-from crashlens.sources.archives import choose_landed, land_members, list_archive_members
+from crashlens.sources.archives import (
+    choose_landed,
+    land_members,
+    list_archive_members,
+    one_archive_per_batch,
+)
 from crashlens.sources.landed_csv import (
     FILE,
     LandedFile,
@@ -136,10 +141,11 @@ class ReleaseIngest:
         """The member listing with status; lands the files on first use."""
         if self._members is None:
             listing_path = f"{self.landing.rstrip('/')}/_members.parquet"
-            chosen = choose_landed(list_archive_members(self.archives))
-            chosen.write.mode("errorifexists").parquet(listing_path)
-            saved = self.spark.read.parquet(listing_path)
-            land_members(self.archives, saved, self.landing).collect()
+            with one_archive_per_batch(self.spark):
+                chosen = choose_landed(list_archive_members(self.archives))
+                chosen.write.mode("errorifexists").parquet(listing_path)
+                saved = self.spark.read.parquet(listing_path)
+                land_members(self.archives, saved, self.landing).collect()
             self._members = saved
         return self._members
 

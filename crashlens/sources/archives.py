@@ -15,10 +15,11 @@ import io
 import sys
 import zipfile
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -153,13 +154,33 @@ def _writer(root: str):
     return write
 
 
+# The winner list (two rows per archive at most) is broadcast only below this size.
+BROADCAST_WINNERS_LIMIT = 100_000
+
+
+@contextmanager
+def one_archive_per_batch(spark: SparkSession):
+    """Hand archives to Python one row per Arrow batch: each row is a whole ZIP file."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "1")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
 def land_members(archives: DataFrame, chosen: DataFrame, root: str) -> DataFrame:
     """Write each landed member, bytes unchanged, to ``root/<year>/<dataset>.csv``.
 
-    Returns one row per written file. Rewriting overwrites, so a rerun lands the
-    same files.
+    Returns one row per written file. A retried task rewrites the same file
+    with the same bytes. Only the small winner list meets the archives: it is
+    broadcast when its checked size allows, so archive bytes are shuffled only
+    once, to spread archives over tasks.
     """
     winners = chosen.where(F.col("status") == "landed").select("archive_id", "dataset", "member")
-    work = archives.select("archive_id", "year", "content").join(winners, "archive_id", "inner")
     n = max(1, winners.count())
+    if n <= BROADCAST_WINNERS_LIMIT:
+        winners = F.broadcast(winners)
+    work = archives.select("archive_id", "year", "content").join(winners, "archive_id", "inner")
     return work.repartition(n, "archive_id", "dataset").mapInPandas(_writer(root), LANDED_SCHEMA)
