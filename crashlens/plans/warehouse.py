@@ -221,7 +221,16 @@ def apply_crash_part(wh: Warehouse, unit: str, rows: DataFrame) -> PartOutcome:
     """
     target = wh.table("accident")
     keys = rows.groupBy("st_case", "year").agg(F.count(F.lit(1)).alias("n"))
-    known = _crash_key_ids(target, rows).select("st_case", "year", F.lit(True).alias("known"))
+    # The staged keys already loaded: bounded by the unit's size, kept for the write.
+    known = _crash_key_ids(target, rows).select("st_case", "year", F.lit(True).alias("known")).persist()
+    try:
+        return _finish_crash_part(wh, unit, rows, target, keys, known)
+    finally:
+        known.unpersist()
+
+
+def _finish_crash_part(wh: Warehouse, unit: str, rows: DataFrame, target: DataFrame,
+                       keys: DataFrame, known: DataFrame) -> PartOutcome:
     checked = keys.join(known, ["st_case", "year"], "left")
     null_key = F.col("st_case").isNull() | F.col("year").isNull()
     is_new = ~null_key & F.col("known").isNull()
@@ -258,11 +267,21 @@ def apply_vehicle_part(wh: Warehouse, unit: str, rows: DataFrame,
     """
     target = wh.table("vehicle")
     accident = accident if accident is not None else wh.table("accident")
-    parented = rows.join(_crash_key_ids(accident, rows), ["st_case", "year"], "left")
-    other = key[1]
-    existing = (target.where(F.col(key[0]).isNotNull() & F.col(other).isNotNull())
+    # Both are bounded by the unit's size (semi-joined to its keys) and kept for the write.
+    parented = rows.join(_crash_key_ids(accident, rows), ["st_case", "year"], "left").persist()
+    existing = (target.where(F.col(key[0]).isNotNull() & F.col(key[1]).isNotNull())
                 .select(*key).join(parented.select(*key), list(key), "left_semi")
-                .distinct().withColumn("known", F.lit(True)))
+                .distinct().withColumn("known", F.lit(True)).persist())
+    try:
+        return _finish_vehicle_part(wh, unit, key, target, parented, existing)
+    finally:
+        parented.unpersist()
+        existing.unpersist()
+
+
+def _finish_vehicle_part(wh: Warehouse, unit: str, key: tuple[str, str], target: DataFrame,
+                         parented: DataFrame, existing: DataFrame) -> PartOutcome:
+    other = key[1]
     groups = (parented.groupBy("accident_id", other).agg(F.count(F.lit(1)).alias("n"))
               .join(existing, list(key), "left"))
     orphan = F.col("accident_id").isNull()
