@@ -21,10 +21,18 @@ def batch_order(df: DataFrame) -> Column:
     return F.struct(F.col("received_at").alias("received_at"), F.col("batch_id").alias("batch_id"))
 
 
-def crash_keys(accident: DataFrame) -> DataFrame:
-    """Distinct crash natural keys ``(st_case, year)`` with their crash id."""
-    return (accident.where(F.col("st_case").isNotNull() & F.col("year").isNotNull())
-            .groupBy("st_case", "year").agg(F.min("id").alias("accident_id")))
+def crash_keys(accident: DataFrame, among: DataFrame | None = None) -> DataFrame:
+    """Distinct crash natural keys ``(st_case, year)`` with their crash id.
+
+    With ``among`` (staged rows), only keys that occur there are kept, and
+    they are kept before aggregating: the planner can broadcast the small
+    staged keys into a semi join, so the crash table is filtered where it is
+    read instead of shuffled whole.
+    """
+    present = accident.where(F.col("st_case").isNotNull() & F.col("year").isNotNull())
+    if among is not None:
+        present = present.join(among.select("st_case", "year").distinct(), ["st_case", "year"], "left_semi")
+    return present.groupBy("st_case", "year").agg(F.min("id").alias("accident_id"))
 
 
 def duplicate_batch_keys(accident: DataFrame, accident_batch: DataFrame) -> DataFrame:
@@ -39,7 +47,7 @@ def duplicate_batch_keys(accident: DataFrame, accident_batch: DataFrame) -> Data
                 .agg(F.count(F.lit(1)).alias("rows"),
                      F.count_distinct(F.struct(*content)).alias("versions"))
                 .where(F.col("rows") >= 2))
-    known = crash_keys(accident).select("st_case", "year", F.lit(True).alias("key_known"))
+    known = crash_keys(accident, accident_batch).select("st_case", "year", F.lit(True).alias("key_known"))
     return (repeated.join(known, ["st_case", "year"], "left")
             .select("batch_id", "st_case", "year", "rows", "versions",
                     F.coalesce(F.col("key_known"), F.lit(False)).alias("key_known")))
@@ -84,9 +92,10 @@ def late_arrivals_report(accident_batch: DataFrame, lag_days: int = 365) -> Data
 def report_orphan_vehicles(accident: DataFrame, accident_batch: DataFrame,
                            vehicle_batch: DataFrame) -> DataFrame:
     """Staged vehicles whose crash is neither loaded nor staged, per batch and key."""
+    wanted = vehicle_batch.select("st_case", "year").where(F.col("st_case").isNotNull()).distinct()
     known = (accident.select("st_case", "year")
              .unionByName(accident_batch.select("st_case", "year"))
-             .where(F.col("st_case").isNotNull()).distinct())
+             .join(wanted, ["st_case", "year"], "left_semi").distinct())
     orphans = vehicle_batch.join(known, ["st_case", "year"], "left_anti")
     return orphans.groupBy("batch_id", "st_case", "year").agg(F.count(F.lit(1)).alias("orphan_rows"))
 
@@ -106,7 +115,7 @@ def assign_surrogate_keys(accident: DataFrame, accident_batch: DataFrame) -> Dat
     """
     staged_keys = (accident_batch.where(F.col("st_case").isNotNull() & F.col("year").isNotNull())
                    .select("st_case", "year").distinct())
-    resolved = staged_keys.join(crash_keys(accident), ["st_case", "year"], "left")
+    resolved = staged_keys.join(crash_keys(accident, staged_keys), ["st_case", "year"], "left")
     known = resolved.where(F.col("accident_id").isNotNull())
     fresh = sequential_ids(resolved.where(F.col("accident_id").isNull()).select("st_case", "year"),
                            ["year", "st_case"], next_id(accident), "accident_id")
