@@ -30,7 +30,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crashlens import datasets as ds
-from crashlens.functions import digits_only_int
+from crashlens.functions import digits_only_int, label_key
+from crashlens.operators.relational import labelled_aggregate
 from crashlens.session import scratch_path
 from crashlens.sources.archives import (
     choose_landed,
@@ -376,6 +377,43 @@ def ingest_release_archives(ingest: ReleaseIngest, target_year: int = 2024,
     return manifest
 
 
+def release_vs_warehouse_diff(release_crashes: DataFrame, accident: DataFrame) -> DataFrame:
+    """Per release year and state: crash keys only in the release, only in the
+    warehouse, in both, and in both with different fatalities.
+
+    ``release_crashes`` are cleaned crash rows carrying their landed year;
+    their key text is read as integers and rows with an incomplete key are
+    left out. The warehouse side is restricted to the release years before the
+    full outer join on the crash key. States group ignoring case and trailing
+    spaces, taking the release's spelling when the crash is in both.
+    """
+    key = F.col("st_case").try_cast("int"), F.col("year").try_cast("int")
+    release = (release_crashes
+               .select(F.col(LANDED_YEAR).alias("release_year"), key[0].alias("st_case"), key[1].alias("year"),
+                       F.col("state").alias("r_state"), F.col("fatals").try_cast("int").alias("r_fatals"))
+               .where(F.col("st_case").isNotNull() & F.col("year").isNotNull())
+               .groupBy("release_year", "st_case", "year")
+               .agg(F.min("r_state").alias("r_state"), F.min("r_fatals").alias("r_fatals")))
+    years = release.select(F.col("release_year").alias("year")).distinct()
+    stored = (accident.join(years, "year", "left_semi")
+              .select("st_case", "year", F.col("state").alias("w_state"), F.col("fatals").alias("w_fatals"),
+                      F.lit(True).alias("in_store")))
+    both = release.join(stored, ["st_case", "year"], "full_outer")
+    in_release, in_store = F.col("release_year").isNotNull(), F.col("in_store").isNotNull()
+    rows = both.select(
+        F.coalesce(F.col("release_year"), F.col("year")).alias("release_year"),
+        F.coalesce(F.col("r_state"), F.col("w_state")).alias("state"),
+        (in_release & ~in_store).alias("release_only"),
+        (~in_release).alias("warehouse_only"),
+        (in_release & in_store).alias("in_both"),
+        (in_release & in_store & ~F.col("r_fatals").eqNullSafe(F.col("w_fatals"))).alias("mismatch"))
+    grouped = labelled_aggregate(rows.withColumn("_s", label_key("state")), ["release_year", "_s"], ["state"], {
+        "release_only": F.count_if("release_only"), "warehouse_only": F.count_if("warehouse_only"),
+        "in_both": F.count_if("in_both"), "fatality_mismatch": F.count_if("mismatch")})
+    return grouped.select(F.col("release_year").cast("int"), "state", "release_only", "warehouse_only",
+                          "in_both", "fatality_mismatch")
+
+
 # -- entry points over a data root ---------------------------------------------
 
 _RUNS: dict[tuple[str, str], ReleaseIngest] = {}
@@ -429,6 +467,11 @@ def build_clean_vehicle(spark: SparkSession, root: str) -> DataFrame:
     return visible(ingest_for(spark, root).cleaned("vehicle"))
 
 
+def build_release_vs_warehouse_diff(spark: SparkSession, root: str) -> DataFrame:
+    run = ingest_for(spark, root)
+    return release_vs_warehouse_diff(run.cleaned("accident"), CrashTables(spark, root).accident)
+
+
 def build_ingest_release_archives(spark: SparkSession, root: str) -> DataFrame:
     return ingest_release_archives(ReleaseIngest.start(spark, CrashTables(spark, root).crash_archives))
 

@@ -147,3 +147,16 @@ def test_type_inference(run):
     assert got[("accident", "st_case")] == ("int", None)
     assert got[("accident", "state")] == ("string", 128)
     assert got[("vehicle", "mod_year")] == ("int", None)
+
+
+def test_release_vs_warehouse_diff(spark, run):
+    from builders import crash, table
+
+    # Warehouse crashes made up for the test: case 1 of 2023 matches the release
+    # with other fatalities, case 7 of 2023 exists only in the warehouse.
+    stored = table(spark, "accident", [crash(1, st_case=1, year=2023, state="Ohio", fatals=3),
+                                       crash(2, st_case=7, year=2023, state="OHIO ", fatals=1),
+                                       crash(3, st_case=9, year=2015, state="Ohio", fatals=1)])
+    got = {(r.release_year, r.state.lower().rstrip()): tuple(r)[2:] for r in
+           ig.release_vs_warehouse_diff(run.cleaned("accident"), stored).collect()}
+    assert got == {(2022, "texas"): (1, 0, 0, 0), (2023, "ohio"): (1, 1, 1, 1)}
