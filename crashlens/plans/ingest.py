@@ -473,7 +473,11 @@ def build_release_vs_warehouse_diff(spark: SparkSession, root: str) -> DataFrame
 
 
 def build_ingest_release_archives(spark: SparkSession, root: str) -> DataFrame:
-    return ingest_release_archives(ReleaseIngest.start(spark, CrashTables(spark, root).crash_archives))
+    run = ReleaseIngest.start(spark, CrashTables(spark, root).crash_archives)
+    try:
+        return ingest_release_archives(run)
+    finally:
+        run.release()
 
 
 def build_backfill_release_years(spark: SparkSession, root: str) -> DataFrame:
