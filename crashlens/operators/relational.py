@@ -51,17 +51,20 @@ def distinct_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def labelled_aggregate(df: DataFrame, by: Sequence[str], shown: Sequence[str],
-                       measures: dict[str, Column]) -> DataFrame:
+                       measures: dict[str, Column | tuple[Column, str]]) -> DataFrame:
     """Group on comparison keys ``by``; report each ``shown`` column's smallest member
     and the ``measures``.
 
     A string ``min`` would force Spark to sort every input row (string
     aggregation buffers rule out hash aggregation). Instead the measures are
     first hash-aggregated per key and spelling (numeric buffers only), and the
-    spelling is chosen in a second aggregate over those few rows. Measures
-    must therefore be additive: counts and sums.
+    spelling is chosen in a second aggregate over those few rows. Measures must
+    therefore merge: counts and sums are summed, and a measure given as
+    ``(expression, "min")`` or ``(expression, "max")`` is merged with that.
     """
     by, shown = list(by), list(shown)
-    per_spelling = df.groupBy(*by, *shown).agg(*[m.alias(n) for n, m in measures.items()])
+    merges = {"sum": F.sum, "min": F.min, "max": F.max}
+    parts = {n: (m, "sum") if isinstance(m, Column) else m for n, m in measures.items()}
+    per_spelling = df.groupBy(*by, *shown).agg(*[m.alias(n) for n, (m, _) in parts.items()])
     return per_spelling.groupBy(*by).agg(*[F.min(s).alias(s) for s in shown],
-                                         *[F.sum(n).alias(n) for n in measures])
+                                         *[merges[how](n).alias(n) for n, (_, how) in parts.items()])

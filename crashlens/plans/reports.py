@@ -14,6 +14,7 @@ from crashlens.functions import (
     hour_bucket_label,
     hour_bucket_order,
     label_key,
+    rounded_ratio,
     state_abbrev,
 )
 from crashlens.operators.relational import labelled_aggregate, top_k_per_group
@@ -121,6 +122,37 @@ def build_fatality_trend_by_state(spark: SparkSession, root: str) -> DataFrame:
     return fatality_trend_by_state(staged(spark, root)[0])
 
 
+# Model-year codes meaning "not reported" and "unknown".
+UNKNOWN_MODEL_YEARS = (9998, 9999)
+
+
+def vehicle_age_at_crash(stg_a: DataFrame, stg_v: DataFrame) -> DataFrame:
+    """Age of vehicles at the crash (crash year minus model year) per crash year and body type.
+
+    Vehicles with a null or coded-unknown model year are left out. Per group:
+    vehicles, youngest and oldest age, exact mean age to one decimal (half
+    away from zero), and vehicles at most 1 or at least 15 years old. Body
+    types group ignoring case and trailing spaces; a null body type is a group.
+    """
+    aged = (stg_v.where(F.col("model_year").isNotNull() & ~F.col("model_year").isin(list(UNKNOWN_MODEL_YEARS)))
+            .select("accident_id", "model_year", "body_typ")
+            .join(stg_a.select("accident_id", "accident_year"), "accident_id", "inner")
+            .withColumn("age", F.col("accident_year") - F.col("model_year"))
+            .withColumn("_b", label_key("body_typ")))
+    age = F.col("age")
+    grouped = labelled_aggregate(aged, ["accident_year", "_b"], ["body_typ"], {
+        "vehicles": F.count(F.lit(1)), "age_sum": F.sum(age),
+        "min_age": (F.min(age), "min"), "max_age": (F.max(age), "max"),
+        "new_vehicles": F.count_if(age <= 1), "old_vehicles": F.count_if(age >= 15)})
+    return grouped.select("accident_year", "body_typ", "vehicles", "min_age", "max_age",
+                          rounded_ratio(F.col("age_sum"), F.col("vehicles"), 1).alias("avg_age"),
+                          "new_vehicles", "old_vehicles")
+
+
+def build_vehicle_age_at_crash(spark: SparkSession, root: str) -> DataFrame:
+    return vehicle_age_at_crash(*staged(spark, root))
+
+
 def build_fatalities_by_state_year(spark: SparkSession, root: str) -> DataFrame:
     return fatalities_by_state_year(staged(spark, root)[0])
 
@@ -254,3 +286,18 @@ select c.state_abbrev, c.accident_year, c.fatal_crashes, c.fatalities, p.fatalit
        c.fatalities - p.fatalities as fatality_change
 from per_year c left join per_year p on p.k = c.k and p.accident_year = c.accident_year - 1
 """
+
+VEHICLE_AGE_AT_CRASH_SQL = STAGED_CTE + """,
+aged as (
+    select a.accident_year, v.body_typ, a.accident_year - v.model_year as age
+    from stg_vehicle v join stg_accident a on a.accident_id = v.accident_id
+    where v.model_year is not null and v.model_year not in (9998, 9999)
+)
+select accident_year, min(body_typ) as body_typ, count(*)::bigint as vehicles, min(age) as min_age,
+       max(age) as max_age,
+       ((sign(sum(age)) * ((2 * abs(sum(age)) * 10 + count(*)) // (2 * count(*))))::decimal(38,0) * 0.1)::decimal(38,1)
+           as avg_age,
+       count(*) filter (where age <= 1)::bigint as new_vehicles,
+       count(*) filter (where age >= 15)::bigint as old_vehicles
+from aged group by accident_year, lower(rtrim(body_typ))
+"""

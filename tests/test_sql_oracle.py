@@ -44,6 +44,7 @@ CASES = [
     (arrivals.build_batch_corrections_report, arrivals.BATCH_CORRECTIONS_REPORT_SQL),
     (quality.build_run_schema_tests, quality.RUN_SCHEMA_TESTS_SQL),
     (reports.build_fatality_trend_by_state, reports.FATALITY_TREND_BY_STATE_SQL),
+    (reports.build_vehicle_age_at_crash, reports.VEHICLE_AGE_AT_CRASH_SQL),
 ]
 
 
