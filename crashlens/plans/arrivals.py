@@ -177,7 +177,7 @@ def build_match_vehicles_to_staged_crashes(spark: SparkSession, root: str) -> Da
     return match_vehicles_to_staged_crashes(t.accident_batch, t.vehicle_batch)
 
 
-# Reference SQL (DuckDB dialect).
+# Expected-result SQL for the tests (DuckDB dialect).
 DUPLICATE_BATCH_KEYS_SQL = """
 with rep as (
     select batch_id, st_case, year, count(*)::bigint as rows,

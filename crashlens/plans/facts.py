@@ -65,7 +65,7 @@ def build_fct_vehicle_discrepencies(spark: SparkSession, root: str) -> DataFrame
     return fct_vehicle_discrepencies(*staged(spark, root))
 
 
-# Reference SQL (DuckDB dialect).
+# Expected-result SQL for the tests (DuckDB dialect).
 FCT_ACCIDENT_BY_WEATHER_SQL = STAGED_CTE + """
 select min(weather_condition) as weather_condition, count(*)::bigint as total_accidents,
        sum(fatalities)::bigint as total_fatalities,

@@ -94,7 +94,7 @@ def build_int_accidents_with_fire(spark: SparkSession, root: str) -> DataFrame:
     return int_accidents_with_fire(*staged(spark, root))
 
 
-# Reference SQL (DuckDB dialect): the staging views as common table expressions.
+# Expected-result SQL for the tests (DuckDB dialect): the staging views as common table expressions.
 STAGED_CTE = f"with stg_accident as ({STG_ACCIDENT_SQL}), stg_vehicle as ({STG_VEHICLE_SQL})"
 JOINED_CTE = STAGED_CTE + """,
 int_accident_vehicle_joined as (

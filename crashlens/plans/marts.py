@@ -306,7 +306,7 @@ def build_mrt_top_vehicle_makes(spark: SparkSession, root: str) -> DataFrame:
     return mrt_top_vehicle_makes(staged(spark, root)[1])
 
 
-# Reference SQL (DuckDB dialect). Rounded decimals use integer arithmetic:
+# Expected-result SQL for the tests (DuckDB dialect). Rounded decimals use integer arithmetic:
 # round-half-away(n / d, s) = sign(n) * ((2 * |n| * 10^s + d) // (2 * d)) / 10^s.
 MRT_ACCIDENTS_BY_TIME_OF_DAY_SQL = JOINED_CTE + """
 select hour,

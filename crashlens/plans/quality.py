@@ -122,7 +122,7 @@ def build_run_schema_tests(spark: SparkSession, root: str) -> DataFrame:
     return run_schema_tests(*staged(spark, root))
 
 
-# Reference SQL (DuckDB dialect).
+# Expected-result SQL for the tests (DuckDB dialect).
 QA_ANOMALIES_VEHICLE_DEATHS_SQL = STAGED_CTE + """
 select vehicle_id, accident_id, num_of_occupants, deaths,
        case when deaths > num_of_occupants then 'Too many fatalities' else 'Negative values' end as inconsistency_reason

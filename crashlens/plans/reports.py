@@ -181,7 +181,7 @@ def build_fire_crashes_by_state_year(spark: SparkSession, root: str) -> DataFram
     return fire_crashes_by_state_year(*staged(spark, root))
 
 
-# Reference SQL (DuckDB dialect).
+# Expected-result SQL for the tests (DuckDB dialect).
 FATALITIES_BY_STATE_YEAR_SQL = STAGED_CTE + f"""
 select min(sa) as state_abbrev, accident_year, count(*)::bigint as crashes,
        count(*) filter (where fatalities > 0)::bigint as fatal_crashes, sum(fatalities)::bigint as fatalities

@@ -175,7 +175,7 @@ def build_stream_staged_batches(spark: SparkSession, root: str) -> DataFrame:
                                  f"{work}/state", f"{work}/checkpoint")
 
 
-# Reference SQL (DuckDB dialect) for the final state of the running counts.
+# Expected-result SQL for the tests (DuckDB dialect) for the final state of the running counts.
 STREAM_CRASH_COUNTS_BY_YEAR_SQL = """
 select year, count(*)::bigint as rows_received, count(distinct st_case)::bigint as distinct_cases,
        count(*) filter (where st_case is null)::bigint as null_key_rows
