@@ -117,7 +117,7 @@ def build_stg_vehicle(spark: SparkSession, root: str) -> DataFrame:
     return stg_vehicle(CrashTables(spark, root).vehicle)
 
 
-# Expected-result SQL for the tests (DuckDB dialect) over the raw tables, used by the tests.
+# Expected-result SQL for the tests (DuckDB dialect), over the raw tables.
 STG_ACCIDENT_SQL = """
 select id as accident_id, st_case, state, county, city, year as accident_year, month, day,
        day_week as day_of_week, hour, minute, latitude as lat, longitud as lon, rur_urb,

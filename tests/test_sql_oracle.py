@@ -1,4 +1,4 @@
-"""Each query with reference SQL gives the same rows as DuckDB over the same tables."""
+"""Each query with expected-result SQL gives the same rows as DuckDB over the same tables."""
 
 from __future__ import annotations
 
