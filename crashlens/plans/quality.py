@@ -53,6 +53,16 @@ def crashes_without_vehicles(accident: DataFrame, vehicle: DataFrame) -> DataFra
             .join(referenced, "accident_id", "left_anti"))
 
 
+def null_counts(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows with a null in each of ``columns``: one aggregate pass, one output row per column.
+
+    A not-null check on a column passes when its count is 0.
+    """
+    counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(f"_n{i}") for i, c in enumerate(columns)])
+    pairs = ", ".join(f"'{c}', _n{i}" for i, c in enumerate(columns))
+    return counts.selectExpr(f"stack({len(columns)}, {pairs}) as (column_name, null_rows)")
+
+
 SCHEMA_TESTS = (
     "stg_accident_st_case_unique", "stg_accident_st_case_not_null",
     "stg_vehicle_vehicle_id_unique", "stg_vehicle_vehicle_id_not_null",

@@ -50,3 +50,11 @@ def test_surrogate_keys_keep_loaded_ids(spark):
     ])
     got = {(r.st_case, r.year): r.accident_id for r in arrivals.assign_surrogate_keys(loaded, staged).collect()}
     assert got == {(10, 2023): 7, (11, 2024): 8, (12, 2024): 9}
+
+
+def test_null_counts_per_column(spark):
+    from crashlens.plans.quality import null_counts
+
+    df = spark.createDataFrame([(1, None, "a"), (None, None, "b"), (3, 4, None)], "x int, y int, z string")
+    got = {r.column_name: r.null_rows for r in null_counts(df, ["x", "y", "z"]).collect()}
+    assert got == {"x": 1, "y": 2, "z": 1}
