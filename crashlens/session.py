@@ -40,18 +40,25 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     return spark
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     Uses ``spark.checkpoint.dir`` when the cluster names one. Only when it is
-    unset (a local session, as in tests) is a fresh local folder created and
-    registered, so executors never write to a machine-local path on a cluster.
+    unset (a local session, as in tests) is a fresh local folder created once
+    per application, so executors never write to a machine-local path on a
+    cluster.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = tempfile.mkdtemp(prefix="crashlens-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
+        app = spark.sparkContext.applicationId
+        if app not in _LOCAL_ROOTS:
+            _LOCAL_ROOTS[app] = tempfile.mkdtemp(prefix="crashlens-ckpt-")
+        root = _LOCAL_ROOTS[app]
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
     return root
 
 

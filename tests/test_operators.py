@@ -71,3 +71,18 @@ def test_approximate_top_makes_within_tolerance(spark):
     for make, count in exact.items():
         if count > tenth + max(0.002 * n, 2 * n / 51):
             assert make in got
+
+
+def test_checkpoint_folder_without_a_cluster_setting(spark):
+    from crashlens.session import checkpoint_root
+
+    class NoSetting:
+        def get(self, key, default=None):
+            return default
+
+    class Session:
+        conf = NoSetting()
+        sparkContext = spark.sparkContext
+
+    first, second = checkpoint_root(Session()), checkpoint_root(Session())
+    assert first == second and first.startswith("/")
