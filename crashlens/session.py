@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import uuid
 
@@ -46,19 +46,22 @@ _LOCAL_ROOTS: dict[str, str] = {}
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Uses ``spark.checkpoint.dir`` when the cluster names one. Only when it is
-    unset (a local session, as in tests) is a fresh local folder created once
-    per application, so executors never write to a machine-local path on a
-    cluster.
+    This is the folder named by ``spark.checkpoint.dir``, or else the checkpoint
+    folder already set on the context. A local session without either gets a
+    fresh local folder, created once per application. On a cluster executors
+    do not see such a folder, so there its absence is an error.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        app = spark.sparkContext.applicationId
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        app = context.applicationId
         if app not in _LOCAL_ROOTS:
             _LOCAL_ROOTS[app] = tempfile.mkdtemp(prefix="crashlens-ckpt-")
         root = _LOCAL_ROOTS[app]
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(f"{root.rstrip('/')}/rdd")
     return root
 
 
