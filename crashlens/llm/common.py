@@ -49,7 +49,7 @@ def running_total(df: DataFrame, group: list[str], cell: str, order: list[Column
 class WordCodes(dict):
     """64-bit codes of words, each hashed once while it is remembered."""
 
-    MOST = 500_000
+    MOST = 200_000
 
     def __missing__(self, word: bytes) -> int:
         if len(self) >= self.MOST:

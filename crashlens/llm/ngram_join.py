@@ -67,7 +67,7 @@ def counter_table(rows: DataFrame, members: Callable[[Iterator[pa.RecordBatch]],
         for codes in members(batches):
             waiting.append(codes & slots)
             held += len(codes)
-            if held >= 1 << 21:
+            if held >= 1 << 20:
                 table += np.bincount(np.concatenate(waiting).astype(np.int64), minlength=1 << bits).astype(np.uint32)
                 waiting, held = [], 0
         if waiting:

@@ -35,7 +35,7 @@ from crashlens.sources.tables import read_table
 
 MAGIC = b"TOKIDS01"
 NULL_KEY = np.uint64(0x6E756C6C6B657900)
-CACHED_CHUNKS = 400_000
+CACHED_CHUNKS = 200_000
 
 
 class ChunkEncoder:

@@ -37,7 +37,7 @@ GAPS = ".-_*"
 EDGES = ".,;:?!\"'()[]{}<>|#%&*$-_/\\"
 LONGEST = 40  # longer words are keys, links and the like, which no sign spelling explains
 
-SYMBOLS = 64  # letters share these numbers in the language model; 0 is everything else
+SYMBOLS = 32  # a to z have numbers of their own in the language model, other letters share five; 0 is the rest
 ORDER = 4
 SHORTEST_BEGINNING, LONGEST_BEGINNING = 3, 9
 REPEATS = (1, 2, 4, 8, 16)
@@ -53,7 +53,7 @@ def symbol_of(letter: str) -> int:
     """A letter's number in the language model."""
     if "a" <= letter <= "z":
         return ord(letter) - 96
-    return 27 + ord(letter) % 37 if letter.isalpha() else 0
+    return 27 + ord(letter) % 5 if letter.isalpha() else 0
 
 
 class LetterModel:
@@ -122,16 +122,16 @@ def letter_counts(docs: DataFrame) -> np.ndarray:
     """How often each run of four letters occurs in all texts."""
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in batches:
-            for i in range(0, batch.num_rows, 256):
-                yield letter_codes("   ".join(t for t in batch.column(0)[i:i + 256].to_pylist() if t))
+            for i in range(0, batch.num_rows, 64):
+                yield letter_codes("   ".join(t for t in batch.column(0)[i:i + 64].to_pylist() if t))
 
-    return counter_table(docs.select("text"), members, 6 * ORDER)
+    return counter_table(docs.select("text"), members, 5 * ORDER)
 
 
 class Reader:
     """Reads texts as distinct restored words, each disguised word decoded once."""
 
-    MOST = 300_000
+    MOST = 100_000
 
     def __init__(self, model: LetterModel):
         self.model, self.known = model, {}
