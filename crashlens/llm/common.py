@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -46,6 +49,20 @@ def running_total(df: DataFrame, group: list[str], cell: str, order: list[Column
         "_before", *(f"_k{i}" for i in range(len(keys))))
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 1_000) -> Iterator[pa.RecordBatch]:
+    """The same rows in parts of at most ``rows``, so that what a task makes of one part stays small."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
+def list_array(parts: list[np.ndarray], kind: pa.DataType) -> pa.ListArray:
+    """An Arrow array with one list for each part."""
+    offsets = np.cumsum([0, *map(len, parts)], dtype=np.int32)
+    values = np.concatenate(parts) if parts else np.zeros(0)
+    return pa.ListArray.from_arrays(offsets, pa.array(values, kind))
+
+
 class WordCodes(dict):
     """64-bit codes of words, each hashed once while it is remembered."""
 

@@ -18,15 +18,13 @@ import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
-from pyspark.sql.types import BooleanType
 
-from crashlens.llm.common import WordCodes, saved, window_codes
+from crashlens.llm.common import WordCodes, list_array, saved, small_batches, window_codes
 from crashlens.llm.components import components
 from crashlens.sources.tables import read_table
 
@@ -105,21 +103,12 @@ def candidate_pairs(left: DataFrame, right: DataFrame, percent: int) -> DataFram
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-@F.pandas_udf(BooleanType())
-def _linked(left: pd.Series, right: pd.Series, percent: pd.Series) -> pd.Series:
-    def one(a: bytes, b: bytes, least: int) -> bool:
-        x, y = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
-        place = np.searchsorted(x, y)
-        shared = int((x[np.minimum(place, len(x) - 1)] == y).sum())
-        return 100 * shared >= least * (len(x) + len(y) - shared)
-    return pd.Series([one(*row) for row in zip(left, right, percent)], dtype=bool)
-
-
 def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose whole sets are similar enough."""
-    members = sets.select("node", "members")
-    both = pairs.join(members.toDF("a", "_x"), "a").join(members.toDF("b", "_y"), "b")
-    return both.filter(_linked("_x", "_y", F.lit(percent))).select("a", "b")
+    both = pairs.join(sets.select(F.col("node").alias("a"), F.col("members").alias("x")), "a")
+    both = both.join(sets.select(F.col("node").alias("b"), F.col("members").alias("y")), "b")
+    both = both.select("a", "b", F.size("x").alias("n"), F.size("y").alias("m"), F.size(F.array_intersect("x", "y")).alias("overlap"))
+    return both.filter(similar(F.col("overlap"), percent)).select("a", "b")
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -147,7 +136,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, size: int = 5, percent
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, rank = WordCodes(), frequency.value
-        for batch in batches:
+        for batch in small_batches(batches):
             rows = []
             for text in batch.column(1):
                 members = ngram_set(text.as_py(), size, codes)
@@ -156,7 +145,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, size: int = 5, percent
                 rows.append((set_code(members), len(members), members[order[:prefix]].view(np.int64)))
             nodes, sizes, prefixes = zip(*rows) if rows else ((), (), ())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), pa.array(prefixes, pa.list_(pa.int64()))],
+                [batch.column(0), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), list_array(prefixes, pa.int64())],
                 names=["doc_id", "node", "n_shingles", "prefix"])
 
     rows = saved(spark, texts.mapInArrow(index, "doc_id long, node long, n_shingles long, prefix array<long>"), "ngram-prefixes")
@@ -171,19 +160,19 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, size: int = 5, percent
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, table = WordCodes(), np.unpackbits(wanted.value)
-        for batch in batches:
+        for batch in small_batches(batches):
             rows = []
             for text in batch.column(0):
                 members = ngram_set(text.as_py(), size, codes)
                 node = set_code(members)
                 if node is not None and table[node & int(slots)]:
                     spread = np.bincount((members >> np.uint64(59)).astype(np.int64), minlength=RANGES)
-                    rows.append((node, members.tobytes(), spread))
-            columns = zip(*rows) if rows else ((), (), ())
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.binary(), pa.list_(pa.int32())))],
+                    rows.append((node, members.view(np.int64), spread))
+            nodes, sets, spreads = zip(*rows) if rows else ((), (), ())
+            yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), list_array(sets, pa.int64()), list_array(spreads, pa.int32())],
                                              names=["node", "members", "spread"])
 
-    sets = texts.select("text").mapInArrow(sets_of, "node long, members binary, spread array<int>")
+    sets = texts.select("text").mapInArrow(sets_of, "node long, members array<long>, spread array<int>")
     sets = saved(spark, sets.groupBy("node").agg(F.first("members").alias("members"), F.first("spread").alias("spread")), "ngram-sets")
 
     # A document is central when others share much of its prefix. Each list has one centre.
