@@ -3,7 +3,7 @@
 Distinct counts use HyperLogLog++ sketches (``approx_count_distinct``): each
 task keeps a fixed-size sketch per group and sketches merge in the final
 aggregate, so no per-id state is shuffled or kept. Frequent makes use the
-bounded Misra-Gries summary of ``operators.sketches``.
+bounded number of counters of ``approx_top_k``.
 """
 
 from __future__ import annotations
@@ -12,8 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.functions import normalize_text
-from crashlens.operators.relational import top_k
-from crashlens.operators.sketches import heavy_hitters
 from crashlens.plans.intermediate import staged
 
 # Relative standard error of the distinct-count sketches (1%, so the 5%
@@ -22,7 +20,7 @@ from crashlens.plans.intermediate import staged
 DISTINCT_RSD = 0.01
 # Counters per partition for the frequent-make summary: the count error stays
 # below N / 2001, well inside 0.1% of N.
-MAKE_COUNTERS = 2000
+MAKE_COUNTERS = 20_000
 
 
 def approx_annual_fatality_summary(stg_a: DataFrame, stg_v: DataFrame,
@@ -55,9 +53,9 @@ def approx_top_vehicle_makes(stg_v: DataFrame, k: int = MAKE_COUNTERS) -> DataFr
     """About the ten most frequent normalized makes, with estimated vehicle counts."""
     make = F.col("make")
     rows = stg_v.where(make.isNotNull() & (F.trim(make) != F.lit("")))
-    hitters = heavy_hitters(rows, normalize_text(make), k)
-    best = top_k(hitters, [F.col("estimate").desc(), F.col("value").asc()], 10)
-    return best.select(F.col("value").alias("vehicle_make"), F.col("estimate").alias("approx_vehicles"))
+    found = rows.select(normalize_text(make).alias("make")).agg(F.expr(f"approx_top_k(make, 10, {int(k)})").alias("top"))
+    return (found.select(F.explode("top").alias("t"))
+            .select(F.col("t.item").alias("vehicle_make"), F.col("t.count").alias("approx_vehicles")))
 
 
 def approx_distinct_vins_by_year(vehicle: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:

@@ -24,7 +24,6 @@ from functools import reduce
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,7 +47,7 @@ from crashlens.sources.landed_csv import (
     missing_to_null,
     read_header_group,
 )
-from crashlens.sources.sinks import write_csv_snapshot
+from crashlens.sources.sinks import read_csv_snapshot, write_csv_snapshot
 from crashlens.sources.tables import CrashTables, table_path
 
 KEEP_CODES = {"accident": ds.ACCIDENT_KEEP_CODES, "vehicle": ds.VEHICLE_KEEP_CODES}
@@ -58,7 +57,7 @@ _YEAR_IN_PATH = r"/([0-9]+)/[^/]+\.csv$"
 
 
 def _text(df: DataFrame) -> list[str]:
-    return [c for c in df.columns if not c.startswith("_")]
+    return [c for c in df.columns if c not in (FILE, LANDED_YEAR)]
 
 
 def derive_model(mak_modname: Column) -> Column:
@@ -163,7 +162,8 @@ class ReleaseIngest:
             groups = group_by_header(self.landed_files(dataset))
             bad = malformed_files(self.spark, groups)
             years = bad.select(F.regexp_extract(FILE, _YEAR_IN_PATH, 1).cast("int").alias("y")).collect()
-            self._bad_years[dataset] = {r.y for r in years}
+            repeated = {f.year for group in groups for f in group if len({*f.header}) < len(f.header)}
+            self._bad_years[dataset] = {r.y for r in years} | repeated
         return self._bad_years[dataset]
 
     def readable_files(self, dataset: str) -> list[LandedFile]:
@@ -174,14 +174,16 @@ class ReleaseIngest:
     def standardized(self, dataset: str) -> DataFrame | None:
         """All readable years of ``dataset`` as text, with the hidden landed year.
 
-        None when no file of the dataset is readable. Persisted, because the
-        column profile and the cleaned output both read it.
+        None when no file of the dataset is readable. The table is written as a CSV
+        snapshot, which the column profile and the cleaned output both read.
         """
         if dataset not in self._standardized:
             out = standardize_groups(self.spark, group_by_header(self.readable_files(dataset)), dataset)
             if out is None:
                 return None
-            self._standardized[dataset] = out.persist(StorageLevel.MEMORY_AND_DISK)
+            path = f"{self.landing.rstrip('/')}/_standardized/{dataset}"
+            write_csv_snapshot(out, path, partition_by=LANDED_YEAR)
+            self._standardized[dataset] = read_csv_snapshot(self.spark, path, out.schema)
         return self._standardized[dataset]
 
     def cleaned(self, dataset: str) -> DataFrame | None:
@@ -191,12 +193,6 @@ class ReleaseIngest:
             return None
         return clean(std, dataset)
 
-    def release(self) -> None:
-        """Drop the persisted tables of this run."""
-        for df in self._standardized.values():
-            df.unpersist()
-        self._standardized.clear()
-
 
 def keep_filled_columns(df: DataFrame, threshold: float = ds.SPARSE_THRESHOLD) -> list[str]:
     """Columns whose non-null count is at least ``threshold`` of all rows.
@@ -260,6 +256,12 @@ def report_unreadable_files(ingest: ReleaseIngest) -> DataFrame:
     return skipped.unionByName(malformed)
 
 
+def save_skipped_files(ingest: ReleaseIngest, path: str | None = None) -> None:
+    """Writes the report of unreadable archives and skipped files beside the snapshots."""
+    path = path or f"{ingest.landing.rstrip('/')}/_skipped-{uuid.uuid4().hex[:8]}"
+    report_unreadable_files(ingest).coalesce(1).write.mode("errorifexists").json(path)
+
+
 def landed_years(ingest: ReleaseIngest) -> DataFrame:
     """Years with at least one landed file."""
     return ingest.members().where(F.col("status") == "landed").select("year").distinct()
@@ -312,6 +314,10 @@ def infer_column_types(ingest: ReleaseIngest) -> DataFrame:
     return ingest.spark.createDataFrame(rows, schema)
 
 
+# Decimal numbers, without the type suffixes that a cast to double accepts.
+NUMBER = r"^\\s*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\\s*$"
+
+
 def profile_types(df: DataFrame, dataset: str) -> list[tuple]:
     """Type each column from one aggregate of its values; returns one tuple per column.
 
@@ -322,7 +328,7 @@ def profile_types(df: DataFrame, dataset: str) -> list[tuple]:
         text = f"CAST(`{c}` AS STRING)"
         aggs += [f"count({text}) AS n{i}",
                  f"count_if({text} IS NOT NULL AND try_cast({text} AS INT) IS NULL) AS ni{i}",
-                 f"count_if({text} IS NOT NULL AND try_cast({text} AS DOUBLE) IS NULL) AS nd{i}",
+                 f"count_if(NOT {text} RLIKE '{NUMBER}') AS nd{i}",
                  f"max(length({text})) AS l{i}"]
     row = df.agg(*[F.expr(a) for a in aggs]).first()
     out = []
@@ -370,8 +376,9 @@ def ingest_release_archives(ingest: ReleaseIngest, target_year: int = 2024,
         path = f"{out_root}/cleaned/{dataset}"
         write_csv_snapshot(cleaned.observe(obs, F.count(F.lit(1)).alias("rows")), path)
         counts[dataset], paths[dataset] = int(obs.get["rows"]), path
-    row = (dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), int(target_year),
+    row = (dt.datetime.now(dt.timezone.utc), int(target_year),
            counts["accident"], counts["vehicle"], paths["accident"], paths["vehicle"])
+    save_skipped_files(ingest, f"{out_root}/skipped")
     manifest = ingest.spark.createDataFrame([row], MANIFEST_SCHEMA)
     manifest.coalesce(1).write.mode("errorifexists").json(f"{out_root}/manifest")
     return manifest
@@ -416,15 +423,22 @@ def release_vs_warehouse_diff(release_crashes: DataFrame, accident: DataFrame) -
 
 # -- entry points over a data root ---------------------------------------------
 
-_RUNS: dict[tuple[str, str], ReleaseIngest] = {}
+def ingest_for(spark: SparkSession, root: str) -> ReleaseIngest:
+    """A new ingest run over the archives that ``root`` holds now."""
+    return ReleaseIngest.start(spark, CrashTables(spark, root).crash_archives)
 
 
-def ingest_for(spark: SparkSession, root: str) -> ReleaseIngest:
-    """The ingest run over the archives under ``root``, landed once per session."""
-    key = (spark.sparkContext.applicationId, root)
-    if key not in _RUNS:
-        _RUNS[key] = ReleaseIngest.start(spark, CrashTables(spark, root).crash_archives)
-    return _RUNS[key]
+def _standardized(spark: SparkSession, root: str, dataset: str) -> DataFrame:
+    run = ingest_for(spark, root)
+    save_skipped_files(run)
+    return visible(run.standardized(dataset))
+
+
+def _cleaned(spark: SparkSession, root: str, dataset: str) -> DataFrame:
+    run = ingest_for(spark, root)
+    cleaned, path = visible(run.cleaned(dataset)), f"{run.landing}/_cleaned/{dataset}"
+    write_csv_snapshot(cleaned, path)
+    return read_csv_snapshot(spark, path, cleaned.schema)
 
 
 def build_extract_archive_members(spark: SparkSession, root: str) -> DataFrame:
@@ -452,19 +466,19 @@ def build_infer_column_types(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_standardize_accident(spark: SparkSession, root: str) -> DataFrame:
-    return visible(ingest_for(spark, root).standardized("accident"))
+    return _standardized(spark, root, "accident")
 
 
 def build_standardize_vehicle(spark: SparkSession, root: str) -> DataFrame:
-    return visible(ingest_for(spark, root).standardized("vehicle"))
+    return _standardized(spark, root, "vehicle")
 
 
 def build_clean_accident(spark: SparkSession, root: str) -> DataFrame:
-    return visible(ingest_for(spark, root).cleaned("accident"))
+    return _cleaned(spark, root, "accident")
 
 
 def build_clean_vehicle(spark: SparkSession, root: str) -> DataFrame:
-    return visible(ingest_for(spark, root).cleaned("vehicle"))
+    return _cleaned(spark, root, "vehicle")
 
 
 def build_release_vs_warehouse_diff(spark: SparkSession, root: str) -> DataFrame:
@@ -473,11 +487,7 @@ def build_release_vs_warehouse_diff(spark: SparkSession, root: str) -> DataFrame
 
 
 def build_ingest_release_archives(spark: SparkSession, root: str) -> DataFrame:
-    run = ReleaseIngest.start(spark, CrashTables(spark, root).crash_archives)
-    try:
-        return ingest_release_archives(run)
-    finally:
-        run.release()
+    return ingest_release_archives(ingest_for(spark, root))
 
 
 def build_backfill_release_years(spark: SparkSession, root: str) -> DataFrame:

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashlens.session import scratch_path
+from crashlens.sources.sinks import materialize
 from crashlens.datasets import (
     BODY_EXCLUDED_PHRASE,
     CITY_PLACEHOLDERS,
@@ -282,12 +284,17 @@ def build_mrt_alcohol_related_vehicles(spark: SparkSession, root: str) -> DataFr
     return mrt_alcohol_related_vehicles(*staged(spark, root))
 
 
+def _as_table(spark: SparkSession, model: DataFrame, name: str) -> DataFrame:
+    """The model as a fully rebuilt table in the shared folder."""
+    return spark.read.parquet(materialize(model, name, "table", scratch_path(spark, f"models/{name}")))
+
+
 def build_mrt_annual_fatality_summary(spark: SparkSession, root: str) -> DataFrame:
-    return mrt_annual_fatality_summary(*staged(spark, root))
+    return _as_table(spark, mrt_annual_fatality_summary(*staged(spark, root)), "mrt_annual_fatality_summary")
 
 
 def build_mrt_avg_fatalities_by_weather(spark: SparkSession, root: str) -> DataFrame:
-    return mrt_avg_fatalities_by_weather(staged(spark, root)[0])
+    return _as_table(spark, mrt_avg_fatalities_by_weather(staged(spark, root)[0]), "mrt_avg_fatalities_by_weather")
 
 
 def build_mrt_body_type_accident_outcomes(spark: SparkSession, root: str) -> DataFrame:
@@ -299,11 +306,11 @@ def build_mrt_top_accident_collision_manners(spark: SparkSession, root: str) ->
 
 
 def build_mrt_top_states(spark: SparkSession, root: str) -> DataFrame:
-    return mrt_top_states(staged(spark, root)[0])
+    return _as_table(spark, mrt_top_states(staged(spark, root)[0]), "mrt_top_states")
 
 
 def build_mrt_top_vehicle_makes(spark: SparkSession, root: str) -> DataFrame:
-    return mrt_top_vehicle_makes(staged(spark, root)[1])
+    return _as_table(spark, mrt_top_vehicle_makes(staged(spark, root)[1]), "mrt_top_vehicle_makes")
 
 
 # Expected-result SQL for the tests (DuckDB dialect). Rounded decimals use integer arithmetic:

@@ -12,10 +12,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crashlens.plans import facts, intermediate, marts, quality
-from crashlens.plans.ingest import ReleaseIngest, infer_column_types, ingest_release_archives
+from crashlens.plans.ingest import (
+    LANDED_YEAR,
+    ReleaseIngest,
+    infer_column_types,
+    ingest_release_archives,
+    landed_years,
+)
 from crashlens.plans.maintenance import bootstrap_warehouse_tables
 from crashlens.plans.staging import stg_accident, stg_vehicle
-from crashlens.plans.warehouse import Warehouse, load_staged_batches
+from crashlens.plans.warehouse import Warehouse, backfill_release_years, load_staged_batches
 from crashlens.session import scratch_path
 from crashlens.sources.sinks import materialize
 from crashlens.sources.tables import CrashTables, table_path
@@ -83,8 +89,8 @@ STEP_SCHEMA = T.StructType([
 
 
 def release_to_dashboard(spark: SparkSession, root: str, work_root: str | None = None) -> DataFrame:
-    """Full refresh: ingest the release archives, bootstrap the tables, load staged
-    batches insert-only and rebuild every model; one summary row per step result."""
+    """Full refresh: ingest the release archives, bootstrap the tables, load the
+    release years and then the staged batches insert-only, and rebuild every model; one summary row per step result."""
     work = (work_root or scratch_path(spark, "release")).rstrip("/")
     tables = CrashTables(spark, root)
     run = ReleaseIngest.start(spark, tables.crash_archives, f"{work}/landing")
@@ -95,12 +101,16 @@ def release_to_dashboard(spark: SparkSession, root: str, work_root: str | None =
     for r in bootstrap_warehouse_tables(spark, infer_column_types(run), f"{work}/catalog").collect():
         steps.append(("bootstrap", f"{r.table_name} created={r.created}", r.column_count))
     wh = Warehouse.create(spark, f"{work}/warehouse", table_path(root, "accident"), table_path(root, "vehicle"))
+    years = [r.year for r in landed_years(run).collect()]
+    releases = backfill_release_years(wh, years, run.cleaned("accident"), run.cleaned("vehicle"), LANDED_YEAR)
+    for r in releases.orderBy("year").collect():
+        steps += [("release", f"{r.year} accident {r.accident_status}", r.accidents_inserted),
+                  ("release", f"{r.year} vehicle {r.vehicle_status}", r.vehicles_inserted)]
     loaded = load_staged_batches(wh, tables.accident_batch, tables.vehicle_batch)
     for r in loaded.groupBy("table_name").agg(F.sum("inserted").alias("n")).collect():
         steps.append(("load", f"{r.table_name} inserted", int(r.n)))
     for r in refresh_models(wh.table("accident"), wh.table("vehicle"), f"{work}/models").collect():
         steps.append(("models", f"{r.model_name} ({r.kind})", r.row_count))
-    run.release()
     return spark.createDataFrame(steps, STEP_SCHEMA)
 
 

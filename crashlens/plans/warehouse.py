@@ -70,7 +70,6 @@ class Warehouse:
     bases: dict[str, str] | None = None
     run_id: str = field(default_factory=lambda: uuid.uuid4().hex[:16])
     _units: dict[str, str] | None = None
-    _next_ids: dict[str, int] | None = None
     _id_bases: dict[str, int] | None = None
 
     def _path(self, *parts: str) -> str:
@@ -123,14 +122,6 @@ class Warehouse:
     def committed_units(self) -> set[str]:
         return set(self.committed())
 
-    def next_id(self, name: str) -> int:
-        """The first free id of table ``name`` (one scan per run, then advanced on commit)."""
-        if self._next_ids is None:
-            self._next_ids = {}
-        if name not in self._next_ids:
-            self._next_ids[name] = next_id(self.table(name))
-        return self._next_ids[name]
-
     def commit(self, unit: str, seq: int, batch_id: int | None, outcomes: Iterable[PartOutcome]) -> None:
         outcomes = list(outcomes)
         rows = [(seq, batch_id, o.table_name, o.status, o.rows_in, o.inserted, o.skipped, o.orphans)
@@ -139,9 +130,6 @@ class Warehouse:
             .parquet(self._path("_ledger", f"unit={unit}", f"attempt={self.run_id}"))
         self.committed()
         self._units[unit] = self.run_id
-        for o in outcomes:
-            if self._next_ids and o.table_name in self._next_ids:
-                self._next_ids[o.table_name] += o.inserted
 
     # -- tables --------------------------------------------------------------
     def table(self, name: str) -> DataFrame:
@@ -205,7 +193,7 @@ def _with_ids(wh: Warehouse, name: str, fresh: DataFrame, encoded, fits: bool,
     """New rows with ids: the injective key encoding when it fits, else ranks above it."""
     if fits:
         return fresh.withColumn("id", F.lit(wh.id_base(name)).cast("long") + encoded)
-    start = max(wh.next_id(name), ENCODED_ID_LIMIT)
+    start = max(next_id(wh.table(name)), ENCODED_ID_LIMIT)
     return sequential_ids(fresh, order, start, "id")
 
 
@@ -381,16 +369,24 @@ DIRECT_LOAD_SCHEMA = T.StructType([
 ])
 
 
-def direct_load_vehicles(wh: Warehouse, vehicle_batch: DataFrame, unit: str = "direct-load") -> DataFrame:
+def direct_load_vehicles(wh: Warehouse, vehicle_batch: DataFrame, unit: str | None = None) -> DataFrame:
     """Strict one-shot vehicle load keyed on ``(accident_id, vin)``.
 
     The whole stage is refused, writing nothing, when the crash table is empty,
     any row has no crash, or a new pair occurs twice (null VINs group
     together but never match a stored VIN). Otherwise new pairs are appended.
+    A stage is known by its contents unless ``unit`` names it; one that is already
+    loaded is not loaded again.
     """
     spark = wh.spark
     accident = wh.table("accident")
     stage = wh.stage("vehicle_stage", vehicle_batch.drop("batch_id", "received_at"))
+    code = F.xxhash64(*stage.columns)
+    rows, mixed, low = stage.agg(F.count(F.lit(1)), F.bit_xor(code), F.sum(F.pmod(code, F.lit(1 << 31)))).first()
+    unit = unit or f"direct-load-{rows}-{mixed}-{low}"
+    if unit in wh.committed_units():
+        wh.empty_stage("vehicle_stage", stage.schema)
+        return spark.createDataFrame([(rows, 0, 0, "loaded")], DIRECT_LOAD_SCHEMA)
     parented = stage.join(_crash_key_ids(accident, stage), ["st_case", "year"], "left")
     target = wh.table("vehicle")
     stored = (target.where(F.col("accident_id").isNotNull() & F.col("vin").isNotNull())
@@ -477,6 +473,8 @@ def backfill_release_years(wh: Warehouse, years: list[int], crash_rows: DataFram
         else:
             outcomes.append(PartOutcome("vehicle", "none", 0, 0, 0, 0))
         wh.commit(unit, seq, year, outcomes)
+        for name, schema in (("accident", accident_schema), ("vehicle", vehicle_schema)):
+            wh.empty_stage(f"{name}_stage", schema)
     committed = [f"{u}/{a}" for u, a in wh.committed().items()]
     ledger = wh.ledger().where(F.col("unit").startswith("year-")
                                & F.concat_ws("/", "unit", "attempt").isin(committed))

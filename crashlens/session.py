@@ -71,6 +71,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme of the file system that Spark itself would use for it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    full = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(hpath).toString()
+    return re.sub(r"^file:/(?!/)", "file:///", full)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (local, HDFS or object storage)."""
     jvm = spark.sparkContext._jvm

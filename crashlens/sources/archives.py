@@ -14,6 +14,7 @@ import csv
 import io
 import sys
 import zipfile
+import zlib
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crashlens.datasets import CRASH_MEMBERS, RELEASE_ENCODING
+from crashlens.session import qualified_path
 
 # The executor-side functions below travel with the task, so executors need
 # no installed copy of this package.
@@ -86,7 +88,10 @@ def _list_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 for dataset, info in members.items():
                     with zf.open(info) as fh:
                         headers[dataset] = clean_header(fh.readline())
-            except (zipfile.BadZipFile, zipfile.LargeZipFile, OSError, EOFError, ValueError):
+                        while fh.read(1 << 20):  # to the end, where the checksum is compared
+                            pass
+            except (zipfile.BadZipFile, zipfile.LargeZipFile, zlib.error, csv.Error, OSError, EOFError, ValueError,
+                    RuntimeError):
                 out.append({**base, "dataset": None, "member": None, "bytes": None,
                             "header": None, "reason": "bad_archive"})
                 continue
@@ -103,7 +108,7 @@ def _list_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def list_archive_members(archives: DataFrame) -> DataFrame:
     """One row per archive and crash dataset it holds, with the member's header.
 
-    An archive that cannot be opened or holds no crash member gives one row with
+    An archive that cannot be read whole or holds no crash member gives one row with
     a null dataset and ``reason`` 'bad_archive' or 'no_crash_files'. Each
     archive is its own task.
     """
@@ -131,11 +136,11 @@ def landed_path(root: str, year: int, dataset: str) -> str:
     return f"{root.rstrip('/')}/{year}/{dataset}.csv"
 
 
-def _writer(root: str):
+def _writer(root: str, target_root: str):
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyarrow import fs as pafs
 
-        filesystem, base = pafs.FileSystem.from_uri(root if "://" in root else "file://" + root)
+        filesystem, base = pafs.FileSystem.from_uri(target_root)
         for pdf in batches:
             out = []
             for row in pdf.itertuples(index=False):
@@ -183,4 +188,5 @@ def land_members(archives: DataFrame, chosen: DataFrame, root: str) -> DataFrame
     if n <= BROADCAST_WINNERS_LIMIT:
         winners = F.broadcast(winners)
     work = archives.select("archive_id", "year", "content").join(winners, "archive_id", "inner")
-    return work.repartition(n, "archive_id", "dataset").mapInPandas(_writer(root), LANDED_SCHEMA)
+    return work.repartition(n, "archive_id", "dataset").mapInPandas(
+        _writer(root, qualified_path(archives.sparkSession, root)), LANDED_SCHEMA)

@@ -53,19 +53,20 @@ def read_header_group(spark: SparkSession, files: Sequence[LandedFile]) -> DataF
             .option("encoding", RELEASE_ENCODING)
             .option("mode", "PERMISSIVE")
             .option("enforceSchema", True)
+            .option("escape", '"')
             .csv([f.path for f in files])
             .withColumn(FILE, F.col("_metadata.file_path")))
 
 
 def _field_count(raw: Column) -> Column:
     """Fields on a raw CSV line: commas outside complete quoted sections, plus one."""
-    unquoted = F.regexp_replace(raw, r'"([^"]|"")*"', "")
+    unquoted = F.regexp_replace(raw, r'"[^"]*"', "")
     return F.size(F.split(unquoted, ",", -1))
 
 
 def _broken_quoting(raw: Column) -> Column:
     """A quote left over once complete quoted sections are removed."""
-    return F.contains(F.regexp_replace(raw, r'"([^"]|"")*"', ""), F.lit('"'))
+    return F.contains(F.regexp_replace(raw, r'"[^"]*"', ""), F.lit('"'))
 
 
 def malformed_files(spark: SparkSession, groups: Iterable[Sequence[LandedFile]]) -> DataFrame:

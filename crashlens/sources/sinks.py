@@ -5,18 +5,29 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from crashlens.datasets import JDBC_BATCH_SIZE
 
 
-def write_csv_snapshot(df: DataFrame, path: str) -> None:
+# Text keeps its outer spaces, and quotes inside it are doubled.
+SNAPSHOT_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def write_csv_snapshot(df: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Write a headed CSV snapshot (UTF-8, one part file per task, no index column) to a new path.
 
     Nulls are written as empty fields; text is quoted only where needed. An
     existing path is refused rather than replaced.
     """
-    df.write.mode("errorifexists").option("header", True).csv(path)
+    writer = df.write.mode("errorifexists").options(**SNAPSHOT_OPTIONS)
+    (writer.partitionBy(partition_by) if partition_by else writer).csv(path)
+
+
+def read_csv_snapshot(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows of a snapshot as they were written, line breaks inside values included; empty text is null."""
+    return spark.read.schema(schema).options(**SNAPSHOT_OPTIONS, multiLine=True).csv(path)
 
 
 def materialize(df: DataFrame, name: str, kind: str, location: str | None = None) -> str | None:

@@ -28,13 +28,12 @@ from crashlens.session import path_exists, scratch_path
 from crashlens.sources.tables import CrashTables, table_path
 
 
-def staged_stream(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Table ``name`` under ``root`` as a file stream, one file per micro-batch."""
+def staged_stream(spark: SparkSession, root: str, name: str, files_per_trigger: int = 64) -> DataFrame:
+    """Table ``name`` under ``root`` as a file stream, whether it is one file or a folder of them."""
     schema = spark.read.parquet(table_path(root, name)).schema
     return (spark.readStream.schema(schema)
-            .option("pathGlobFilter", f"{name}.parquet")
-            .option("maxFilesPerTrigger", 1)
-            .parquet(root))
+            .option("maxFilesPerTrigger", files_per_trigger)
+            .parquet(f"{root.rstrip('/')}/{name}.parque[t]"))  # as a pattern it may name a file
 
 
 EPOCH_COLUMNS = [T.StructField("epoch", T.LongType()), T.StructField("attempt", T.StringType())]
@@ -120,9 +119,13 @@ def _apply_ready(wh: Warehouse, buffer: str, schemas: dict[str, T.StructType], f
     order = [(r.batch_id, r.received_at) for r in
              rows.groupBy("batch_id").agg(F.min("received_at").alias("received_at"))
              .orderBy("received_at", "batch_id").collect()]
+    place = {batch_id: seq for seq, (batch_id, _) in enumerate(order)}
+    seen = {part: 0 for part in schemas}
+    for r in rows.select("part", "batch_id").distinct().collect():
+        seen[r.part] = max(seen[r.part], place[r.batch_id])
     done = wh.committed_units()
     for seq, (batch_id, _) in enumerate(order):
-        complete = final or seq < len(order) - 1
+        complete = final or seq < min(seen.values())
         if f"batch-{batch_id}" in done or not complete:
             continue
         parts = {}
@@ -138,10 +141,11 @@ def stream_staged_batches(wh: Warehouse, crash_stream: DataFrame, vehicle_stream
     """Load staged batches as they stream in, with the batch loader's outcome.
 
     Both streams are merged into one, so a micro-batch holds crash and vehicle
-    rows of the same arrivals; each micro-batch is buffered under its epoch
-    and every complete batch is applied in order. A batch is complete once a
-    later batch has arrived; the newest batch is applied at the end only when
-    ``input_complete`` says no more of its rows can arrive. Restarting with
+    rows of the same arrivals; each micro-batch is buffered under its epoch.
+    When all that has arrived is buffered, complete batches are applied in order.
+    With ``input_complete`` these are all batches. Otherwise a batch is complete
+    once both streams, which then must deliver their batches in order, have
+    brought rows of a later one. Restarting with
     the same ``state_root``, ``checkpoint`` and warehouse resumes the load.
     """
     schemas = {"accident": crash_stream.schema, "vehicle": vehicle_stream.schema}
@@ -150,7 +154,6 @@ def stream_staged_batches(wh: Warehouse, crash_stream: DataFrame, vehicle_stream
 
     def per_epoch(df: DataFrame, epoch: int) -> None:
         df.write.mode("errorifexists").parquet(_epoch_path(buffer, epoch, wh.run_id))
-        _apply_ready(wh, buffer, schemas, final=False)
 
     query = (merged.writeStream.foreachBatch(per_epoch)
              .option("checkpointLocation", checkpoint)

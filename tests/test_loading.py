@@ -194,3 +194,34 @@ def test_stream_stop_and_restart_equals_batch_load(spark):
     assert outcome_rows(got) == expected
     assert sorted(tuple(r) for r in restarted.table("vehicle").collect()) == \
         sorted(tuple(r) for r in batch_wh.table("vehicle").collect())
+
+
+def test_direct_loads_in_separate_sessions_keep_all_rows_and_ids_apart(spark):
+    """Two made-up deliveries, each loaded by a warehouse object of its own; the second twice."""
+    import datetime as dt
+    acc = table(spark, "accident", [crash(1, st_case=10)])
+    veh = table(spark, "vehicle", [car(1, 1, st_case=10, veh_no=1, vin="A")])
+    wh = Warehouse.create(spark, tempfile.mkdtemp(prefix="wh-"), acc, veh)
+    for number, vin in enumerate("BCC", 2):
+        stage = _batch(spark, "vehicle_batch", [dict(car(0, 0, st_case=10, veh_no=2, vin=vin), id=None)], number,
+                       dt.datetime(2024, 1, number))
+        direct_load_vehicles(Warehouse(spark, wh.root, wh.bases), stage)
+    rows = Warehouse(spark, wh.root, wh.bases).table("vehicle").collect()
+    assert sorted(r.vin for r in rows) == ["A", "B", "C"]
+    assert len({r.id for r in rows}) == 3
+
+
+def test_stream_over_tables_of_several_files_equals_batch_load(spark):
+    """Both staged tables are folders whose part files mix batches."""
+    from crashlens.streaming.staged import staged_stream
+
+    root = data_root("sf0.001")
+    batch_wh, ab, vb = fresh_warehouse(spark, root)
+    expected = outcome_rows(load_staged_batches(batch_wh, ab, vb))
+    folder = tempfile.mkdtemp(prefix="staged-")
+    ab.repartition(3).write.parquet(f"{folder}/accident_batch.parquet")
+    vb.repartition(5).write.parquet(f"{folder}/vehicle_batch.parquet")
+    wh, _, _ = fresh_warehouse(spark, root)
+    work = tempfile.mkdtemp(prefix="stream-")
+    streams = [staged_stream(spark, folder, name, 1) for name in ("accident_batch", "vehicle_batch")]
+    assert outcome_rows(stream_staged_batches(wh, *streams, f"{work}/state", f"{work}/ckpt")) == expected

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -63,13 +65,13 @@ def test_approximate_top_makes_within_tolerance(spark):
     exact = {r.vehicle_make: r.total_vehicles_involved for r in
              marts.make_counts(v, []).select("vehicle_make", F.col("vehicles").alias("total_vehicles_involved")).collect()}
     n = sum(exact.values())
-    got = {r.vehicle_make: r.approx_vehicles for r in approximate.approx_top_vehicle_makes(v, k=50).collect()}
+    got = {r.vehicle_make: r.approx_vehicles for r in approximate.approx_top_vehicle_makes(v).collect()}
     tenth = sorted(exact.values(), reverse=True)[9]
     assert len(got) == 10
     for make, est in got.items():
-        assert abs(est - exact[make]) <= max(0.001 * n, n / 51)
+        assert abs(est - exact[make]) <= 0.001 * n
     for make, count in exact.items():
-        if count > tenth + max(0.002 * n, 2 * n / 51):
+        if count > tenth + 0.002 * n:
             assert make in got
 
 
@@ -80,9 +82,41 @@ def test_checkpoint_folder_without_a_cluster_setting(spark):
         def get(self, key, default=None):
             return default
 
+    class Context:
+        master, applicationId = "local[2]", "checkpoint-test"
+        folder = None
+
+        def getCheckpointDir(self):
+            return self.folder
+
+        def setCheckpointDir(self, folder):
+            self.folder = folder
+
     class Session:
         conf = NoSetting()
-        sparkContext = spark.sparkContext
+        sparkContext = Context()
 
     first, second = checkpoint_root(Session()), checkpoint_root(Session())
-    assert first == second and first.startswith("/")
+    assert first == second.removesuffix("/rdd") and first.startswith("/")
+    Session.sparkContext = Context()
+    Context.master = "spark://host:7077"
+    with pytest.raises(ValueError):
+        checkpoint_root(Session())
+
+
+def test_snapshot_round_trip_keeps_text(spark):
+    """Made-up values with everything that CSV could change."""
+    from crashlens.sources.sinks import read_csv_snapshot, write_csv_snapshot
+
+    values = [" NORVALE ", 'say "hi", now', "back\\", "two\nlines", None, "a,b", "\\\""]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
+    path = f"{tempfile.mkdtemp(prefix='snapshot-')}/t"
+    write_csv_snapshot(df, path)
+    assert sorted(map(tuple, read_csv_snapshot(spark, path, df.schema).collect())) == list(enumerate(values))
+
+
+def test_number_columns_hold_only_numbers(spark):
+    from crashlens.plans.ingest import profile_types
+
+    df = spark.createDataFrame([("12D", "1.5", "7"), ("13F", "2e3", None)], "a string, b string, c string")
+    assert [row[2] for row in profile_types(df, "t")] == ["string", "double", "int"]
