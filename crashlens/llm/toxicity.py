@@ -18,8 +18,10 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
-from crashlens.llm.ngram_join import counter_table
+from crashlens.llm.common import WordCodes
+from crashlens.llm.ngram_join import counter_table, ngram_set
 from crashlens.sources.tables import read_table
 
 # Letters that a digit or symbol may stand for.
@@ -45,7 +47,7 @@ SAMPLE_ROWS = 12_000
 PREDICT_AT = 0.7
 # So many unseen documents with the overall share of toxic ones are added to every
 # signal's own, since among very many signals some are right by chance.
-CAUTION = 8
+CAUTION = 5
 TELLING = 0.5
 
 
@@ -235,6 +237,15 @@ def signal_weights(counts: dict[tuple[str, int], tuple[int, int]], base: float)
     return weights
 
 
+@F.pandas_udf(LongType())
+def text_mark(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """The smallest n-gram code of a text, which copies and most near copies share."""
+    codes = WordCodes()
+    for batch in texts:
+        sets = (ngram_set(text, 3, codes) for text in batch)
+        yield pd.Series([int(members[0] >> np.uint64(1)) if len(members) else -1 for members in sets], dtype="int64")
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ToxicModel:
     """Counts the letter model over all ``docs`` and learns signals from labelled ones.
 
@@ -247,6 +258,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_R
     chosen = (labels.filter(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
               .groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows))
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", F.col("toxic").cast("int").alias("toxic"))
+    # The words of one much copied document would otherwise look as telling as real insults.
+    rows = rows.withColumn("mark", text_mark("text")).dropDuplicates(["mark", "toxic"]).select("text", "toxic")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = Reader(LetterModel(sent.value))
