@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -63,26 +63,61 @@ def list_array(parts: list[np.ndarray], kind: pa.DataType) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, pa.array(values, kind))
 
 
-class WordCodes(dict):
-    """64-bit codes of words, each hashed once while it is remembered."""
+class WordCodes:
+    """64-bit codes of a text's words, computed for all of its bytes at once.
 
-    MOST = 200_000
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= self.MOST:
-            self.clear()
-        code = self[word] = xxhash.xxh3_64_intdigest(word)
-        return code
+    A word's code is the sum of a random number for each byte value times a power of
+    ``BASE`` for its place. Texts are taken in blocks that end between words, so that a
+    very long text needs little memory.
+    """
 
-    def of(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+    BLOCK = 1 << 16
+    BASE = 0x9E3779B97F4A7C15
+    SPACE = re.compile(rb"[ \t-\r]")
+
+    def __init__(self) -> None:
+        self.values = np.random.default_rng(7).integers(1, 2**64 - 1, 256, np.uint64)
+        self.is_space = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+        self.powers = self.inverses = np.zeros(0, np.uint64)
+
+    def of(self, data: bytes) -> np.ndarray:
+        parts, start = [], 0
+        while start < len(data):
+            space = self.SPACE.search(data, start + self.BLOCK)
+            stop = space.end() if space else len(data)
+            parts.append(self._block(np.frombuffer(data, np.uint8, stop - start, start)))
+            start = stop
+        return parts[0] if len(parts) == 1 else np.concatenate([np.zeros(0, np.uint64), *parts])
+
+    def _block(self, data: np.ndarray) -> np.ndarray:
+        if len(data) >= len(self.powers):
+            count = max(2 * len(data), self.BLOCK)
+            self.powers = np.cumprod(np.full(count, self.BASE, np.uint64))
+            self.inverses = np.cumprod(np.full(count, pow(self.BASE, -1, 2**64), np.uint64))
+        space = np.ones(len(data) + 2, bool)
+        space[1:-1] = self.is_space[data]
+        edges = np.flatnonzero(space[1:] != space[:-1])
+        sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(self.values[data] * self.powers[:len(data)], out=sums[1:])
+        codes = (sums[edges[1::2]] - sums[edges[::2]]) * self.inverses[edges[::2]]
+        return (codes ^ (codes >> np.uint64(32))) * np.uint64(0xBF58476D1CE4E5B9)
+
+
+def distinct(codes: np.ndarray) -> np.ndarray:
+    """The sorted distinct codes."""
+    codes = np.sort(codes)
+    return codes[np.concatenate([[True], codes[1:] != codes[:-1]])] if len(codes) else codes
 
 
 def window_codes(codes: np.ndarray, size: int) -> np.ndarray:
     """A 64-bit code of every ``size`` neighbouring words, in order."""
     count = len(codes) - size + 1
-    out = np.zeros(max(count, 0), np.uint64)
-    with np.errstate(over="ignore"):
-        for i in range(size if count > 0 else 0):
-            out = (out ^ (out >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + codes[i:i + count]
+    if size < 1 or count < 1:
+        return np.zeros(0, np.uint64)
+    out = codes[:count].copy()
+    for i in range(1, size):
+        out *= np.uint64(0x94D049BB133111EB)
+        out += codes[i:i + count]
+    out ^= out >> np.uint64(32)
+    out *= np.uint64(0xBF58476D1CE4E5B9)
     return out ^ (out >> np.uint64(32))

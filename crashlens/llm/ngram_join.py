@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from crashlens.llm.common import WordCodes, list_array, saved, small_batches, window_codes
+from crashlens.llm.common import WordCodes, distinct, list_array, saved, small_batches, window_codes
 from crashlens.llm.components import components
 from crashlens.sources.tables import read_table
 
@@ -37,8 +37,8 @@ def ngram_set(text: str | None, size: int, codes: WordCodes) -> np.ndarray:
 
     A text with fewer words is one n-gram; one without words is an empty set.
     """
-    words = (text or "").encode("utf-8", "surrogatepass").lower().split()
-    return np.unique(window_codes(codes.of(words), min(size, len(words)))) if words else np.zeros(0, np.uint64)
+    words = codes.of((text or "").encode("utf-8", "surrogatepass").lower())
+    return distinct(window_codes(words, min(size, len(words))))
 
 
 def set_code(members: np.ndarray) -> int | None:
@@ -91,20 +91,44 @@ def similar(overlap: Column, percent: int) -> Column:
     return 100 * overlap >= percent * (F.col("n") + F.col("m") - overlap)
 
 
-def candidate_pairs(left: DataFrame, right: DataFrame, percent: int) -> DataFrame:
+def candidate_pairs(left: DataFrame, right: DataFrame, spreads: DataFrame, percent: int) -> DataFrame:
     """Distinct pairs (a, b), a < b, that share a listed n-gram and pass all filters.
 
-    ``left`` has columns gram, a, n, i, x, from; ``right`` gram, b, m, j, y, to.
+    ``left`` has columns gram, a, n, i, from; ``right`` gram, b, m, j, to. ``spreads`` tells
+    how many members of each node's set fall into each hash range; the smaller of two
+    counts bounds what the sets can share there.
     """
     after = F.least(F.col("n") - F.col("i"), F.col("m") - F.col("j"))  # the shared n-gram and all that can follow it
-    spread = F.aggregate(F.zip_with("x", "y", lambda p, q: F.least(p, q)), F.lit(0), lambda s, v: s + v)
     pairs = left.join(right, "gram").filter(F.col("from") != F.col("to")).filter(similar(F.least("n", "m"), percent))
-    pairs = pairs.filter(similar(after, percent)).filter(similar(spread, percent))
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    pairs = pairs.filter(similar(after, percent)).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    for side, count, ranges in (("a", "n", "x"), ("b", "m", "y")):
+        pairs = pairs.join(spreads.select(F.col("node").alias(side), F.col("n").alias(count), F.col("spread").alias(ranges)), side)
+    most = F.aggregate(F.zip_with("x", "y", lambda p, q: F.least(p, q)), F.lit(0), lambda s, v: s + v)
+    return pairs.filter(similar(most, percent)).select("a", "b")
 
 
-def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose whole sets are similar enough."""
+def verified(spark: SparkSession, pairs: DataFrame, texts: DataFrame, size: int, percent: int, bits: int) -> DataFrame:
+    """The pairs whose whole sets are similar enough.
+
+    A hashed table of the nodes in ``pairs`` keeps the sets of all other texts from moving.
+    """
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node"))
+    wanted = counter_table(nodes, lambda batches: (b.column(0).to_numpy().view(np.uint64) for b in batches), bits)
+    wanted = spark.sparkContext.broadcast(np.packbits(wanted > 0))
+
+    def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes, table = WordCodes(), np.unpackbits(wanted.value)
+        for batch in small_batches(batches):
+            found = []
+            for text in batch.column(0):
+                members = ngram_set(text.as_py(), size, codes)
+                node = set_code(members)
+                if node is not None and table[node & (len(table) - 1)]:
+                    found.append((node, members.view(np.int64)))
+            nodes, sets = zip(*found) if found else ((), ())
+            yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), list_array(sets, pa.int64())], names=["node", "members"])
+
+    sets = texts.select("text").mapInArrow(sets_of, "node long, members array<long>").groupBy("node").agg(F.first("members").alias("members"))
     both = pairs.join(sets.select(F.col("node").alias("a"), F.col("members").alias("x")), "a")
     both = both.join(sets.select(F.col("node").alias("b"), F.col("members").alias("y")), "b")
     both = both.select("a", "b", F.size("x").alias("n"), F.size("y").alias("m"), F.size(F.array_intersect("x", "y")).alias("overlap"))
@@ -142,63 +166,45 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, size: int = 5, percent
                 members = ngram_set(text.as_py(), size, codes)
                 order = np.argsort(rank[members & slots], kind="stable")
                 prefix = len(members) - -(-percent * len(members) // 100) + 1 if len(members) else 0
-                rows.append((set_code(members), len(members), members[order[:prefix]].view(np.int64)))
-            nodes, sizes, prefixes = zip(*rows) if rows else ((), (), ())
+                spread = np.bincount((members >> np.uint64(59)).astype(np.int64), minlength=RANGES)
+                rows.append((set_code(members), len(members), members[order[:prefix]].view(np.int64), spread))
+            nodes, sizes, prefixes, spreads = zip(*rows) if rows else ((), (), (), ())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), list_array(prefixes, pa.int64())],
-                names=["doc_id", "node", "n_shingles", "prefix"])
+                [batch.column(0), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), list_array(prefixes, pa.int64()),
+                 list_array(spreads, pa.int32())], names=["doc_id", "node", "n_shingles", "prefix", "spread"])
 
-    rows = saved(spark, texts.mapInArrow(index, "doc_id long, node long, n_shingles long, prefix array<long>"), "ngram-prefixes")
+    indexed = texts.mapInArrow(index, "doc_id long, node long, n_shingles long, prefix array<long>, spread array<int>")
+    rows = saved(spark, indexed, "ngram-prefixes")
     nodes = rows.filter("node is not null").groupBy("node").agg(F.first("n_shingles").alias("n"), F.first("prefix").alias("prefix"))
     listed = nodes.select("node", "n", F.posexplode("prefix").alias("i", "gram"))
     listed = listed.withColumn("lists", F.count("*").over(Window.partitionBy("gram"))).filter("lists > 1").drop("lists")
     listed = saved(spark, listed, "shared-ngrams")
 
-    # Only documents on shared lists are compared; a hashed table of them keeps the others' sets from moving.
-    wanted = counter_table(listed.select("node").distinct(), lambda batches: (b.column(0).to_numpy().view(np.uint64) for b in batches), bits)
-    wanted = spark.sparkContext.broadcast(np.packbits(wanted > 0))
-
-    def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes, table = WordCodes(), np.unpackbits(wanted.value)
-        for batch in small_batches(batches):
-            rows = []
-            for text in batch.column(0):
-                members = ngram_set(text.as_py(), size, codes)
-                node = set_code(members)
-                if node is not None and table[node & int(slots)]:
-                    spread = np.bincount((members >> np.uint64(59)).astype(np.int64), minlength=RANGES)
-                    rows.append((node, members.view(np.int64), spread))
-            nodes, sets, spreads = zip(*rows) if rows else ((), (), ())
-            yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), list_array(sets, pa.int64()), list_array(spreads, pa.int32())],
-                                             names=["node", "members", "spread"])
-
-    sets = texts.select("text").mapInArrow(sets_of, "node long, members array<long>, spread array<int>")
-    sets = saved(spark, sets.groupBy("node").agg(F.first("members").alias("members"), F.first("spread").alias("spread")), "ngram-sets")
+    spreads = rows.filter("node is not null").groupBy("node").agg(F.first("n_shingles").alias("n"), F.first("spread").alias("spread"))
 
     # A document is central when others share much of its prefix. Each list has one centre.
     shared = listed.groupBy("node").agg(F.count("*").alias("shared"))
-    lists = listed.join(shared, "node").join(sets.select("node", "spread"), "node")
-    lists = saved(spark, lists, "ngram-lists")
-    centre = lists.groupBy("gram").agg(F.max(F.struct("shared", "node", "n", "i", "spread")).alias("c"))
-    left = lists.select("gram", F.col("node").alias("a"), "n", "i", F.col("spread").alias("x"), F.col("node").alias("from"))
-    right = centre.select("gram", F.col("c.node").alias("b"), F.col("c.n").alias("m"), F.col("c.i").alias("j"),
-                          F.col("c.spread").alias("y"), F.col("c.node").alias("to"))
-    tried = saved(spark, candidate_pairs(left, right, percent), "central-pairs")
-    links = saved(spark, verified(tried, sets, percent), "central-links")
+    centre = listed.join(shared, "node").groupBy("gram").agg(F.max(F.struct("shared", "node", "n", "i")).alias("c"))
+    centre = saved(spark, centre.select("gram", "c.node", "c.n", "c.i"), "ngram-centres")
+    left = listed.select("gram", F.col("node").alias("a"), "n", "i", F.col("node").alias("from"))
+    right = centre.select("gram", F.col("node").alias("b"), F.col("n").alias("m"), F.col("i").alias("j"), F.col("node").alias("to"))
+    tried = saved(spark, candidate_pairs(left, right, spreads, percent), "central-pairs")
+    links = saved(spark, verified(spark, tried, texts, size, percent, bits), "central-links")
     found = components(spark, links)
 
     # What is left: on each list, documents outside the centre's component against all others.
     group = F.coalesce("component", "node")
-    placed = lists.join(found, "node", "left").withColumn("group", group)
-    centres = centre.select("gram", F.col("c.node").alias("node")).join(found, "node", "left").select("gram", group.alias("main"))
+    placed = listed.join(found, "node", "left").withColumn("group", group)
+    centres = centre.select("gram", "node").join(found, "node", "left").select("gram", group.alias("main"))
     outside = placed.join(centres, "gram").filter(F.col("group") != F.col("main"))
-    left = outside.select("gram", F.col("node").alias("a"), "n", "i", F.col("spread").alias("x"), F.col("group").alias("from"))
+    left = outside.select("gram", F.col("node").alias("a"), "n", "i", F.col("group").alias("from"))
     right = placed.select("gram", F.col("node").alias("b"), F.col("n").alias("m"), F.col("i").alias("j"),
-                          F.col("spread").alias("y"), F.col("group").alias("to"))
-    rest = candidate_pairs(left, right, percent).join(tried, ["a", "b"], "left_anti")
-    found = components(spark, links.union(verified(rest, sets, percent)))
+                          F.col("group").alias("to"))
+    rest = saved(spark, candidate_pairs(left, right, spreads, percent).join(tried, ["a", "b"], "left_anti"), "other-pairs")
+    if not rest.isEmpty():
+        found = components(spark, links.union(verified(spark, rest, texts, size, percent, bits)))
 
-    grouped = rows.drop("prefix").join(found, "node", "left").withColumn("group", group)
+    grouped = rows.drop("prefix", "spread").join(found, "node", "left").withColumn("group", group)
     least = grouped.filter("node is not null").groupBy("group").agg(F.min("doc_id").alias("least")).withColumnRenamed("group", "_group")
     return grouped.join(least, F.col("group") == F.col("_group"), "left").select(
         "doc_id", "node", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from crashlens.llm.common import WordCodes, window_codes
+from crashlens.llm.common import WordCodes, distinct, window_codes
 from crashlens.sources.tables import read_table
 
 SYMBOLS = "#*$%&|<>"
@@ -46,19 +46,19 @@ def stats_of(text: str | None, codes: WordCodes) -> tuple[int, ...]:
     if not text:
         return (0,) * len(STATS)
     data = text.encode("utf-8", "surrogatepass")
-    words = data.split()
-    hashed = codes.of(words)
+    hashed = codes.of(data)
     lines = [line for line in text.split("\n") if line.strip(SPACES)]
     windows = window_codes(hashed, 5)
     repeated = 0
     if len(windows) > 1:
-        _, place, counts = np.unique(windows, return_inverse=True, return_counts=True)
-        starts = np.flatnonzero(counts[place] > 1)
+        order = np.argsort(windows)
+        same = np.diff(windows[order]) == 0
+        starts = np.flatnonzero(np.bincount(order[np.r_[False, same] | np.r_[same, False]], minlength=len(windows)))
         if len(starts):
             # Words from each repeated window's start up to its end or the next one's start.
             repeated = int(np.minimum(np.diff(np.r_[starts, starts[-1] + 5]), 5).sum())
-    return (len(words), len(text) - sum(map(text.count, SPACES)), sum(map(text.count, SYMBOLS)),
-            len(lines) - len({*lines}), repeated, len(lines), len(np.unique(hashed)),
+    return (len(hashed), len(text) - sum(map(text.count, SPACES)), sum(map(text.count, SYMBOLS)),
+            len(lines) - len({*lines}), repeated, len(lines), len(distinct(hashed)),
             len(data) - len(data.translate(None, CAPITALS)), text.count("!"))
 
 
