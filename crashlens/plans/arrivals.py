@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashlens.functions import label_key
 from crashlens.operators.keys import next_id, sequential_ids
 from crashlens.sources.tables import CrashTables
 
@@ -143,6 +144,55 @@ def match_vehicles_to_staged_crashes(accident_batch: DataFrame,
                  F.count_if(first_col.isNull()).alias("unmatched")))
 
 
+# What a vehicle row repeats of its crash, besides the case number.
+CRASH_TRAITS = ("year", "month", "day", "hour", "minute", "state", "harm_ev", "man_coll")
+
+
+def relink_orphan_vehicles(accident: DataFrame, vehicle: DataFrame, accident_batch: DataFrame,
+                           vehicle_batch: DataFrame) -> DataFrame:
+    """For each staged vehicle without a crash: how many crashes agree with it, and the only one if it is one.
+
+    Crashes agree in all ``CRASH_TRAITS``, nulls with nulls and text by its
+    comparison key. ``number_taken`` tells whether the proposed crash already has
+    a vehicle of that number. Crashes and vehicles are reduced to what the
+    orphans ask for before they are grouped.
+    """
+    def traits(df: DataFrame) -> list[Column]:
+        return [(label_key(c) if dict(df.dtypes)[c] == "string" else F.col(c)).alias(f"_{c}") for c in CRASH_TRAITS]
+
+    def agree(left: DataFrame, right: DataFrame) -> Column:
+        same = F.lit(True)
+        for c in CRASH_TRAITS:
+            same = same & left[f"_{c}"].eqNullSafe(right[f"_{c}"])
+        return same
+
+    crashes = accident.select("st_case", *traits(accident)).unionByName(accident_batch.select("st_case", *traits(accident_batch)))
+    staged_keys = vehicle_batch.select("st_case", F.col("year").alias("_year")).distinct()
+    known = (crashes.select("st_case", "_year").join(staged_keys, ["st_case", "_year"], "left_semi").distinct()
+             .withColumnRenamed("_year", "year"))
+    orphans = (vehicle_batch.select("batch_id", "st_case", "year", "veh_no", *traits(vehicle_batch))
+               .join(known, ["st_case", "year"], "left_anti"))
+    asked = orphans.select(*[f"_{c}" for c in CRASH_TRAITS]).distinct()
+    found = (crashes.where(F.col("st_case").isNotNull()).join(asked, agree(crashes, asked), "left_semi")
+             .groupBy(*[f"_{c}" for c in CRASH_TRAITS])
+             .agg(F.count_distinct("st_case").alias("_found"), F.min("st_case").alias("_only")))
+    proposals = orphans.join(found, agree(orphans, found), "left").select(
+        "batch_id", "st_case", "year", "veh_no", F.coalesce("_found", F.lit(0)).cast("long").alias("candidates"),
+        F.when(F.col("_found") == 1, F.col("_only")).alias("proposed_st_case"))
+    number = ["proposed_st_case", "year", "veh_no"]
+    taken = (vehicle.select("st_case", "year", "veh_no").unionByName(vehicle_batch.select("st_case", "year", "veh_no"))
+             .toDF(*number).join(proposals.select(*number).distinct(), number, "left_semi").distinct()
+             .withColumn("_taken", F.lit(True)))
+    return proposals.join(taken, number, "left").select(
+        "batch_id", "st_case", "year", "veh_no", "candidates", "proposed_st_case",
+        F.when(F.col("proposed_st_case").isNotNull(), F.coalesce("_taken", F.lit(False))).alias("number_taken"))
+
+
+def build_relink_orphan_vehicles(spark: SparkSession, root: str) -> DataFrame:
+    t = CrashTables(spark, root)
+    return relink_orphan_vehicles(t.accident, t.vehicle, t.accident_batch, t.vehicle_batch)
+
+
 def build_duplicate_batch_keys(spark: SparkSession, root: str) -> DataFrame:
     t = CrashTables(spark, root)
     return duplicate_batch_keys(t.accident, t.accident_batch)
@@ -243,3 +293,30 @@ select batch_id, st_case, year, changed_columns from (
     from accident_batch b join accident a on a.st_case = b.st_case and a.year = b.year
 ) where len(changed_columns) > 0
 """
+
+RELINK_ORPHAN_VEHICLES_SQL = """
+with crashes as (
+    select st_case, year, month, day, hour, minute, lower(rtrim(state)) as state, lower(rtrim(harm_ev)) as harm_ev,
+           lower(rtrim(man_coll)) as man_coll from accident
+    union
+    select st_case, year, month, day, hour, minute, lower(rtrim(state)), lower(rtrim(harm_ev)), lower(rtrim(man_coll))
+    from accident_batch where st_case is not null
+), orphans as (
+    select row_number() over () as n, * from vehicle_batch v
+    where not exists (select 1 from crashes c where c.st_case = v.st_case and c.year = v.year)
+), proposals as (
+    select o.n, any_value(o.batch_id) as batch_id, any_value(o.st_case) as st_case, any_value(o.year) as year,
+           any_value(o.veh_no) as veh_no, count(distinct c.st_case)::bigint as candidates,
+           case when count(distinct c.st_case) = 1 then min(c.st_case) end as proposed_st_case
+    from orphans o left join crashes c on c.year = o.year and c.month = o.month and c.day = o.day
+         and c.hour is not distinct from o.hour and c.minute is not distinct from o.minute
+         and c.state is not distinct from lower(rtrim(o.state)) and c.harm_ev is not distinct from lower(rtrim(o.harm_ev))
+         and c.man_coll is not distinct from lower(rtrim(o.man_coll))
+    group by o.n
+)
+select batch_id, st_case, year, veh_no, candidates, proposed_st_case,
+       case when proposed_st_case is not null then
+           exists (select 1 from (select st_case, year, veh_no from vehicle union all select st_case, year, veh_no from vehicle_batch) t
+                   where t.st_case = p.proposed_st_case and t.year = p.year and t.veh_no = p.veh_no) end as number_taken
+from proposals p
+"""

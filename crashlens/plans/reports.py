@@ -118,6 +118,31 @@ def fatality_trend_by_state(stg_a: DataFrame) -> DataFrame:
                     (F.col("fatalities") - F.col("previous_fatalities")).alias("fatality_change")))
 
 
+CUBE_DIMENSIONS = ("accident_year", "state", "weather_condition", "light_condition")
+
+
+def fatality_conditions_cube(stg_a: DataFrame) -> DataFrame:
+    """Crashes and fatalities for every combination of year, state, weather and light, with all subtotals.
+
+    ``dimensions`` names the columns that a row is grouped by, so that a missing
+    value differs from a subtotal. Crashes are summed up per full combination
+    first; only those sums are repeated for the sixteen groupings.
+    """
+    year, *labels = CUBE_DIMENSIONS
+    cells = (stg_a.select(year, *[label_key(c).alias(c) for c in labels], "fatalities").groupBy(*CUBE_DIMENSIONS)
+             .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("fatalities") > 0).alias("fatal"),
+                  F.sum("fatalities").alias("dead")))
+    named = [F.when(F.grouping(c) == 0, F.lit(c)) for c in CUBE_DIMENSIONS]
+    return (cells.cube(*CUBE_DIMENSIONS)
+            .agg(F.concat_ws(",", *named).alias("dimensions"), F.sum("n").alias("crashes"),
+                 F.sum("fatal").alias("fatal_crashes"), F.sum("dead").cast("long").alias("fatalities"))
+            .select("dimensions", *CUBE_DIMENSIONS, "crashes", "fatal_crashes", "fatalities"))
+
+
+def build_fatality_conditions_cube(spark: SparkSession, root: str) -> DataFrame:
+    return fatality_conditions_cube(staged(spark, root)[0])
+
+
 def build_fatality_trend_by_state(spark: SparkSession, root: str) -> DataFrame:
     return fatality_trend_by_state(staged(spark, root)[0])
 
@@ -301,3 +326,17 @@ select accident_year, min(body_typ) as body_typ, count(*)::bigint as vehicles, m
        count(*) filter (where age >= 15)::bigint as old_vehicles
 from aged group by accident_year, lower(rtrim(body_typ))
 """
+
+FATALITY_CONDITIONS_CUBE_SQL = STAGED_CTE + """,
+labelled as (
+    select accident_year, lower(rtrim(state)) as state, lower(rtrim(weather_condition)) as weather_condition,
+           lower(rtrim(light_condition)) as light_condition, fatalities from stg_accident
+)
+select concat_ws(',', case when grouping(accident_year) = 0 then 'accident_year' end,
+                 case when grouping(state) = 0 then 'state' end,
+                 case when grouping(weather_condition) = 0 then 'weather_condition' end,
+                 case when grouping(light_condition) = 0 then 'light_condition' end) as dimensions,
+       accident_year, state, weather_condition, light_condition, count(*)::bigint as crashes,
+       count(*) filter (where fatalities > 0)::bigint as fatal_crashes, sum(fatalities)::bigint as fatalities
+from labelled group by cube (accident_year, state, weather_condition, light_condition)
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import data_root, duck, rows_of, same_rows
-from crashlens.plans import arrivals, facts, intermediate, marts, quality, reports, staging
+from crashlens.plans import arrivals, facts, history, intermediate, marts, profiles, quality, reports, staging
 
 CASES = [
     (staging.build_stg_accident, staging.STG_ACCIDENT_SQL),
@@ -45,6 +45,10 @@ CASES = [
     (quality.build_run_schema_tests, quality.RUN_SCHEMA_TESTS_SQL),
     (reports.build_fatality_trend_by_state, reports.FATALITY_TREND_BY_STATE_SQL),
     (reports.build_vehicle_age_at_crash, reports.VEHICLE_AGE_AT_CRASH_SQL),
+    (reports.build_fatality_conditions_cube, reports.FATALITY_CONDITIONS_CUBE_SQL),
+    (arrivals.build_relink_orphan_vehicles, arrivals.RELINK_ORPHAN_VEHICLES_SQL),
+    (history.build_crash_version_history, history.CRASH_VERSION_HISTORY_SQL),
+    (profiles.build_profile_warehouse_by_year, profiles.PROFILE_WAREHOUSE_BY_YEAR_SQL),
 ]
 
 
