@@ -33,7 +33,7 @@ SIGNS = re.escape("".join(READINGS))
 # A word with signs among its letters, or with a letter three times in a row.
 DISGUISED = re.compile(rf"(?=.*[^\W\d_])(?=.*[{SIGNS}]|.*(.)\1\1)[{SIGNS}\w]+", re.DOTALL)
 STRETCHED = re.compile(r"(.)\1\1")
-# Four or more one-character words in a row, in a string of word lengths.
+# Four or more one-character words in a row, in a string that has 1 for each of them and 0 for others.
 SPACED = re.compile(b"\x01{4,}")
 GAPS = ".-_*"
 EDGES = ".,;:?!\"'()[]{}<>|#%&*$-_/\\"
@@ -139,6 +139,8 @@ class Reader:
         self.model, self.known = model, {}
 
     def _word(self, token: str) -> str:
+        if token.isalpha() and not STRETCHED.search(token):
+            return token
         word = token.strip(EDGES)
         if word.isalpha() and "$" not in token and not STRETCHED.search(word):
             return word
@@ -159,7 +161,7 @@ class Reader:
                 new = tokens
             known.update((token, self._word(token)) for token in new)
         out = {known[token] for token in tokens}
-        for run in SPACED.finditer(bytes([min(n, 2) for n in map(len, ordered)])):
+        for run in SPACED.finditer(bytes([n == 1 for n in map(len, ordered)])):
             word = "".join(ordered[run.start():run.end()])
             if len(word) <= LONGEST:
                 out.add(self.model.restore(lattice_of(word))[1])
@@ -184,18 +186,9 @@ class ToxicModel:
 
     def __init__(self, letters: LetterModel, weights: dict[tuple[str, int], float], base: float):
         self.letters, self.weights, self.base = letters, weights, base
-        self.starts = {signal for signal, _ in weights if signal.endswith("~")}
-        self.hits: dict[str, tuple[float, list[str]]] = {}
-
-    def _hits(self, word: str) -> tuple[float, list[str]]:
-        """The word's own weight and its telling beginnings."""
-        found = self.hits.get(word)
-        if found is None:
-            if len(self.hits) > Reader.MOST:
-                self.hits.clear()
-            starts = [word[:n] + "~" for n in range(SHORTEST_BEGINNING, min(len(word), LONGEST_BEGINNING) + 1)]
-            found = self.hits[word] = self.weights.get((word, 1), 0.0), [s for s in starts if s in self.starts]
-        return found
+        self.words = {signal: weight for (signal, _), weight in weights.items() if not signal.endswith("~")}
+        self.starts = {signal[:-1] for signal, _ in weights if signal.endswith("~")}
+        self.stems = {start[:SHORTEST_BEGINNING] for start in self.starts}
 
     def score(self, words: set[str]) -> float:
         """From 0 to 1: the strongest beginning, or the chance that one of the telling words is right.
@@ -203,14 +196,17 @@ class ToxicModel:
         Without either the score is half the overall share.
         """
         best, doubt, beginnings = self.base / 2, 1.0, Counter()
-        for word in words:
-            weight, starts = self._hits(word)
+        for word in sorted(words & self.words.keys()):
+            weight = self.words[word]
             best = max(best, weight)
             if weight >= TELLING:
                 doubt *= 1 - weight
-            beginnings.update(starts)
+        for word in words:
+            if word[:SHORTEST_BEGINNING] in self.stems:
+                starts = (word[:n] for n in range(SHORTEST_BEGINNING, min(len(word), LONGEST_BEGINNING) + 1))
+                beginnings.update(start for start in starts if start in self.starts)
         for start, count in beginnings.items():
-            best = max(best, *(self.weights.get((start, least), 0.0) for least in REPEATS if least <= count))
+            best = max(best, *(self.weights.get((start + "~", least), 0.0) for least in REPEATS if least <= count))
         return max(best, 1 - doubt)
 
 
