@@ -33,8 +33,8 @@ SIGNS = re.escape("".join(READINGS))
 # A word with signs among its letters, or with a letter three times in a row.
 DISGUISED = re.compile(rf"(?=.*[^\W\d_])(?=.*[{SIGNS}]|.*(.)\1\1)[{SIGNS}\w]+", re.DOTALL)
 STRETCHED = re.compile(r"(.)\1\1")
-# Four or more one-character words in a row, in a string that has 1 for each of them and 0 for others.
-SPACED = re.compile(b"\x01{4,}")
+# One-character words in a row, enough for the shortest telling word, in a string that has 1 for each of them and 0 for others.
+SPACED = re.compile(b"\x01{3,}")
 GAPS = ".-_*"
 EDGES = ".,;:?!\"'()[]{}<>|#%&*$-_/\\"
 LONGEST = 40  # longer words are keys, links and the like, which no sign spelling explains
@@ -77,21 +77,29 @@ class LetterModel:
         return cls(cost.reshape(-1))
 
     def restore(self, lattice: list[list[str]]) -> tuple[float, str]:
-        """The likeliest whole word that takes one reading from every place, and its cost a letter."""
-        paths = {0: (0, "")}
+        """The likeliest text that takes one reading from every place, and its cost a letter.
+
+        Paths are chains of readings, so that time grows evenly with the number of places.
+        """
+        paths = {0: (0, None)}
         for readings in [*lattice, [" "]]:
-            ahead: dict[int, tuple[int, str]] = {}
-            for state, (cost, text) in paths.items():
+            ahead: dict[int, tuple[int, tuple | None]] = {}
+            for state, (cost, chain) in paths.items():
                 for reading in readings:
                     now, total = state, cost
                     for letter in reading:
                         now = now * SYMBOLS + symbol_of(letter)
                         total += int(self.cost[now])
                         now %= SYMBOLS ** (ORDER - 1)
-                    if now not in ahead or (total, text + reading) < ahead[now]:
-                        ahead[now] = total, text + reading
+                    if now not in ahead or total < ahead[now][0]:
+                        ahead[now] = total, (reading, chain)
             paths = ahead
-        cost, text = min(paths.values())
+        cost, chain = min(paths.values(), key=lambda path: path[0])
+        parts = []
+        while chain:
+            reading, chain = chain
+            parts.append(reading)
+        text = "".join(reversed(parts))
         return cost / len(text), text.strip()
 
 
@@ -107,6 +115,19 @@ def lattice_of(word: str) -> list[list[str]]:
     return out
 
 
+def spaced_lattices(letters: str) -> Iterator[list[list[str]]]:
+    """Readings of letters written apart, where a new word may begin at each of them.
+
+    Three equal letters may be a stretched one or belong to two words, so they are read both ways.
+    """
+    ways = [[READINGS.get(letter, letter) for letter in letters]]
+    if STRETCHED.search(letters):
+        ways.append([readings for run in re.finditer(r"(.)\1*", letters, re.DOTALL)
+                     for readings in (lattice_of(run[0]) if len(run[0]) > 2 else [READINGS.get(run[1], run[1])] * len(run[0]))])
+    for way in ways:
+        yield [[start + reading for reading in readings for start in ("", " ")] for readings in way]
+
+
 def letter_codes(text: str) -> np.ndarray:
     """Codes of all runs of ORDER characters in the lower-cased text."""
     points = np.frombuffer(f"   {text.lower()}   ".encode("utf-32-le", "surrogatepass"), np.uint32)
@@ -136,7 +157,15 @@ class Reader:
     MOST = 100_000
 
     def __init__(self, model: LetterModel):
-        self.model, self.known = model, {}
+        self.model, self.known, self.single = model, {}, {}
+
+    def _apart(self, letters: str) -> set[str]:
+        """The words in letters written apart, and all letters as one word."""
+        out = set()
+        for lattice in spaced_lattices(letters):
+            text = self.model.restore(lattice)[1]
+            out.update(text.split(), [text.replace(" ", "")])
+        return out
 
     def _word(self, token: str) -> str:
         if token.isalpha() and not STRETCHED.search(token):
@@ -158,13 +187,15 @@ class Reader:
         if new:
             if len(known) > self.MOST:
                 known.clear()
+                self.single.clear()
                 new = tokens
             known.update((token, self._word(token)) for token in new)
+            # Marks around a single letter, as at the end of a sentence, don't make it a longer word.
+            self.single.update((token, token if len(token) == 1 else token.strip(EDGES)) for token in new
+                               if len(token) == 1 or len(token.strip(EDGES)) == 1)
         out = {known[token] for token in tokens}
-        for run in SPACED.finditer(bytes([n == 1 for n in map(len, ordered)])):
-            word = "".join(ordered[run.start():run.end()])
-            if len(word) <= LONGEST:
-                out.add(self.model.restore(lattice_of(word))[1])
+        for run in SPACED.finditer(bytes(map(self.single.__contains__, ordered))):
+            out |= self._apart("".join(self.single[token] for token in ordered[run.start():run.end()]))
         return out
 
 

@@ -157,6 +157,21 @@ def test_toxicity_restores_and_generalises(spark, odd):
     assert odd.select(score("text").alias("s")).filter("s between 0 and 1").count() == odd.count()
 
 
+def small_reader():
+    """A reader whose letter model knows a few made-up sentences."""
+    text = "you are a moron and an idiot . this is what the old clown said to us . " * 50
+    counts = np.bincount(toxicity.letter_codes(text).astype(np.int64), minlength=toxicity.SYMBOLS**toxicity.ORDER)
+    return toxicity.Reader(toxicity.LetterModel.of(counts))
+
+
+def test_words_written_apart():
+    """Made-up insults whose letters stand apart, among other such words."""
+    reader = small_reader()
+    assert "moron" in reader.words("you are a m o r o n.")
+    assert "old" in reader.words("this o l d clown")
+    assert {"moron", "idiot", "clown"} <= reader.words(" ".join("youareamoronandan1d10tthisiswhattheoldclownsaidtous"))
+
+
 def test_page_text(spark):
     """Made-up pages with and without marked articles."""
     menu = "Home News Sports Weather Travel Money Culture Video Radio"
