@@ -1,9 +1,11 @@
 """Mixing sources to target weights by weighted fair queueing.
 
-Each source is a queue of shuffled documents. A document leaves its queue at a
-virtual finish time: the tokens of its source up to and with it, over the
-source's target. Documents from all queues, merged by that time, hold the
-sources in their target proportions at every point. The mix is cut at its budget.
+Each source is a queue of shuffled documents, served whole as often as its target
+allows. In the last round, a document that would overshoot the target is passed over
+and those behind it are still served. A document leaves its queue at a virtual finish
+time: the tokens served from its source up to and with it, over the source's target.
+Documents from all queues, merged by that time, hold the sources in their target
+proportions at every point.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from crashlens.llm.common import WORD, running_total, saved
 from crashlens.sources.tables import read_table
 
 CELL_ROWS = 20_000
+FIRST_LOOK = 500
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], budget: float, most: float) -> DataFrame:
@@ -47,6 +50,38 @@ def queue_key(docs: DataFrame, seed: int) -> Column:
     return F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("text"))
 
 
+def fill_gaps(queues: DataFrame) -> DataFrame:
+    """Serves every queue on from where a document did not fit.
+
+    Returns (source, queue_key, doc_id, late), where ``late`` is the words that the last
+    round has served up to and with this document. Queues are walked in order on the
+    driver. It gets the documents that may still fit: first of about FIRST_LOOK
+    places, then of eight times as many each time, since ever fewer fit.
+    """
+    waiting = F.col("size").between(1, F.col("rest")) & (F.col("partial") > F.col("rest"))
+    found = queues.groupBy("source", "source_rows", "rest").agg(
+        F.coalesce(F.max(F.when(F.col("partial") <= F.col("rest"), F.col("partial"))), F.lit(0)).alias("late"),
+        F.min(F.when(waiting, F.col("share"))).alias("start")).filter("start is not null").collect()
+    late = {r.source: r.late for r in found}
+    looks = [(r.source, r.rest, r.start, FIRST_LOOK / r.source_rows) for r in found]
+    name = queues.schema["source"].dataType.simpleString()
+    filled = []
+    while looks := [look for look in looks if look[2] <= 1 and look[1] - late[look[0]] >= 1]:
+        bounds = queues.sparkSession.createDataFrame(
+            [(source, float(rest - late[source]), start, start + width) for source, rest, start, width in looks],
+            f"_source {name}, room double, start double, stop double")
+        near = queues.filter(waiting).join(F.broadcast(bounds), F.col("source").eqNullSafe(F.col("_source")))
+        near = near.filter("size <= room and share >= start and share < stop")
+        rows = near.groupBy("source", "queue_key", "doc_id", "rest").agg(F.sum("size").alias("size")).collect()
+        for r in sorted(rows, key=lambda r: r.queue_key):
+            if late[r.source] + r.size <= r.rest:
+                late[r.source] += r.size
+                filled.append((r.source, r.queue_key, r.doc_id, late[r.source]))
+        looks = [(source, rest, start + width, 8 * width) for source, rest, start, width in looks]
+    id_type = queues.schema["doc_id"].dataType.simpleString()
+    return queues.sparkSession.createDataFrame(filled, f"source {name}, queue_key long, doc_id {id_type}, late long")
+
+
 def mix_sources(spark: SparkSession, docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), budget: float = 1.5,
                 copies: int = 2, seed: int = 17) -> DataFrame:
     """Decides for every row of ``docs`` how often the mix takes it.
@@ -54,38 +89,39 @@ def mix_sources(spark: SparkSession, docs: DataFrame, weights: tuple[float, ...]
     Returns doc_id, queue_key, source, size (words), source_size, target, taken (words
     with repeats) and ``finish``, the virtual times of the copies taken. A null
     text has size 0. A source's queue runs ``copies`` times at most, so no
-    document is taken more often. Rows equal in every column share their fate. An
-    empty table gives an empty result. The driver gets the cut time alone.
+    document is taken more often. No source gets more than its target, and what it lacks
+    is less than any document that its last round left out. Rows equal in every column
+    share their fate. An empty table gives an empty result.
     """
     rows = docs.select("doc_id", "source", queue_key(docs, seed).alias("queue_key"),
                        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
     rows = saved(spark, rows, "document-sizes")
-    targets = saved(spark, source_targets(rows, weights, budget, copies), "source-targets")
+    # Rounding in the targets must not leave out a last document that fits.
+    room = F.col("target") + 1e-3
+    targets = source_targets(rows, weights, budget, copies).withColumn(
+        "rounds", F.when(F.col("source_size") > 0, F.floor(room / F.col("source_size"))).otherwise(0))
+    targets = saved(spark, targets.withColumn("rest", room - F.col("rounds") * F.col("source_size")), "source-targets")
     named = targets.withColumnRenamed("source", "_source")
     rows = rows.join(named, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
-    share = F.col("queue_key") / F.lit(2.0**64) + 0.5
-    # Documents above a hundredth of the target go first, the largest in front, so that
-    # the cut never falls on a document that would take its source far from the target.
-    rows = rows.withColumn("front", F.when(F.col("size") * 100 > F.col("target"), F.col("size")).otherwise(0))
-    rows = rows.withColumn("cell", F.when(F.col("front") > 0, F.lit(-1).cast("long")).otherwise(
-        F.floor(share * F.ceil(F.col("source_rows") / CELL_ROWS))))
-    order = [F.col("front").desc(), F.col("queue_key"), F.col("doc_id")]
+    rows = rows.withColumn("share", F.col("queue_key") / F.lit(2.0**64) + 0.5)
+    rows = rows.withColumn("cell", F.floor(F.col("share") * F.ceil(F.col("source_rows") / CELL_ROWS)))
+    rows = rows.withColumn("fitting", F.when(F.col("size") <= F.col("rest"), F.col("size")).otherwise(0))
+    order = [F.col("queue_key"), F.col("doc_id")]
     rows = running_total(rows, ["source"], "cell", order, "size", "served", ties_together=True)
-    times = [F.when(F.col("target") > 0, (F.col("served") + F.col("source_size") * i) / F.col("target")) for i in range(copies)]
-    rows = saved(spark, rows.select("doc_id", "queue_key", "source", "size", "source_size", "target",
-                                    F.array_compact(F.array(*times)).alias("times")), "finish-times")
-
-    # Virtual time passes evenly with tokens, so equal slices of it hold equal shares of the rows.
-    queue = rows.select("size", F.explode("times").alias("finish"))
-    total, count = targets.agg(F.sum("target"), F.sum("source_rows")).first()
-    slices = max((count or 0) // CELL_ROWS, 1)
-    queue = queue.withColumn("slice", F.floor(F.col("finish") * slices))
-    merged = running_total(queue, [], "slice", [F.col("finish")], "size", "merged", ties_together=True)
-    # Rounding in the targets must not leave out a last document that fits.
-    cut = merged.filter(F.col("merged") <= (total or 0) + 1e-3).agg(F.max("finish")).first()[0]
-    taken = F.filter("times", lambda t: t <= F.lit(cut if cut is not None else -1.0))
+    rows = running_total(rows, ["source"], "cell", order, "fitting", "partial", ties_together=True)
+    queues = saved(spark, rows.drop("cell", "fitting"), "queues")
+
+    late = fill_gaps(queues).select(F.col("source").alias("_source"), F.col("queue_key").alias("_key"), F.col("doc_id").alias("_id"), "late")
+    rows = queues.join(F.broadcast(late), F.col("source").eqNullSafe(F.col("_source")) & (F.col("queue_key") == F.col("_key"))
+                       & F.col("doc_id").eqNullSafe(F.col("_id")), "left")
+    # Documents without words fit everywhere.
+    last = F.when((F.col("size") == 0) | (F.col("size") <= F.col("rest")) & (F.col("partial") <= F.col("rest")),
+                  F.least("partial", "rest")).otherwise(F.col("late"))
+    times = [F.when(F.col("rounds") > i, F.col("served") + F.col("source_size") * i) for i in range(copies)]
+    times.append(F.when(F.col("rest") >= 1, F.col("source_size") * F.col("rounds") + last))
+    finish = F.array_compact(F.array(*(F.when(F.col("target") > 0, time / F.col("target")) for time in times)))
     return rows.select("doc_id", "queue_key", "source", "size", "source_size", "target",
-                       (F.col("size") * F.size(taken)).alias("taken"), taken.alias("finish"))
+                       (F.col("size") * F.size(finish)).alias("taken"), finish.alias("finish"))
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, seed: int = 17, **options) -> DataFrame:

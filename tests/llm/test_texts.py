@@ -125,6 +125,23 @@ def test_mix_meets_targets(spark, odd):
     assert mixing.mix_sources(spark, odd.limit(0)).count() == 0
 
 
+def test_mix_passes_over_documents_that_do_not_fit(spark):
+    """One made-up document is longer than its source's target of 990 words."""
+    rows = [(0, "a", "w " * 5_000)] + [(i, "ab"[i % 2], "w " * 20) for i in range(1, 81)]
+    mixed = mixing.mix_sources(spark, spark.createDataFrame(rows, "doc_id long, source string, text string"), weights=(1,), budget=0.3)
+    taken = Counter()
+    for r in mixed.collect():
+        taken[r.source] += r.taken
+    assert taken == {"a": 800, "b": 980}
+
+
+def test_mix_keeps_one_shuffled_order(spark):
+    """A small source gives short documents as well as long ones."""
+    docs = spark.read.parquet(f"{data_root('sf0.01')}/documents.parquet")
+    sizes = [(r.size, r.taken) for r in mixing.mix_sources(spark, docs).filter("source = 'src19'").collect()]
+    assert max(size for size, taken in sizes if not taken) > min(size for size, taken in sizes if taken)
+
+
 def test_packing_places_every_token_with_least_padding(spark):
     histogram = {3: 5, 4: 1, 9: 2, 10: 7, 30: 1}
     def padding(bounds):
