@@ -37,8 +37,11 @@ STRETCHED = re.compile(r"(.)\1\1")
 SPACED = re.compile(b"\x01{3,}")
 GAPS = ".-_*"
 EDGES = ".,;:?!\"'()[]{}<>|#%&*$-_/\\"
-LONGEST = 40  # longer words are keys, links and the like, which no sign spelling explains
+# Signs at a word's edges that may be letters or mere punctuation.
+EDGE_SIGNS = "".join(sign for sign in EDGES if sign in READINGS)
+MARKS = "".join(mark for mark in EDGES if mark not in READINGS)
 
+NO_LETTER = 24  # cost of reading a sign as punctuation, about that of a letter within a word
 SYMBOLS = 32  # a to z have numbers of their own in the language model, other letters share five; 0 is the rest
 ORDER = 4
 SHORTEST_BEGINNING, LONGEST_BEGINNING = 3, 9
@@ -79,6 +82,7 @@ class LetterModel:
     def restore(self, lattice: list[list[str]]) -> tuple[float, str]:
         """The likeliest text that takes one reading from every place, and its cost a letter.
 
+        A place read as nothing costs as much as an average letter, or short texts would always win.
         Paths are chains of readings, so that time grows evenly with the number of places.
         """
         paths = {0: (0, None)}
@@ -86,7 +90,7 @@ class LetterModel:
             ahead: dict[int, tuple[int, tuple | None]] = {}
             for state, (cost, chain) in paths.items():
                 for reading in readings:
-                    now, total = state, cost
+                    now, total = state, cost if reading else cost + NO_LETTER
                     for letter in reading:
                         now = now * SYMBOLS + symbol_of(letter)
                         total += int(self.cost[now])
@@ -171,13 +175,21 @@ class Reader:
         if token.isalpha() and not STRETCHED.search(token):
             return token
         word = token.strip(EDGES)
-        if word.isalpha() and "$" not in token and not STRETCHED.search(word):
+        start = token.find(word)
+        before, after = token[:start], token[start + len(word):]
+        before, after = before[len(before.rstrip(EDGE_SIGNS)):], after[:len(after) - len(after.lstrip(EDGE_SIGNS))]
+        if not before and not after and word.isalpha() and not STRETCHED.search(word):
             return word
-        if len(word) > 4 and word[1] in GAPS and not word[1::2].strip(word[1]):
-            word = word[::2]
-        # A dollar sign at the edge may be a letter or mere punctuation; the model decides.
-        options = {w for w in (word, token.strip(EDGES.replace("$", ""))) if len(w) <= LONGEST and DISGUISED.fullmatch(w)}
-        return min((self.model.restore(lattice_of(w)) for w in options), default=(0, word))[1]
+        for whole in (token.strip(MARKS), word):
+            if len(whole) > 4 and whole[1] in GAPS and not whole[1::2].strip(whole[1]):
+                before, word, after = "", whole[::2], ""
+                break
+        if not DISGUISED.fullmatch(before + word + after):
+            before = after = ""
+            if not DISGUISED.fullmatch(word):
+                return word
+        edges = [[["", *readings] for readings in lattice_of(signs)] for signs in (before, after)]
+        return self.model.restore([*edges[0], *lattice_of(word), *edges[1]])[1]
 
     def words(self, text: str | None) -> set[str]:
         """The text's distinct words in lower case, disguised ones restored."""

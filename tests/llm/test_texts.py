@@ -189,6 +189,14 @@ def test_words_written_apart():
     assert {"moron", "idiot", "clown"} <= reader.words(" ".join("youareamoronandan1d10tthisiswhattheoldclownsaidtous"))
 
 
+def test_signs_at_edges_and_stretched_words():
+    """Made-up insults with signs at their edges, or one letter repeated very often."""
+    reader = small_reader()
+    for disguised, word in {"!diot": "idiot", "|diot": "idiot", "(lown": "clown", '"(lown!"': "clown", "(idiot)!": "idiot", "moron!!": "moron",
+                            "id" + "i" * 60 + "ot": "idiot", "m" + "o" * 90 + "r0n": "moron"}.items():
+        assert word in reader.words(f"you {disguised} there"), disguised
+
+
 def test_page_text(spark):
     """Made-up pages with and without marked articles."""
     menu = "Home News Sports Weather Travel Money Culture Video Radio"
