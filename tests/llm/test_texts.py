@@ -212,5 +212,20 @@ def test_page_text(spark):
     assert got == {1: "A & B\none two three\nfour", 2: "own words here", 3: "other text", 4: "", 5: "", 6: "plain <text", 7: "cut off"}
 
 
+def test_page_text_keeps_what_few_pages_share(spark):
+    """Made-up pages without marked articles: copies, a quotation, and pages without a URL."""
+    menu = "Home News Sports Weather Travel Money Culture Video Radio"
+    quotation = "to be or not to be that is the question"
+    texts = {i: f"{i} has words of its own" for i in range(8)}
+    texts[1] += f" and {quotation}"
+    texts[2] += f" after {quotation}"
+    pages = [(i, f"http://h/{i}", f"<div>{menu}</div><div>{text}</div>") for i, text in texts.items()]
+    copied = "one page that is stored under two addresses of its host"
+    pages += [(10, "http://c/1", f"<div>{copied}</div>"), (11, "http://c/2", f"<div>{copied}</div>")]
+    pages += [(20, None, f"<div>{quotation} he said</div>"), (21, None, f"<div>{quotation} she said</div>")]
+    rows = page_text.main_text(spark, spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in rows} == texts | {10: copied, 11: copied, 20: f"{quotation} he said", 21: f"{quotation} she said"}
+
+
 def test_default_tokenizer_is_in_its_folder():
     assert os.path.exists(token_files.default_tokenizer())
