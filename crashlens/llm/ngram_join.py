@@ -136,15 +136,16 @@ def verified(spark: SparkSession, pairs: DataFrame, texts: DataFrame, size: int,
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """One row (doc_id, node, n_shingles, component_id) per row of ``docs``.
+    """One row (doc_id, text_code, node, group, n_shingles, component_id) per row of ``docs``.
 
     Rows link when their sets of ``size``-word n-grams have a Jaccard similarity of
     ``percent`` hundredths or more; ``component_id`` is the smallest doc_id reachable over
-    links. ``node`` stands for the set, and is null for texts without words, which
+    links, and ``group`` tells components apart even if they share this id. ``text_code`` is
+    a hash of the text. ``node`` stands for the set, and is null for texts without words, which
     link with nothing. Rows with equal sets are one node throughout, so any number of
     exact copies costs one comparison. The driver holds tables of at most 2^24 counters.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_code"))
     bits = min(max(math.ceil(math.log2(texts.count() * 16 + 1)), 16), 24)
     slots = np.uint64((1 << bits) - 1)
 
@@ -170,10 +171,10 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, size: int = 5, percent
                 rows.append((set_code(members), len(members), members[order[:prefix]].view(np.int64), spread))
             nodes, sizes, prefixes, spreads = zip(*rows) if rows else ((), (), (), ())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), list_array(prefixes, pa.int64()),
-                 list_array(spreads, pa.int32())], names=["doc_id", "node", "n_shingles", "prefix", "spread"])
+                [batch.column(0), batch.column(2), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), list_array(prefixes, pa.int64()),
+                 list_array(spreads, pa.int32())], names=["doc_id", "text_code", "node", "n_shingles", "prefix", "spread"])
 
-    indexed = texts.mapInArrow(index, "doc_id long, node long, n_shingles long, prefix array<long>, spread array<int>")
+    indexed = texts.mapInArrow(index, "doc_id long, text_code long, node long, n_shingles long, prefix array<long>, spread array<int>")
     rows = saved(spark, indexed, "ngram-prefixes")
     nodes = rows.filter("node is not null").groupBy("node").agg(F.first("n_shingles").alias("n"), F.first("prefix").alias("prefix"))
     listed = nodes.select("node", "n", F.posexplode("prefix").alias("i", "gram"))
@@ -207,23 +208,30 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, size: int = 5, percent
     grouped = rows.drop("prefix", "spread").join(found, "node", "left").withColumn("group", group)
     least = grouped.filter("node is not null").groupBy("group").agg(F.min("doc_id").alias("least")).withColumnRenamed("group", "_group")
     return grouped.join(least, F.col("group") == F.col("_group"), "left").select(
-        "doc_id", "node", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"))
+        "doc_id", "text_code", "node", "group", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """The documents without near copies: of each component only the smallest doc_id stays.
+    """The documents without near copies: of each component only the row with the smallest doc_id stays.
 
-    Of rows that repeat this doc_id one stays. Texts without words all stay.
+    Rows without a doc_id come last, and among different texts with one doc_id a hash
+    decides. Of equal rows one stays. Texts without words all stay.
     """
-    found = near_duplicates(spark, docs, size, percent)
-    spare = found.filter("node is not null and doc_id != component_id").select("doc_id").distinct()
-    copies = found.filter("node is not null").groupBy("doc_id").count().filter("count > 1").select("doc_id")
-    kept = docs.join(spare, "doc_id", "left_anti")
-    return (kept.join(copies, "doc_id", "left_anti").select(*docs.columns)
-            .unionByName(kept.join(copies, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)))
+    found = saved(spark, near_duplicates(spark, docs, size, percent).filter("node is not null").select("doc_id", F.col("text_code").alias("_text_code"), "group"), "near-copies")
+    first = found.groupBy("group").agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_text_code")).alias("first"))
+
+    def without_text(rows: DataFrame, doc_id: str, text_code: str) -> DataFrame:
+        return rows.select(F.col(doc_id).alias("_id"), F.col(text_code).alias("_code"))
+
+    same = F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (F.col("_text_code") == F.col("_code"))
+    spare = without_text(found.join(without_text(first, "first.doc_id", "first._text_code"), same, "left_anti").distinct(), "doc_id", "_text_code")
+    copies = without_text(found.groupBy("doc_id", "_text_code").count().filter("count > 1"), "doc_id", "_text_code")
+    kept = docs.withColumn("_text_code", F.xxhash64("text")).join(spare, same, "left_anti")
+    return (kept.join(copies, same, "left_anti").select(*docs.columns)
+            .unionByName(kept.join(copies, same, "left_semi").dropDuplicates(["doc_id", "_text_code"]).select(*docs.columns)))
 
 
 def build_ngram_components(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share 85 in 100 of their four-word n-grams."""
     docs = read_table(spark, root, "documents", ["doc_id", "text"])
-    return near_duplicates(spark, docs, 4, 85).drop("node")
+    return near_duplicates(spark, docs, 4, 85).drop("text_code", "node", "group")

@@ -110,6 +110,14 @@ def test_ngram_join_equals_all_pairs(spark, odd):
     assert ngram_join.near_duplicates(spark, odd.limit(0)).count() == 0
 
 
+def test_one_of_each_is_chosen_by_row(spark):
+    """Made-up texts of which some share an id or have none."""
+    one, two, three = (" ".join(f"{name}{i}" for i in range(30)) for name in "abc")
+    rows = [(1, one), (5, one), (5, two), (5, three), (7, three), (None, two), (None, "only here"), (None, "only here"), (None, ""), (None, "")]
+    kept = ngram_join.keep_one_of_each(spark, spark.createDataFrame(rows, "doc_id long, text string"))
+    assert Counter(map(tuple, kept.collect())) == Counter([(1, one), (5, two), (5, three), (None, "only here"), (None, ""), (None, "")])
+
+
 def test_mix_meets_targets(spark, odd):
     docs = spark.read.parquet(f"{data_root('sf0.01')}/documents.parquet")
     rows = mixing.mix_sources(spark, docs).collect()
