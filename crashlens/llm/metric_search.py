@@ -119,26 +119,28 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: int =
     queries = queries.filter(F.col("vec_id").isNotNull() & usable(F.col("embedding"))).dropDuplicates(["vec_id"])
     blocks = max(-(-queries.count() * 5 // 4 // QUERY_BLOCK), 1)
     part = F.pmod(F.xxhash64("vec_id"), F.lit(blocks))
-    found = reduce(DataFrame.union, (_block_matches(vectors, queries.filter(part == b), k, scale) for b in range(blocks)))
+    some = vectors.limit(1_000).toArrow()
+    found = reduce(DataFrame.union, (_block_matches(vectors, queries.filter(part == b), some, k, scale) for b in range(blocks)))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
-def _block_matches(vectors: DataFrame, queries: DataFrame, k: int, scale: int) -> DataFrame:
-    """Each task's k best matches for one block of queries."""
+def _block_matches(vectors: DataFrame, queries: DataFrame, some: pa.Table, k: int, scale: int) -> DataFrame:
+    """Each task's k best matches for one block of queries; ``some`` are rows of ``vectors``."""
     rows = queries.toArrow()
+    some_sizes = np.array([len(v) for v in some["embedding"]], int)
     by_size: dict[int, tuple[list[int], np.ndarray, np.ndarray]] = {}
     sizes = np.array([len(v) for v in rows["embedding"]], int)
     for size in np.unique(sizes):
         part = rows.filter(pa.array(sizes == size)).combine_chunks()
         ids, matrix = part["vec_id"].to_pylist(), _matrix(part["embedding"].combine_chunks(), scale)
-        # Other queries are candidates too, so their k-th best score is a first lower bound.
+        # The k-th best score among some of the searched vectors is a first lower bound.
         floors = np.full(len(ids), -np.inf)
-        others = min(len(ids), 1_000)
-        if others > k:
-            scores = matrix @ matrix[:others].T
-            scores[np.arange(others), np.arange(others)] = -np.inf
+        others = some.filter(pa.array(some_sizes == size)).combine_chunks()
+        if others.num_rows >= k:
+            scores = matrix @ _matrix(others["embedding"].combine_chunks(), scale).T
+            scores[np.equal.outer(np.array(ids), others["vec_id"].to_numpy())] = -np.inf
             floors = np.partition(scores, -k, axis=1)[:, -k]
         by_size[int(size)] = ids, matrix, floors
     sent = vectors.sparkSession.sparkContext.broadcast(by_size)

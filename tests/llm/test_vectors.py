@@ -23,3 +23,11 @@ def test_top_matches_equal_full_comparison(spark):
         expected += [(i, rank, int(j), int(scores[j])) for rank, j in enumerate(order, 1)]
     assert got == expected
     assert metric_search.top_matches(table.limit(0), table.limit(0)).count() == 0
+
+
+def test_queries_from_outside_the_table(spark):
+    """Made-up queries that are far more alike than any vector of the table is to them."""
+    table = spark.createDataFrame([(i, [1.0, i / 64]) for i in range(20)], "vec_id long, embedding array<double>")
+    queries = spark.createDataFrame([(100 + i, [50.0, 50.0]) for i in range(10)], "vec_id long, embedding array<double>")
+    got = metric_search.top_matches(table, queries, k=3).collect()
+    assert sorted((r.query_id, r["rank"], r.vec_id) for r in got) == [(100 + i, rank, 20 - rank) for i in range(10) for rank in (1, 2, 3)]
