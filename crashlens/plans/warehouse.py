@@ -4,29 +4,31 @@ Parquet has no transactions, ``MERGE`` or identity columns, so a load is built
 from plain writes whose effect is idempotent:
 
 - Each table is a *base* snapshot plus an *appends* folder partitioned by load
-  unit and attempt (``unit=<name>/attempt=<run id>``). Every run writes its
-  own attempt folders and never deletes or overwrites another run's files.
-- A *ledger* lists committed units with the attempt that committed them.
-  Readers see the base plus committed attempts only; a unit interrupted
-  half-way is invisible and is applied again, as a new attempt, by the next
-  run. New ids are a deterministic function of the data,
-  so a rewrite is identical: above the base snapshot's largest id, a crash gets
+  unit and attempt (``unit=<name>/attempt=<id>``). Every load writes an
+  attempt of its own and never deletes or overwrites another one's files.
+- A *ledger* lists committed units with the attempt that committed them. A load
+  commits all of its units with one file, written last. Readers see the base plus
+  committed attempts only; a load interrupted half-way is invisible and is
+  repeated, as a new attempt, by the next run. New ids are a deterministic function
+  of the data: above the base snapshot's largest id, a crash gets
   ``year * 10^10 + case number`` and a vehicle ``crash id * 10^4 + vehicle
   number``; keys outside those ranges get ranked ids (``operators.keys``) in a
   separate range above every encoded id.
-- Units are applied in order; each validates its whole part before writing.
 
-``load_staged_batches`` applies staged crash and vehicle batches this way;
-``backfill_release_years`` applies whole cleaned release years.
+Units (staged batches or release years) take effect one after the other, but they
+are not applied one by one. The keys of all of them are matched with the warehouse
+once. Then the order only matters for new keys that a unit repeats, and what remains
+of those decides which parts are rejected (``rejected_parts``). So a load scans each
+warehouse table once, however many units it has.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 import uuid
-from dataclasses import dataclass, field
+from collections.abc import Iterable
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,7 +36,9 @@ from crashlens.operators.keys import next_id, sequential_ids
 from crashlens.session import path_exists, scratch_path
 from crashlens.sources.tables import CrashTables, table_path
 
-LEDGER_DATA_SCHEMA = T.StructType([
+LEDGER_SCHEMA = T.StructType([
+    T.StructField("unit", T.StringType()),
+    T.StructField("attempt", T.StringType()),
     T.StructField("seq", T.LongType()),
     T.StructField("batch_id", T.LongType()),
     T.StructField("table_name", T.StringType()),
@@ -44,9 +48,6 @@ LEDGER_DATA_SCHEMA = T.StructType([
     T.StructField("skipped", T.LongType()),
     T.StructField("orphans", T.LongType()),
 ])
-# Ledger entries live under unit=<unit>/attempt=<run id>; both come from the path.
-LEDGER_SCHEMA = T.StructType(LEDGER_DATA_SCHEMA.fields + [
-    T.StructField("unit", T.StringType()), T.StructField("attempt", T.StringType())])
 
 OUTCOME_COLUMNS = ("batch_id", "table_name", "status", "rows_in", "inserted", "skipped", "orphans")
 
@@ -61,6 +62,16 @@ class PartOutcome:
     orphans: int
 
 
+@dataclass(frozen=True)
+class LedgerEntry:
+    """A unit's name, its place in the load order, the batch or year it stands for and its outcomes."""
+
+    unit: str
+    seq: int
+    batch_id: int | None
+    outcomes: tuple[PartOutcome, ...] = ()
+
+
 @dataclass
 class Warehouse:
     """A crash warehouse of base snapshots, committed appends and a ledger under ``root``."""
@@ -110,7 +121,7 @@ class Warehouse:
         path = self._path("_ledger")
         if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], LEDGER_SCHEMA)
-        return self.spark.read.schema(LEDGER_SCHEMA).parquet(path)
+        return self.spark.read.schema(LEDGER_SCHEMA).parquet(path).select(*LEDGER_SCHEMA.fieldNames())
 
     def committed(self) -> dict[str, str]:
         """Committed unit -> the attempt that committed it (read once, then kept up to date)."""
@@ -122,14 +133,15 @@ class Warehouse:
     def committed_units(self) -> set[str]:
         return set(self.committed())
 
-    def commit(self, unit: str, seq: int, batch_id: int | None, outcomes: Iterable[PartOutcome]) -> None:
-        outcomes = list(outcomes)
-        rows = [(seq, batch_id, o.table_name, o.status, o.rows_in, o.inserted, o.skipped, o.orphans)
-                for o in outcomes]
-        self.spark.createDataFrame(rows, LEDGER_DATA_SCHEMA).coalesce(1).write.mode("errorifexists") \
-            .parquet(self._path("_ledger", f"unit={unit}", f"attempt={self.run_id}"))
+    def commit(self, entries: Iterable[LedgerEntry], attempt: str | None = None) -> None:
+        """Make the units of ``entries`` visible, all at once: the ledger file appears whole or not at all."""
+        attempt, entries = attempt or self.run_id, list(entries)
+        rows = [(e.unit, attempt, e.seq, e.batch_id, o.table_name, o.status, o.rows_in, o.inserted, o.skipped, o.orphans)
+                for e in entries for o in e.outcomes]
+        self.spark.createDataFrame(rows, LEDGER_SCHEMA).coalesce(1).write.mode("errorifexists") \
+            .parquet(self._path("_ledger", f"load={uuid.uuid4().hex[:16]}"))
         self.committed()
-        self._units[unit] = self.run_id
+        self._units |= {e.unit: attempt for e in entries}
 
     # -- tables --------------------------------------------------------------
     def table(self, name: str) -> DataFrame:
@@ -153,9 +165,16 @@ class Warehouse:
     def unit_path(self, name: str, unit: str) -> str:
         return self._path(name, "appends", f"unit={unit}", f"attempt={self.run_id}")
 
-    def unit_rows(self, name: str, unit: str) -> DataFrame:
-        """Rows this run has written for a unit that is not committed yet."""
-        return self.spark.read.parquet(self.unit_path(name, unit))
+    def write_units(self, name: str, rows: DataFrame, attempt: str) -> None:
+        """Write the accepted rows of many units, named by column ``unit``, as one attempt."""
+        (rows.withColumn("attempt", F.lit(attempt)).hint("rebalance", "unit")
+         .write.mode("append").partitionBy("unit", "attempt").parquet(self._path(name, "appends")))
+
+    def keep(self, name: str, rows: DataFrame) -> DataFrame:
+        """An intermediate result of a load, written once under a name of its own and read back."""
+        path = self._path("_work", f"{name}-{uuid.uuid4().hex[:12]}")
+        rows.write.mode("errorifexists").parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
 
     def stage(self, name: str, rows: DataFrame) -> DataFrame:
         """Fill this run's stage ``name`` with ``rows`` (replacing its contents) and read it back."""
@@ -188,118 +207,135 @@ def _crash_key_ids(accident: DataFrame, keys: DataFrame | None = None) -> DataFr
     return present.groupBy("st_case", "year").agg(F.min("id").alias("accident_id"))
 
 
-def _with_ids(wh: Warehouse, name: str, fresh: DataFrame, encoded, fits: bool,
-              order: list[str]) -> DataFrame:
-    """New rows with ids: the injective key encoding when it fits, else ranks above it."""
-    if fits:
-        return fresh.withColumn("id", F.lit(wh.id_base(name)).cast("long") + encoded)
-    start = max(next_id(wh.table(name)), ENCODED_ID_LIMIT)
-    return sequential_ids(fresh, order, start, "id")
-
-
-def _conformed(rows: DataFrame, target: DataFrame) -> DataFrame:
+def _conformed(rows: DataFrame, target: DataFrame, *extra: str) -> DataFrame:
     return rows.select(*[F.col(c).cast(target.schema[c].dataType) if c in rows.columns
-                         else F.lit(None).cast(target.schema[c].dataType).alias(c) for c in target.columns])
+                         else F.lit(None).cast(target.schema[c].dataType).alias(c) for c in target.columns], *extra)
 
 
-def apply_crash_part(wh: Warehouse, unit: str, rows: DataFrame) -> PartOutcome:
-    """Validate and write one unit's crash rows; known keys are skipped, never updated.
+def rejected_parts(keys: DataFrame, key: list[str]) -> tuple[set[int], DataFrame]:
+    """Which parts are rejected, and the accepted part (``born``) that brings each new key.
 
-    Rejected whole if a key part is null or a new key occurs twice.
+    ``keys`` has one row per part (``seq``) and key: its rows ``n``, whether the key is ``known``
+    beforehand, and whether it is ``broken`` (a null part). A part is rejected if it has a broken key,
+    or repeats a key that is not known by its turn. Whether an earlier part has made it known
+    depends on that part's own fate. So the parts using such a key are gathered, and one row per
+    different pattern of parts reaches the driver, which decides in order.
     """
-    target = wh.table("accident")
-    keys = rows.groupBy("st_case", "year").agg(F.count(F.lit(1)).alias("n"))
-    # The staged keys already loaded: bounded by the unit's size, kept for the write.
-    known = _crash_key_ids(target, rows).select("st_case", "year", F.lit(True).alias("known")).persist()
-    try:
-        return _finish_crash_part(wh, unit, rows, target, keys, known)
-    finally:
-        known.unpersist()
-
-
-def _finish_crash_part(wh: Warehouse, unit: str, rows: DataFrame, target: DataFrame,
-                       keys: DataFrame, known: DataFrame) -> PartOutcome:
-    checked = keys.join(known, ["st_case", "year"], "left")
-    null_key = F.col("st_case").isNull() | F.col("year").isNull()
-    is_new = ~null_key & F.col("known").isNull()
-    s = checked.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).alias("rows_in"),
-        F.coalesce(F.sum(F.when(null_key, F.col("n"))), F.lit(0)).alias("null_rows"),
-        F.count_if(is_new & (F.col("n") >= 2)).alias("repeated_new"),
-        F.count_if(is_new).alias("new_keys"),
-        F.coalesce(F.sum(F.when(F.col("known"), F.col("n"))), F.lit(0)).alias("skipped"),
-        F.min(F.when(is_new, F.col("st_case"))).alias("case_lo"),
-        F.min(F.when(is_new, F.col("year"))).alias("year_lo"),
-        F.max(F.when(is_new, F.col("year"))).alias("year_hi")).first()
-    if s.null_rows > 0 or s.repeated_new > 0:
-        return PartOutcome("accident", "rejected", s.rows_in, 0, 0, 0)
-    if s.new_keys:
-        fresh = rows.join(known, ["st_case", "year"], "left_anti")
-        # year * 10^10 + case number is injective for non-negative int case numbers.
-        fits = (s.case_lo >= 0 and s.year_lo >= 0
-                and wh.id_base("accident") + (s.year_hi + 1) * CASE_FACTOR < ENCODED_ID_LIMIT)
-        encoded = F.col("year").cast("long") * CASE_FACTOR + F.col("st_case").cast("long")
-        with_ids = _with_ids(wh, "accident", fresh, encoded, fits, ["year", "st_case"])
-        wh.write_unit("accident", unit, _conformed(with_ids, target))
-    return PartOutcome("accident", "loaded", s.rows_in, s.new_keys, s.skipped, 0)
-
-
-def apply_vehicle_part(wh: Warehouse, unit: str, rows: DataFrame,
-                       key: tuple[str, str] = ("accident_id", "veh_no"),
-                       accident: DataFrame | None = None) -> PartOutcome:
-    """Resolve parents, validate and write one unit's vehicle rows.
-
-    A row's parent is the crash with its ``(st_case, year)``; rows without one
-    are orphans and dropped. Rejected whole if a parented row has a null key
-    part or a new key occurs twice.
+    broken = {r.seq for r in keys.where("broken").select("seq").distinct().collect()}
+    new = keys.where("NOT known AND NOT broken")
+    repeated = new.where("n > 1").select(*key).distinct()
+    uses = F.sort_array(F.collect_list(F.struct("seq", (F.col("n") > 1).alias("repeats"))))
+    patterns = [r.uses for r in new.join(repeated, key, "left_semi").groupBy(*key).agg(uses.alias("uses")).select("uses").distinct().collect()]
+    rejected = set(broken)
+    for seq in sorted({use.seq for pattern in patterns for use in pattern} - broken):
+        for pattern in patterns:
+            if any(use.seq == seq and use.repeats for use in pattern) and not any(
+                    use.seq < seq and use.seq not in rejected for use in pattern):
+                rejected.add(seq)
+                break
+    accepted = new if not rejected else new.where(~F.col("seq").isin(rejected))
+    return rejected, accepted.groupBy(*key).agg(F.min("seq").alias("born"))
+
+
+def _new_ids(wh: Warehouse, name: str, fresh: DataFrame, id_col: str, encoded: Column, limits: list[Column], order: list[str]) -> DataFrame:
+    """Rows with ids: the injective key encoding when all ``limits`` hold, else ranks above it."""
+    fits = fresh.agg(*[F.coalesce(F.bool_and(limit), F.lit(True)) for limit in limits]).first()
+    if all(fits):
+        return fresh.withColumn(id_col, F.lit(wh.id_base(name)).cast("long") + encoded)
+    return sequential_ids(fresh, order, max(next_id(wh.table(name)), ENCODED_ID_LIMIT), id_col)
+
+
+def _per_part(rows: DataFrame, part: str, amount: Column) -> dict[int, int]:
+    return {r[0]: int(r[1]) for r in rows.groupBy(part).agg(amount).collect()}
+
+
+def load_crashes(wh: Warehouse, rows: DataFrame, vehicles: DataFrame) -> tuple[dict[int, PartOutcome], DataFrame, DataFrame]:
+    """Match the crash rows of all parts (``seq``) with the warehouse.
+
+    Known keys are skipped, never updated. A part is rejected whole if a key part is null or
+    a key that is new by its turn occurs twice. Returns the outcome per part, the accepted rows with
+    their id, and the crashes that these rows or ``vehicles`` name: (st_case, year, accident_id, born), where
+    ``born`` is the part that adds the crash, -1 for stored ones.
     """
-    target = wh.table("vehicle")
-    accident = accident if accident is not None else wh.table("accident")
-    # Both are bounded by the unit's size (semi-joined to its keys) and kept for the write.
-    parented = rows.join(_crash_key_ids(accident, rows), ["st_case", "year"], "left").persist()
-    existing = (target.where(F.col(key[0]).isNotNull() & F.col(key[1]).isNotNull())
-                .select(*key).join(parented.select(*key), list(key), "left_semi")
-                .distinct().withColumn("known", F.lit(True)).persist())
-    try:
-        return _finish_vehicle_part(wh, unit, key, target, parented, existing)
-    finally:
-        parented.unpersist()
-        existing.unpersist()
-
-
-def _finish_vehicle_part(wh: Warehouse, unit: str, key: tuple[str, str], target: DataFrame,
-                         parented: DataFrame, existing: DataFrame) -> PartOutcome:
-    other = key[1]
-    groups = (parented.groupBy("accident_id", other).agg(F.count(F.lit(1)).alias("n"))
-              .join(existing, list(key), "left"))
-    orphan = F.col("accident_id").isNull()
-    null_part = ~orphan & F.col(other).isNull()
-    is_new = ~orphan & ~null_part & F.col("known").isNull()
-    s = groups.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).alias("rows_in"),
-        F.coalesce(F.sum(F.when(orphan, F.col("n"))), F.lit(0)).alias("orphans"),
-        F.coalesce(F.sum(F.when(null_part, F.col("n"))), F.lit(0)).alias("null_rows"),
-        F.count_if(is_new & (F.col("n") >= 2)).alias("repeated_new"),
-        F.count_if(is_new).alias("new_keys"),
-        F.coalesce(F.sum(F.when(F.col("known"), F.col("n"))), F.lit(0)).alias("skipped"),
-        F.min(F.when(is_new, F.col("accident_id"))).alias("parent_lo"),
-        F.max(F.when(is_new, F.col("accident_id"))).alias("parent_hi"),
-        F.min(F.when(is_new, F.col(other))).alias("no_lo"),
-        F.max(F.when(is_new, F.col(other))).alias("no_hi")).first()
-    if s.null_rows > 0 or s.repeated_new > 0:
-        return PartOutcome("vehicle", "rejected", s.rows_in, 0, 0, s.orphans)
-    if s.new_keys:
-        fresh = (parented.where(F.col("accident_id").isNotNull())
-                 .join(existing, list(key), "left_anti"))
-        # crash id * 10^4 + vehicle number is injective for vehicle numbers below 10^4.
-        numeric = key[1] == "veh_no"
-        fits = (numeric and s.parent_lo >= 0 and 0 <= s.no_lo and s.no_hi < VEHICLE_FACTOR
-                and wh.id_base("vehicle") + (s.parent_hi + 1) * VEHICLE_FACTOR < ENCODED_ID_LIMIT)
-        encoded = (F.col("accident_id").cast("long") * VEHICLE_FACTOR + F.col(other).cast("long")
-                   if numeric else None)
-        with_ids = _with_ids(wh, "vehicle", fresh, encoded, fits, list(key))
-        wh.write_unit("vehicle", unit, _conformed(with_ids, target))
-    return PartOutcome("vehicle", "loaded", s.rows_in, s.new_keys, s.skipped, s.orphans)
+    key = ["st_case", "year"]
+    stored = wh.keep("stored-crashes", _crash_key_ids(wh.table("accident"), rows.select(*key).union(vehicles.select(*key))))
+    broken = F.col("st_case").isNull() | F.col("year").isNull()
+    keys = wh.keep("crash-keys", rows.groupBy("seq", *key).agg(F.count(F.lit(1)).alias("n")).join(stored, key, "left").select(
+        "seq", *key, "n", "accident_id", F.col("accident_id").isNotNull().alias("known"), broken.alias("broken")))
+    rejected, born = rejected_parts(keys, key)
+    # year * 10^10 + case number is injective for non-negative int case numbers.
+    room = F.col("year") < (ENCODED_ID_LIMIT - wh.id_base("accident")) // CASE_FACTOR - 1
+    with_ids = _new_ids(wh, "accident", wh.keep("new-crashes", born), "accident_id",
+                        F.col("year").cast("long") * CASE_FACTOR + F.col("st_case").cast("long"),
+                        [F.col("st_case") >= 0, F.col("year") >= 0, room], ["year", "st_case"])
+    old = stored.withColumn("born", F.lit(-1))
+    crashes = wh.keep("crashes", old.unionByName(with_ids.select(*key, "accident_id", F.col("born").cast("int"))))
+    total, inserted = _per_part(keys, "seq", F.sum("n")), _per_part(crashes, "born", F.count(F.lit(1)))
+    outcomes = {seq: PartOutcome("accident", "rejected", n, 0, 0, 0) if seq in rejected else
+                PartOutcome("accident", "loaded", n, inserted.get(seq, 0), n - inserted.get(seq, 0), 0) for seq, n in total.items()}
+    fresh = rows.join(crashes.select(*key, F.col("accident_id").alias("id"), F.col("born").alias("seq")), [*key, "seq"])
+    return outcomes, fresh, crashes
+
+
+def load_vehicles(wh: Warehouse, rows: DataFrame, crashes: DataFrame) -> tuple[dict[int, PartOutcome], DataFrame]:
+    """Match the vehicle rows of all parts with their crashes and the warehouse.
+
+    A row's parent is the crash with its ``(st_case, year)`` that is stored by its turn; rows without
+    one are orphans and dropped. A part is rejected whole if a parented row has no number or a
+    new vehicle occurs twice. Returns the outcome per part and the accepted rows with their ids.
+    """
+    key = ["accident_id", "veh_no"]
+    parents = crashes.withColumnRenamed("born", "_since")
+    parented = rows.join(parents, ["st_case", "year"], "left").withColumn(
+        "accident_id", F.when(F.col("_since") <= F.col("seq"), F.col("accident_id"))).drop("_since")
+    parts = parented.groupBy("seq", *key).agg(F.count(F.lit(1)).alias("n"))
+    named = crashes.where("born = -1").select("accident_id").distinct()
+    stored = (wh.table("vehicle").where(F.col("veh_no").isNotNull()).select(*key).join(named, "accident_id", "left_semi")
+              .distinct().withColumn("known", F.lit(True)))
+    keys = wh.keep("vehicle-keys", parts.join(stored, key, "left").select(
+        "seq", *key, "n", F.coalesce("known", F.lit(False)).alias("known"),
+        (F.col("accident_id").isNotNull() & F.col("veh_no").isNull()).alias("broken")))
+    rejected, born = rejected_parts(keys.where(F.col("accident_id").isNotNull()), key)
+    # crash id * 10^4 + vehicle number is injective for vehicle numbers below 10^4.
+    room = F.col("accident_id") < (ENCODED_ID_LIMIT - wh.id_base("vehicle")) // VEHICLE_FACTOR - 1
+    number = F.col("veh_no")
+    with_ids = wh.keep("new-vehicles", _new_ids(
+        wh, "vehicle", wh.keep("vehicles", born), "id", F.col("accident_id") * VEHICLE_FACTOR + number.cast("long"),
+        [F.col("accident_id") >= 0, number >= 0, number < VEHICLE_FACTOR, room], key))
+    total, inserted = _per_part(keys, "seq", F.sum("n")), _per_part(with_ids, "born", F.count(F.lit(1)))
+    orphans = _per_part(keys.where(F.col("accident_id").isNull()), "seq", F.sum("n"))
+    outcomes = {}
+    for seq, n in total.items():
+        lost, added = orphans.get(seq, 0), inserted.get(seq, 0)
+        outcomes[seq] = (PartOutcome("vehicle", "rejected", n, 0, 0, lost) if seq in rejected else
+                         PartOutcome("vehicle", "loaded", n, added, n - lost - added, lost))
+    return outcomes, parented.join(with_ids.withColumnRenamed("born", "seq"), [*key, "seq"])
+
+
+def load_units(wh: Warehouse, units: list[LedgerEntry], crash_rows: DataFrame, vehicle_rows: DataFrame,
+               without: Iterable[tuple[int, str]] = ()) -> None:
+    """Apply units in order and commit them together; their rows name them by ``seq``.
+
+    Rows are staged first, so their source is read once. ``without`` lists (seq, table name) of parts that
+    don't exist, as opposed to parts without rows.
+    """
+    if not units:
+        return
+    attempt, names = uuid.uuid4().hex[:16], wh.spark.createDataFrame([(u.seq, u.unit) for u in units], "seq int, unit string")
+    crash_stage, vehicle_stage = wh.stage("accident_stage", crash_rows), wh.stage("vehicle_stage", vehicle_rows)
+    crash_parts, new_crashes, crashes = load_crashes(wh, crash_stage, vehicle_stage)
+    vehicle_parts, new_vehicles = load_vehicles(wh, vehicle_stage, crashes)
+    for name, rows in (("accident", new_crashes), ("vehicle", new_vehicles)):
+        wh.write_units(name, _conformed(rows.join(names, "seq"), wh.base(name), "unit"), attempt)
+    missing, entries = set(without), []
+    for unit in units:
+        outcomes = tuple(PartOutcome(name, "none", 0, 0, 0, 0) if (unit.seq, name) in missing else
+                         parts.get(unit.seq, PartOutcome(name, "loaded", 0, 0, 0, 0))
+                         for name, parts in (("accident", crash_parts), ("vehicle", vehicle_parts)))
+        entries.append(replace(unit, outcomes=outcomes))
+    wh.commit(entries, attempt)
+    wh.empty_stage("accident_stage", crash_stage.schema)
+    wh.empty_stage("vehicle_stage", vehicle_stage.schema)
 
 
 def batch_sequence(accident_batch: DataFrame, vehicle_batch: DataFrame) -> list[tuple[int, object]]:
@@ -312,21 +348,10 @@ def batch_sequence(accident_batch: DataFrame, vehicle_batch: DataFrame) -> list[
 
 
 def apply_staged_batch(wh: Warehouse, seq: int, batch_id: int, crash_rows: DataFrame,
-                       vehicle_rows: DataFrame) -> list[PartOutcome]:
+                       vehicle_rows: DataFrame) -> None:
     """Apply one staged batch (crash part, then vehicle part) and commit it."""
-    unit = f"batch-{batch_id}"
-    crash_stage = wh.stage("accident_stage", crash_rows.drop("batch_id", "received_at"))
-    crash = apply_crash_part(wh, unit, crash_stage)
-    # The vehicle part sees the crashes this batch has just added.
-    staged_accident = wh.table("accident")
-    if crash.inserted:
-        staged_accident = staged_accident.unionByName(wh.unit_rows("accident", unit))
-    vehicle_stage = wh.stage("vehicle_stage", vehicle_rows.drop("batch_id", "received_at"))
-    vehicle = apply_vehicle_part(wh, unit, vehicle_stage, accident=staged_accident)
-    wh.commit(unit, seq, batch_id, [crash, vehicle])
-    wh.empty_stage("accident_stage", crash_stage.schema)
-    wh.empty_stage("vehicle_stage", vehicle_stage.schema)
-    return [crash, vehicle]
+    crash_rows, vehicle_rows = (rows.drop("batch_id", "received_at").withColumn("seq", F.lit(seq)) for rows in (crash_rows, vehicle_rows))
+    load_units(wh, [LedgerEntry(f"batch-{batch_id}", seq, batch_id)], crash_rows, vehicle_rows)
 
 
 def load_staged_batches(wh: Warehouse, accident_batch: DataFrame, vehicle_batch: DataFrame) -> DataFrame:
@@ -336,12 +361,10 @@ def load_staged_batches(wh: Warehouse, accident_batch: DataFrame, vehicle_batch:
     after completion adds nothing.
     """
     done = wh.committed_units()
-    for seq, (batch_id, _) in enumerate(batch_sequence(accident_batch, vehicle_batch)):
-        if f"batch-{batch_id}" in done:
-            continue
-        apply_staged_batch(wh, seq, batch_id,
-                           accident_batch.where(F.col("batch_id") == batch_id),
-                           vehicle_batch.where(F.col("batch_id") == batch_id))
+    pending = [LedgerEntry(f"batch-{batch_id}", seq, batch_id)
+               for seq, (batch_id, _) in enumerate(batch_sequence(accident_batch, vehicle_batch)) if f"batch-{batch_id}" not in done]
+    places = wh.spark.createDataFrame([(u.batch_id, u.seq) for u in pending], "batch_id long, seq int")
+    load_units(wh, pending, *(rows.join(places, "batch_id").drop("batch_id", "received_at") for rows in (accident_batch, vehicle_batch)))
     return batch_outcomes(wh)
 
 
@@ -389,8 +412,9 @@ def direct_load_vehicles(wh: Warehouse, vehicle_batch: DataFrame, unit: str | No
         return spark.createDataFrame([(rows, 0, 0, "loaded")], DIRECT_LOAD_SCHEMA)
     parented = stage.join(_crash_key_ids(accident, stage), ["st_case", "year"], "left")
     target = wh.table("vehicle")
-    stored = (target.where(F.col("accident_id").isNotNull() & F.col("vin").isNotNull())
-              .select("accident_id", "vin").distinct().withColumn("known", F.lit(True)))
+    named = parented.select("accident_id", "vin").distinct()
+    stored = (target.select("accident_id", "vin").join(named, ["accident_id", "vin"], "left_semi")
+              .distinct().withColumn("known", F.lit(True)))
     groups = (parented.groupBy("accident_id", "vin").agg(F.count(F.lit(1)).alias("n"))
               .join(stored, ["accident_id", "vin"], "left"))
     orphan = F.col("accident_id").isNull()
@@ -404,9 +428,10 @@ def direct_load_vehicles(wh: Warehouse, vehicle_batch: DataFrame, unit: str | No
         row = (s.rows_in, s.orphans, 0, "rejected")
     else:
         fresh = parented.join(stored, ["accident_id", "vin"], "left_anti")
-        with_ids = _with_ids(wh, "vehicle", fresh, None, False, ["accident_id", "vin", "veh_no"])
+        start = max(next_id(target), ENCODED_ID_LIMIT)
+        with_ids = sequential_ids(fresh, ["accident_id", "vin", "veh_no"], start, "id")
         wh.write_unit("vehicle", unit, _conformed(with_ids, target))
-        wh.commit(unit, 0, None, [PartOutcome("vehicle", "loaded", s.rows_in, s.new_rows, 0, 0)])
+        wh.commit([LedgerEntry(unit, 0, None, (PartOutcome("vehicle", "loaded", s.rows_in, s.new_rows, 0, 0),))])
         row = (s.rows_in, 0, s.new_rows, "loaded")
     wh.empty_stage("vehicle_stage", stage.schema)
     return spark.createDataFrame([row], DIRECT_LOAD_SCHEMA)
@@ -447,34 +472,18 @@ def backfill_release_years(wh: Warehouse, years: list[int], crash_rows: DataFram
     a None input means no readable file of that dataset. Years already
     committed are skipped, so a rerun resumes at the first unapplied year.
     """
-    accident_schema = wh.table("accident").schema
-    vehicle_schema = wh.table("vehicle").schema
-    readable = {}
-    for name, rows in (("accident", crash_rows), ("vehicle", vehicle_rows)):
-        readable[name] = set() if rows is None else {
-            r[0] for r in rows.select(year_col).distinct().collect()}
     done = wh.committed_units()
-    for seq, year in enumerate(sorted(years)):
-        unit = f"year-{year}"
-        if unit in done:
-            continue
-        outcomes = []
-        if year in readable["accident"]:
-            part = conform(crash_rows.where(F.col(year_col) == year), accident_schema)
-            outcomes.append(apply_crash_part(wh, unit, wh.stage("accident_stage", part)))
-        else:
-            outcomes.append(PartOutcome("accident", "none", 0, 0, 0, 0))
-        if year in readable["vehicle"]:
-            accident = wh.table("accident")
-            if outcomes[0].inserted:
-                accident = accident.unionByName(wh.unit_rows("accident", unit))
-            part = conform(vehicle_rows.where(F.col(year_col) == year), vehicle_schema)
-            outcomes.append(apply_vehicle_part(wh, unit, wh.stage("vehicle_stage", part), accident=accident))
-        else:
-            outcomes.append(PartOutcome("vehicle", "none", 0, 0, 0, 0))
-        wh.commit(unit, seq, year, outcomes)
-        for name, schema in (("accident", accident_schema), ("vehicle", vehicle_schema)):
-            wh.empty_stage(f"{name}_stage", schema)
+    units = [LedgerEntry(f"year-{year}", seq, year) for seq, year in enumerate(sorted(years)) if f"year-{year}" not in done]
+    places = wh.spark.createDataFrame([(u.batch_id, u.seq) for u in units], f"{year_col} int, seq int")
+    parts, without = [], []
+    for name, rows in (("accident", crash_rows), ("vehicle", vehicle_rows)):
+        target = wh.base(name).schema
+        if rows is None:
+            rows = wh.spark.createDataFrame([], T.StructType([T.StructField(year_col, T.IntegerType())]))
+        readable = {r[0] for r in rows.select(year_col).distinct().collect()}
+        without += [(u.seq, name) for u in units if u.batch_id not in readable]
+        parts.append(conform(rows.join(places, year_col), T.StructType([*target.fields, T.StructField("seq", T.IntegerType())])))
+    load_units(wh, units, *parts, without)
     committed = [f"{u}/{a}" for u, a in wh.committed().items()]
     ledger = wh.ledger().where(F.col("unit").startswith("year-")
                                & F.concat_ws("/", "unit", "attempt").isin(committed))
