@@ -12,11 +12,27 @@ VEHICLE = "vehicle"
 ACCIDENT_BATCH = "accident_batch"
 VEHICLE_BATCH = "vehicle_batch"
 CRASH_ARCHIVES = "crash_archives"
+RESTATED_ARCHIVES = "restated_archives"
 
 # Crash natural key and vehicle natural key.
 CRASH_KEY = ("st_case", "year")
 VEHICLE_KEY = ("accident_id", "veh_no")
 
+# Columns of the two warehouse tables and their types.
+ACCIDENT_TYPES = {"id": "bigint", "st_case": "int", "state": "string", "county": "string", "city": "string",
+    "year": "int", "month": "int", "day": "int", "day_week": "string", "hour": "int", "minute": "int",
+    "latitude": "double", "longitud": "double", "rur_urb": "string", "func_sys": "string",
+    "rd_owner": "string", "milept": "string", "nhs": "string", "sp_jur": "string", "harm_ev": "string",
+    "man_coll": "string", "reljct1": "string", "typ_int": "string", "rel_road": "string", "lgt_cond": "string",
+    "weather": "string", "sch_bus": "string", "drunk_dr": "int", "fatals": "int"}
+VEHICLE_TYPES = {"id": "bigint", "accident_id": "bigint", "st_case": "int", "numoccs": "string", "year": "int",
+    "month": "int", "day": "int", "hour": "int", "minute": "int", "state": "string", "harm_ev": "string",
+    "man_coll": "string", "unittype": "string", "hit_run": "string", "owner": "string", "make": "string",
+    "model": "string", "mod_year": "int", "body_typ": "string", "vin": "string", "j_knife": "int",
+    "tow_veh": "int", "haz_inv": "string", "bus_use": "string", "spec_use": "string", "trav_sp": "int",
+    "rollover": "string", "rolinloc": "string", "impact1": "string", "deformed": "string", "m_harm": "string",
+    "fire_exp": "string", "deaths": "int", "dr_drink": "string", "veh_no": "int"}
+
 # Columns whose numeric code is kept when a label column ``<x>name`` exists;
 # every other coded column is replaced by its label.
 ACCIDENT_KEEP_CODES = ("month", "day", "hour", "minute", "not_hour", "not_minute",

@@ -7,7 +7,7 @@ its crash, and gives every other driver a probability.
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -54,8 +54,11 @@ def impute_driver_drinking(features: DataFrame) -> DataFrame:
         return wanted.select(*shown, F.col("plain_share").alias("probability"))
     inputs = [c for c in features.columns if c.startswith(("vehicle_", "crash_")) and c != "vehicle_id"]
     hasher = FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=HASH_BUCKETS)
-    model = LogisticRegression(maxIter=30, regParam=0.01).fit(hasher.transform(learned).select("label", "features"))
-    scored = model.transform(hasher.transform(wanted).select(*shown, "features"))
+    fitted = LogisticRegression(maxIter=30, regParam=0.01).fit(hasher.transform(learned).select("label", "features"))
+    # A fitted model keeps a summary that refers to the session and can't always be sent to tasks; a loaded one has none.
+    path = scratch_path(features.sparkSession, "driver-drinking-model")
+    fitted.save(path)
+    scored = LogisticRegressionModel.load(path).transform(hasher.transform(wanted).select(*shown, "features"))
     return scored.select(*shown, vector_to_array("probability")[1].alias("probability"))
 
 

@@ -24,7 +24,7 @@ from functools import reduce
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -359,9 +359,10 @@ MANIFEST_SCHEMA = T.StructType([
 
 
 def ingest_release_archives(ingest: ReleaseIngest, target_year: int = 2024,
-                            out_root: str | None = None) -> DataFrame:
+                            out_root: str | None = None, by_year: bool = False) -> DataFrame:
     """Land, standardize and clean every year, write both snapshots and publish the manifest.
 
+    With ``by_year``, the cleaned snapshots are partitioned by landed year.
     Fails, writing no manifest, when no accident or no vehicle file is readable.
     """
     out_root = (out_root or f"{ingest.landing.rstrip('/')}/_snapshots").rstrip("/")
@@ -371,11 +372,10 @@ def ingest_release_archives(ingest: ReleaseIngest, target_year: int = 2024,
         if std is None:
             raise ValueError(f"no readable {dataset} file in the release archives")
         write_csv_snapshot(visible(std), f"{out_root}/standardized/{dataset}")
-        cleaned = visible(clean(std, dataset))
-        obs = Observation(f"{dataset}_rows")
+        cleaned = clean(std, dataset) if by_year else visible(clean(std, dataset))
         path = f"{out_root}/cleaned/{dataset}"
-        write_csv_snapshot(cleaned.observe(obs, F.count(F.lit(1)).alias("rows")), path)
-        counts[dataset], paths[dataset] = int(obs.get["rows"]), path
+        write_csv_snapshot(cleaned, path, partition_by=LANDED_YEAR if by_year else None)
+        counts[dataset], paths[dataset] = read_csv_snapshot(ingest.spark, path, cleaned.schema).count(), path
     row = (dt.datetime.now(dt.timezone.utc), int(target_year),
            counts["accident"], counts["vehicle"], paths["accident"], paths["vehicle"])
     save_skipped_files(ingest, f"{out_root}/skipped")

@@ -1,14 +1,14 @@
 """Warehouse maintenance: bootstrap empty tables, cascade deletes, layout by year.
 
-Each job writes new snapshots rather than changing files in place, and counts
-rows with observed metrics during the write itself, so no extra pass is made.
+Each job writes new snapshots rather than changing files in place. Rows are counted
+in the written files, whose footers hold the counts, so a repeated task changes no count.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,25 +32,17 @@ def cascade_delete_crashes(accident: DataFrame, vehicle: DataFrame, out_root: st
     Writes new snapshots ``<out_root>/accident`` and ``<out_root>/vehicle``
     (existing paths are refused, never replaced).
     """
-    years = [int(y) for y in years]
+    spark, years = accident.sparkSession, [int(y) for y in years]
     doomed = F.col("year").isin(years)
     removed_ids = accident.where(doomed).select(F.col("id").alias("accident_id")).distinct()
+    kept = {"accident": accident.where(~doomed | F.col("year").isNull()),
+            "vehicle": vehicle.join(removed_ids, "accident_id", "left_anti")}
     out = []
-    a_before, a_after = Observation("accident_before"), Observation("accident_after")
-    (accident.observe(a_before, F.count(F.lit(1)).alias("rows"))
-     .where(~doomed | F.col("year").isNull())
-     .observe(a_after, F.count(F.lit(1)).alias("rows"))
-     .write.mode("errorifexists").parquet(f"{out_root}/accident"))
-    out.append(("accident", a_before.get["rows"], a_before.get["rows"] - a_after.get["rows"],
-                a_after.get["rows"]))
-    v_before, v_after = Observation("vehicle_before"), Observation("vehicle_after")
-    (vehicle.observe(v_before, F.count(F.lit(1)).alias("rows"))
-     .join(removed_ids, "accident_id", "left_anti")
-     .observe(v_after, F.count(F.lit(1)).alias("rows"))
-     .write.mode("errorifexists").parquet(f"{out_root}/vehicle"))
-    out.append(("vehicle", v_before.get["rows"], v_before.get["rows"] - v_after.get["rows"],
-                v_after.get["rows"]))
-    return accident.sparkSession.createDataFrame(out, TABLE_COUNTS_SCHEMA)
+    for name, source in (("accident", accident), ("vehicle", vehicle)):
+        kept[name].write.mode("errorifexists").parquet(f"{out_root}/{name}")
+        before, after = source.count(), spark.read.parquet(f"{out_root}/{name}").count()
+        out.append((name, before, before - after, after))
+    return spark.createDataFrame(out, TABLE_COUNTS_SCHEMA)
 
 
 def cluster_by_year(df: DataFrame, path: str, parts: int | None = None) -> None:

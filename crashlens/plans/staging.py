@@ -1,5 +1,8 @@
 """Staging views: typed, renamed projections of the warehouse tables.
 
+Columns are looked up in the table at hand: a column that it lacks counts as null in
+every row, so the models also run on tables built from releases alone.
+
 Every crash-level model starts from ``stg_accident`` and every vehicle-level
 model from ``stg_vehicle``. Both are single projections, so Catalyst prunes the
 columns a model does not use straight down to the Parquet scan.
@@ -10,9 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.datasets import TRIPPED_ROLLOVER
+from crashlens.datasets import ACCIDENT_TYPES, TRIPPED_ROLLOVER, VEHICLE_TYPES
 from crashlens.functions import code_flag, label_flag, lenient_int, yes_flag
-from crashlens.sources.tables import CrashTables
+from crashlens.sources.tables import CrashTables, with_types
 
 STG_ACCIDENT_COLUMNS = (
     "accident_id", "st_case", "state", "county", "city", "accident_year", "month", "day",
@@ -39,7 +42,7 @@ def stg_accident(accident: DataFrame) -> DataFrame:
     integer when its text is one, else null.
     """
     c = F.col
-    return accident.select(
+    return with_types(accident, ACCIDENT_TYPES).select(
         c("id").cast("long").alias("accident_id"),
         c("st_case").cast("int").alias("st_case"),
         c("state"), c("county"), c("city"),
@@ -73,7 +76,7 @@ def stg_vehicle(vehicle: DataFrame) -> DataFrame:
     yes-flags are never null; code flags keep null; deaths keep negatives.
     """
     c = F.col
-    return vehicle.select(
+    return with_types(vehicle, VEHICLE_TYPES).select(
         c("id").cast("long").alias("vehicle_id"),
         c("accident_id").cast("long").alias("accident_id"),
         c("st_case").cast("int").alias("st_case"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crashlens import datasets as ds
 
@@ -21,6 +22,17 @@ def read_table(spark: SparkSession, root: str, name: str,
     return df.select(*columns) if columns else df
 
 
+def with_types(df: DataFrame, types: dict[str, str]) -> DataFrame:
+    """``df`` with all columns that ``types`` names, as those types; absent columns are null in every row.
+
+    Text that is not a number becomes null as one. Columns that are right already stay untouched.
+    """
+    present = dict(df.dtypes)
+    changed = {name: F.col(name).try_cast(kind) if name in present else F.lit(None).cast(kind)
+               for name, kind in types.items() if present.get(name) != kind}
+    return df.withColumns(changed) if changed else df
+
+
 @dataclass(frozen=True)
 class CrashTables:
     """The crash warehouse: loaded tables, staged arrivals and release archives."""
@@ -47,3 +59,7 @@ class CrashTables:
     @property
     def crash_archives(self) -> DataFrame:
         return read_table(self.spark, self.root, ds.CRASH_ARCHIVES)
+
+    @property
+    def restated_archives(self) -> DataFrame:
+        return read_table(self.spark, self.root, ds.RESTATED_ARCHIVES)

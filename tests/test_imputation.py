@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from conftest import data_root
@@ -26,3 +27,11 @@ def test_nothing_known_gives_no_estimate(spark):
     tables = CrashTables(spark, data_root("sf0.001"))
     features = driver_features(tables.accident, tables.vehicle).withColumn("label", F.lit(None).cast("double"))
     assert impute_driver_drinking(features).where("probability is not null").count() == 0
+
+
+def test_works_after_an_observed_write(spark):
+    observed = spark.range(5).observe(Observation("made_up_rows"), F.count(F.lit(1)).alias("rows"))
+    observed.write.format("noop").mode("overwrite").save()
+    tables = CrashTables(spark, data_root("sf0.001"))
+    estimates = impute_driver_drinking(driver_features(tables.accident, tables.vehicle))
+    assert estimates.where("probability between 0 and 1").count() == estimates.count() > 0
