@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.llm import mixing, ngram_join, packing, quality_rules, toxicity
-from crashlens.llm.common import saved
+from crashlens.session import saved
 from crashlens.sources.tables import read_table
 
 

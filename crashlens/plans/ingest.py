@@ -22,7 +22,7 @@ import datetime as dt
 import uuid
 from functools import reduce
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,8 +42,9 @@ from crashlens.sources.landed_csv import (
     FILE,
     LandedFile,
     decode_labels,
+    doubtful_files,
     group_by_header,
-    malformed_files,
+    malformed_years,
     missing_to_null,
     read_header_group,
 )
@@ -87,11 +88,11 @@ def standardize_plan(header: Sequence[str], dataset: str) -> list[tuple[str, Col
             names.append("model")
     plan = [(dst, exprs[src]) for dst, src in decode_labels(names, KEEP_CODES[dataset])]
     if dataset == "vehicle":
-        plan = [(n, e) for n, e in plan if n != "year"] + [("year", _landed_year().cast("string"))]
+        plan = [(n, e) for n, e in plan if n != "year"] + [("year", landed_year().cast("string"))]
     return plan
 
 
-def _landed_year() -> Column:
+def landed_year() -> Column:
     return F.regexp_extract(F.col(FILE), _YEAR_IN_PATH, 1).cast("int")
 
 
@@ -113,7 +114,7 @@ def standardize_groups(spark: SparkSession, groups: Sequence[Sequence[LandedFile
         exprs = dict(plan)
         raw = read_header_group(spark, files)
         parts.append(raw.select(*[(exprs[c] if c in exprs else F.lit(None).cast("string")).alias(c)
-                                  for c in columns], _landed_year().alias(LANDED_YEAR)))
+                                  for c in columns], landed_year().alias(LANDED_YEAR)))
     return reduce(DataFrame.union, parts)
 
 
@@ -126,6 +127,7 @@ class ReleaseIngest:
     landing: str
     _members: DataFrame | None = field(default=None, repr=False)
     _bad_years: dict[str, set[int]] = field(default_factory=dict, repr=False)
+    _line_breaks: dict[str, set[int]] = field(default_factory=dict, repr=False)
     _standardized: dict[str, DataFrame] = field(default_factory=dict, repr=False)
 
     @classmethod
@@ -159,16 +161,17 @@ class ReleaseIngest:
     def bad_years(self, dataset: str) -> set[int]:
         """Landed years whose file of ``dataset`` is malformed and skipped."""
         if dataset not in self._bad_years:
-            groups = group_by_header(self.landed_files(dataset))
-            bad = malformed_files(self.spark, groups)
-            years = bad.select(F.regexp_extract(FILE, _YEAR_IN_PATH, 1).cast("int").alias("y")).collect()
-            repeated = {f.year for group in groups for f in group if len({*f.header}) < len(f.header)}
-            self._bad_years[dataset] = {r.y for r in years} | repeated
+            files = self.landed_files(dataset)
+            doubts = doubtful_files(self.spark, group_by_header(files))
+            years = {r.y for r in doubts.select(F.regexp_extract(FILE, _YEAR_IN_PATH, 1).cast("int").alias("y")).collect()}
+            bad = malformed_years(self.spark, [f for f in files if f.year in years])
+            self._line_breaks[dataset] = years - bad
+            self._bad_years[dataset] = bad | {f.year for f in files if len({*f.header}) < len(f.header)}
         return self._bad_years[dataset]
 
     def readable_files(self, dataset: str) -> list[LandedFile]:
         bad = self.bad_years(dataset)
-        return [f for f in self.landed_files(dataset) if f.year not in bad]
+        return [replace(f, line_breaks=f.year in self._line_breaks[dataset]) for f in self.landed_files(dataset) if f.year not in bad]
 
     # -- standardize -----------------------------------------------------
     def standardized(self, dataset: str) -> DataFrame | None:

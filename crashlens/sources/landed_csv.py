@@ -7,31 +7,45 @@ header (captured when they were landed) and each group is read with a
 positional all-text schema built from that header. Groups are then unioned by
 column name.
 
-A file is skipped whole when a line has more fields than its header or broken
-quoting; short lines are kept and padded with nulls.
+A file is skipped whole when a record has more fields than its header or broken
+quoting; short records are kept and padded with nulls. Quoted text may hold line
+breaks, which are read as one newline character each. Files that have such text are few; they are told by a scan of all lines and are
+then judged, and later read, record by record.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import csv
+import io
+import re
+import sys
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crashlens.datasets import MISSING_TOKENS, RELEASE_ENCODING
+from crashlens.session import qualified_path
+
+# Executors need no installed copy of this module, see ``sources.archives``.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 FILE = "_file"
 
 
 @dataclass(frozen=True)
 class LandedFile:
-    """A landed file: its path, release year and cleaned header names."""
+    """A landed file: its path, release year, cleaned header names and whether quoted text has line breaks."""
 
     path: str
     year: int
     header: tuple[str, ...]
+    line_breaks: bool = False
 
 
 def _schema(header: Sequence[str]) -> T.StructType:
@@ -47,9 +61,16 @@ def read_header_group(spark: SparkSession, files: Sequence[LandedFile]) -> DataF
     Column ``_c<i>`` holds the i-th header column; names are applied later so
     that duplicate or odd header names never confuse the reader.
     """
-    header = files[0].header
-    return (spark.read.schema(_schema(header))
+    parts = []
+    for line_breaks in sorted({f.line_breaks for f in files}):
+        parts.append(_read(spark, [f for f in files if f.line_breaks == line_breaks], line_breaks))
+    return reduce(DataFrame.union, parts)
+
+
+def _read(spark: SparkSession, files: Sequence[LandedFile], line_breaks: bool) -> DataFrame:
+    return (spark.read.schema(_schema(files[0].header))
             .option("header", True)
+            .option("multiLine", line_breaks)
             .option("encoding", RELEASE_ENCODING)
             .option("mode", "PERMISSIVE")
             .option("enforceSchema", True)
@@ -69,8 +90,8 @@ def _broken_quoting(raw: Column) -> Column:
     return F.contains(F.regexp_replace(raw, r'"[^"]*"', ""), F.lit('"'))
 
 
-def malformed_files(spark: SparkSession, groups: Iterable[Sequence[LandedFile]]) -> DataFrame:
-    """Paths (``_file``) of landed files holding a line with extra fields or broken quoting.
+def doubtful_files(spark: SparkSession, groups: Iterable[Sequence[LandedFile]]) -> DataFrame:
+    """Paths (``_file``) of landed files with a line that has extra fields or an open quote.
 
     All files are read in one plain-text scan: fields are counted as commas
     outside complete quoted sections (no CSV parser state needed) and compared
@@ -88,6 +109,50 @@ def malformed_files(spark: SparkSession, groups: Iterable[Sequence[LandedFile]])
             .where(F.col("bad_lines") > 0).select(FILE))
 
 
+_QUOTED = re.compile(r'"[^"]*"')
+
+
+def broken_records(lines: Iterable[str], width: int) -> bool:
+    """Whether a CSV record has more than ``width`` fields or a quote that is not part of quoted text."""
+    csv.field_size_limit(1 << 30)
+    taken: list[str] = []
+
+    def noted() -> Iterator[str]:
+        for line in lines:
+            taken.append(line)
+            yield line
+
+    try:
+        for record in csv.reader(noted(), strict=True):
+            if len(record) > width or '"' in _QUOTED.sub("", "".join(taken)):
+                return True
+            taken.clear()
+    except csv.Error:
+        return True
+    return False
+
+
+def malformed_years(spark: SparkSession, files: Sequence[LandedFile]) -> set[int]:
+    """Years of those ``files`` that have a broken record. Each file is a task, which reads it as a stream."""
+    if not files:
+        return set()
+
+    def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        from pyarrow import fs
+
+        for batch in batches:
+            bad = []
+            for row in batch.itertuples(index=False):
+                system, path = fs.FileSystem.from_uri(row.path)
+                with system.open_input_stream(path) as stream, io.TextIOWrapper(stream, RELEASE_ENCODING, newline="") as text:
+                    bad.append(broken_records(text, row.width))
+            yield pd.DataFrame({"year": batch["year"][bad]})
+
+    rows = [(qualified_path(spark, f.path), f.year, len(f.header)) for f in files]
+    listed = spark.createDataFrame(rows, "path string, year int, width int").repartition(len(rows), "path")
+    return {r.year for r in listed.mapInPandas(judge, "year int").collect()}
+
+
 def _sql_text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 

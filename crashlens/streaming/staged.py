@@ -59,44 +59,43 @@ def _epoch_path(root: str, epoch: int, run_id: str) -> str:
 COUNT_SCHEMA = T.StructType([
     T.StructField("year", T.IntegerType()),
     T.StructField("rows_received", T.LongType()),
+    T.StructField("distinct_cases", T.LongType()),
     T.StructField("null_key_rows", T.LongType()),
 ])
-KEY_SCHEMA = T.StructType([T.StructField("year", T.IntegerType()), T.StructField("st_case", T.IntegerType())])
 
 
 def crash_counts(state_root: str, spark: SparkSession) -> DataFrame:
-    """Current per-year counts from every epoch written so far."""
-    counts = _epochs(spark, f"{state_root}/counts", COUNT_SCHEMA).groupBy("year").agg(
-        F.sum("rows_received").cast("long").alias("rows_received"),
-        F.sum("null_key_rows").cast("long").alias("null_key_rows"))
-    cases = _epochs(spark, f"{state_root}/keys", KEY_SCHEMA).groupBy("year").agg(
-        F.count_distinct("st_case").alias("distinct_cases"))
-    return (counts.join(cases, "year", "left")
-            .select("year", "rows_received",
-                    F.coalesce(F.col("distinct_cases"), F.lit(0)).cast("long").alias("distinct_cases"),
-                    "null_key_rows"))
+    """Current per-year counts: the sums of what each epoch added, a row per year and epoch."""
+    added = _epochs(spark, f"{state_root}/rows", COUNT_SCHEMA).unionByName(_epochs(spark, f"{state_root}/cases", COUNT_SCHEMA))
+    return added.groupBy("year").agg(*[F.sum(c).alias(c) for c in COUNT_SCHEMA.fieldNames()[1:]])
 
 
 def stream_crash_counts_by_year(spark: SparkSession, crash_stream: DataFrame, state_root: str,
                                 checkpoint: str) -> DataFrame:
     """Running rows, distinct case numbers and null-key rows per crash year.
 
-    Each epoch writes its own per-year partial counts and its distinct
-    (year, case) keys; the distinct count is taken over all epochs' keys.
+    Two queries read only new rows. One counts them. The other passes on case numbers that it
+    hasn't met in a year yet; Spark keeps those it has in its state store, across restarts. Every
+    epoch adds one small row per year.
     """
-    run_id = uuid.uuid4().hex[:16]
-
-    def per_epoch(df: DataFrame, epoch: int) -> None:
-        (df.groupBy("year").agg(F.count(F.lit(1)).alias("rows_received"),
-                                F.count_if(F.col("st_case").isNull()).alias("null_key_rows"))
-         .write.mode("errorifexists").parquet(_epoch_path(f"{state_root}/counts", epoch, run_id)))
-        (df.where(F.col("st_case").isNotNull()).select("year", "st_case").distinct()
-         .write.mode("errorifexists").parquet(_epoch_path(f"{state_root}/keys", epoch, run_id)))
-
-    query = (crash_stream.writeStream.foreachBatch(per_epoch)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    run_id, none = uuid.uuid4().hex[:16], F.lit(0).cast("long")
+    case = F.col("st_case").isNotNull()
+    parts = {
+        "rows": (crash_stream.select("year", "st_case"),
+                 {"rows_received": F.count(F.lit(1)), "distinct_cases": none, "null_key_rows": F.count_if(~case)}),
+        "cases": (crash_stream.where(case).select("year", "st_case").dropDuplicates(["year", "st_case"]),
+                  {"rows_received": none, "distinct_cases": F.count(F.lit(1)), "null_key_rows": none}),
+    }
+    queries = []
+    for name, (rows, counts) in parts.items():
+        def add(df: DataFrame, epoch: int, name: str = name, counts: dict = counts) -> None:
+            totals = df.groupBy("year").agg(*[c.alias(n) for n, c in counts.items()])
+            totals.coalesce(1).write.mode("errorifexists").parquet(_epoch_path(f"{state_root}/{name}", epoch, run_id))
+
+        queries.append(rows.writeStream.foreachBatch(add).option("checkpointLocation", f"{checkpoint}/{name}")
+                       .trigger(availableNow=True).start())
+    for query in queries:
+        query.awaitTermination()
     return crash_counts(state_root, spark)
 
 

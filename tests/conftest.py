@@ -6,6 +6,7 @@ import os
 
 import duckdb
 import pytest
+from pyspark.sql import Row
 
 from crashlens.session import build_session
 
@@ -32,8 +33,15 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def plain(value):
+    """Nested rows as dictionaries, as DuckDB gives them."""
+    if isinstance(value, Row):
+        return {k: plain(v) for k, v in value.asDict().items()}
+    return [plain(v) for v in value] if isinstance(value, list) else value
+
+
 def rows_of(df) -> list[tuple]:
-    return [tuple(r) for r in df.collect()]
+    return [tuple(map(plain, r)) for r in df.collect()]
 
 
 def _row_key(row: tuple) -> tuple:

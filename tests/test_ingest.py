@@ -160,3 +160,15 @@ def test_release_vs_warehouse_diff(spark, run):
     got = {(r.release_year, r.state.lower().rstrip()): tuple(r)[2:] for r in
            ig.release_vs_warehouse_diff(run.cleaned("accident"), stored).collect()}
     assert got == {(2022, "texas"): (1, 0, 0, 0), (2023, "ohio"): (1, 1, 1, 1)}
+
+
+def test_quoted_line_breaks_are_read_and_open_quotes_reported(spark):
+    """Made-up files: one with valid breaks and commas in quoted text, one with a quote that never closes."""
+    good = csv("ST_CASE,YEAR,CITY,CITYNAME,FATALS", '1,2022,5,"New\r\nTown, ""East""",1', "2,2022,6,Plain,2", '3,2022,7,"Two\nlines",3')
+    bad = csv("ST_CASE,YEAR,CITY,CITYNAME,FATALS", '1,2023,5,"Open,1', "2,2023,6,Plain,2")
+    when = dt.datetime(2024, 1, 1)
+    archives = spark.createDataFrame([(i, 2021 + i, f"r{i}.zip", when, zip_of([("accident.csv", data)])) for i, data in ((1, good), (2, bad))], ARCHIVE_SCHEMA)
+    run = ig.ReleaseIngest.start(spark, archives, tempfile.mkdtemp(prefix="landing-"))
+    assert {(r.archive_name, r.reason) for r in ig.report_unreadable_files(run).collect()} == {("r2.zip", "malformed")}
+    rows = {r.st_case: (r.city, r.fatals) for r in run.standardized("accident").collect()}
+    assert rows == {"1": ('New\nTown, "East"', "1"), "2": ("Plain", "2"), "3": ("Two\nlines", "3")}

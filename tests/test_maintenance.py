@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from conftest import data_root
-from crashlens.plans import approximate, maintenance, refresh
+from crashlens.plans import approximate, lookups, maintenance, refresh
 from crashlens.plans.intermediate import staged
 from crashlens.plans.marts import mrt_top_states
 
@@ -83,3 +83,17 @@ def test_distinct_vins_estimate_within_tolerance(spark):
     assert set(got) == set(veh.year.unique())
     for year, n in exact.items():
         assert abs(got[year] - n) <= (2 if n < 40 else 0.05 * n)
+
+
+def test_lookup_reads_only_wanted_years_and_row_groups(spark):
+    accident, vehicle, acc, _ = tables(spark, "sf0.01")
+    out = tempfile.mkdtemp(prefix="cluster-") + "/snap"
+    maintenance.cluster_warehouse_by_year(accident, vehicle, out)
+    laid_out = [spark.read.parquet(f"{out}/{name}") for name in ("accident", "vehicle")]
+    some = acc[acc.year == 2019].head(3)
+    wanted = spark.createDataFrame([(7, int(r.st_case), 2019) for r in some.itertuples()], "batch_id long, st_case int, year int")
+    found = lookups.fetch_crash_files(*laid_out, wanted)
+    assert {r.accident_id for r in found.collect()} == set(some.id)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("dynamicpruningexpression") >= 2
+    assert f"GreaterThanOrEqual(st_case,{some.st_case.min()})" in plan

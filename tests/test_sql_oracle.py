@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import data_root, duck, rows_of, same_rows
-from crashlens.plans import arrivals, facts, history, intermediate, marts, profiles, quality, reports, staging
+from crashlens.plans import arrivals, facts, history, intermediate, lookups, marts, profiles, quality, reports, staging
 
 CASES = [
     (staging.build_stg_accident, staging.STG_ACCIDENT_SQL),
@@ -48,6 +48,7 @@ CASES = [
     (reports.build_fatality_conditions_cube, reports.FATALITY_CONDITIONS_CUBE_SQL),
     (arrivals.build_relink_orphan_vehicles, arrivals.RELINK_ORPHAN_VEHICLES_SQL),
     (history.build_crash_version_history, history.CRASH_VERSION_HISTORY_SQL),
+    (lookups.build_fetch_crash_files, lookups.FETCH_CRASH_FILES_SQL),
     (profiles.build_profile_warehouse_by_year, profiles.PROFILE_WAREHOUSE_BY_YEAR_SQL),
 ]
 
