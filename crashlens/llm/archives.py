@@ -19,8 +19,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.llm.common import saved
-from crashlens.session import scratch_path
+from crashlens.session import saved, scratch_path
 from crashlens.sources.tables import read_table
 
 MAX_FILE_BYTES = 1 << 30

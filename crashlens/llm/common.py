@@ -1,4 +1,4 @@
-"""Helpers shared by the text operators: saved tables and running totals."""
+"""Helpers shared by the text operators: running totals, small batches and word codes."""
 
 from __future__ import annotations
 
@@ -7,25 +7,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crashlens.session import scratch_path
-
 # Words are runs of characters other than the six ASCII white-space characters.
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def saved(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once to the shared folder and read back.
-
-    Later steps then start from files that outlive any executor.
-    """
-    path = scratch_path(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def running_total(df: DataFrame, group: list[str], cell: str, order: list[Column],
                   amount: str, name: str, ties_together: bool = False) -> DataFrame:
     """Adds ``name``: the sum of ``amount`` over earlier rows of the group and the row itself.

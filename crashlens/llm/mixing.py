@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crashlens.llm.common import WORD, running_total, saved
+from crashlens.llm.common import WORD, running_total
+from crashlens.session import saved
 from crashlens.sources.tables import read_table
 
 CELL_ROWS = 20_000

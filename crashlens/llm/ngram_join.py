@@ -24,8 +24,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from crashlens.llm.common import WordCodes, distinct, list_array, saved, small_batches, window_codes
-from crashlens.llm.components import components
+from crashlens.llm.common import WordCodes, distinct, list_array, small_batches, window_codes
+from crashlens.operators.components import components
+from crashlens.session import saved
 from crashlens.sources.tables import read_table
 
 CHUNK = 1 << 16

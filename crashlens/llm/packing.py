@@ -14,8 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.llm.common import running_total, saved
+from crashlens.llm.common import running_total
 from crashlens.llm.token_files import ChunkEncoder, default_tokenizer
+from crashlens.session import saved
 from crashlens.sources.tables import read_table
 
 MAX_LENGTH = 2_048

@@ -15,8 +15,7 @@ from conftest import data_root
 from pyspark.sql import functions as F
 
 from crashlens.llm import mixing, ngram_join, packing, page_text, quality_rules, token_files, toxicity
-from crashlens.llm.common import saved
-from crashlens.session import scratch_path
+from crashlens.session import saved, scratch_path
 
 ODD_TEXTS = [None, "", " \n\t", "one", "One  two", "a b c d", "A B C D", "a b c d e f g h i j", " x   y", "<|endoftext|> hi", "é" * 3_000,
              "word " * 5_000, "same line\nsame line\n\nsame line", "!!", "tab\there"]

@@ -8,8 +8,7 @@ import hashlib
 import pytest
 
 from crashlens.llm import archives, url_filter
-from crashlens.llm.common import saved
-from crashlens.session import scratch_path
+from crashlens.session import saved, scratch_path
 
 
 def test_url_rules(spark):
