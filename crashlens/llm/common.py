@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # Words are runs of characters other than the six ASCII white-space characters.
@@ -37,6 +37,17 @@ def running_total(df: DataFrame, group: list[str], cell: str, order: list[Column
         "_before", *(f"_k{i}" for i in range(len(keys))))
 
 
+def hand_over_in_parts(spark: SparkSession, rows: int = 1_000) -> None:
+    """Lets the session pass at most ``rows`` rows at once to Python, from now on.
+
+    Spark's usual 10,000 rows are too many for long texts: every Python worker and the
+    executor hold a batch each, and some stages have several workers per task.
+    """
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(key)) <= rows:
+        spark.conf.set(key, str(rows))
+
+
 def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 1_000) -> Iterator[pa.RecordBatch]:
     """The same rows in parts of at most ``rows``, so that what a task makes of one part stays small."""
     for batch in batches:

@@ -7,14 +7,17 @@ that need the least padding in total.
 
 from __future__ import annotations
 
+import base64
+import re
 from collections.abc import Iterator
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.llm.common import running_total
+from crashlens.llm.common import hand_over_in_parts, running_total
 from crashlens.llm.token_files import ChunkEncoder, default_tokenizer
 from crashlens.session import saved
 from crashlens.sources.tables import read_table
@@ -60,12 +63,39 @@ def bucket_lengths(histogram: dict[int, int], buckets: int) -> list[int]:
     return out[::-1]
 
 
+class TokenCounter:
+    """Counts the tokens of texts. Two libraries know the same vocabulary.
+
+    The one that reads ``.tiktoken`` files counts several times as fast, but its pattern search runs
+    out of stack in very long white space, so the other one counts texts with that.
+    """
+
+    SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+    LONG_SPACE = re.compile(r"\s{10000}")
+
+    def __init__(self, tokenizer_file: str):
+        from tiktoken import Encoding
+
+        self.whole = ChunkEncoder(tokenizer_file, None)
+        with Path(tokenizer_file).with_suffix(".tiktoken").open("rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.fast = Encoding("ranks", pat_str=self.SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+    def __call__(self, text: str | None) -> int:
+        """The tokens of the whole text and its end id."""
+        if not text:
+            return 1
+        if self.LONG_SPACE.search(text):
+            return len(self.whole(text)) // self.whole.dtype.itemsize + 1
+        return len(self.fast.encode_ordinary(text)) + 1
+
+
 def token_lengths(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """(doc_id, tokens) of every row, the end id included; a null text has the end id alone."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = ChunkEncoder(tokenizer_file)
+        tokens = TokenCounter(tokenizer_file)
         for batch in batches:
-            sizes = [len(encode(text.as_py())) // encode.dtype.itemsize for text in batch.column(1)]
+            sizes = [tokens(text.as_py()) for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64())], names=["doc_id", "tokens"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(count, "doc_id long, tokens long")
@@ -101,7 +131,11 @@ def pack(spark: SparkSession, lengths: DataFrame, max_length: int = MAX_LENGTH,
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
-    """The batch places of all pieces of all documents."""
+    """The batch places of all pieces of all documents.
+
+    ``tokenizer_file`` is a ``.json`` file that has the same vocabulary beside it as ``.tiktoken``.
+    """
+    hand_over_in_parts(spark)
     lengths = saved(spark, token_lengths(docs, tokenizer_file or default_tokenizer()), "token-lengths")
     return pack(spark, lengths)
 

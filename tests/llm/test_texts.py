@@ -149,6 +149,14 @@ def test_mix_keeps_one_shuffled_order(spark):
     assert max(size for size, taken in sizes if not taken) > min(size for size, taken in sizes if taken)
 
 
+def test_token_counts_equal_the_encoder(spark):
+    texts = [None, "", " ", "One, two  three.\n\n It's <|endoftext> 4You", "x" * 50_000, " " * 60_000 + "end", "!" * 9_000, "é\u00a0ü " * 5_000]
+    encode = token_files.ChunkEncoder(token_files.default_tokenizer())
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = dict(packing.token_lengths(docs, token_files.default_tokenizer()).collect())
+    assert got == {i: len(encode(text)) // encode.dtype.itemsize for i, text in enumerate(texts)}
+
+
 def test_packing_places_every_token_with_least_padding(spark):
     histogram = {3: 5, 4: 1, 9: 2, 10: 7, 30: 1}
     def padding(bounds):
