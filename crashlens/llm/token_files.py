@@ -22,6 +22,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,12 +30,13 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashlens.llm.common import hand_over_in_parts
 from crashlens.session import saved, scratch_path
 from crashlens.sources.tables import read_table
 
 MAGIC = b"TOKIDS01"
 NULL_KEY = np.uint64(0x6E756C6C6B657900)
-CACHED_CHUNKS = 200_000
+CACHED_CHUNKS = 1_500_000  # about 300 MB
 
 
 class ChunkEncoder:
@@ -55,7 +57,7 @@ class ChunkEncoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.end = b"" if end_id is None else np.array([end_id], self.dtype).tobytes()
-        self.chunks: dict[str, bytes] = {}
+        self.chunks: dict[str, bytes] = {}  # by what follows the space
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         encode = getattr(self.tokenizer, "encode_batch_fast", self.tokenizer.encode_batch)
@@ -68,15 +70,21 @@ class ChunkEncoder:
         if self.WHOLE.search(text):
             return self._encode([text])[0] + self.end
         first, *rest = text.split(" ")
-        rest = [" " + chunk for chunk in rest]
-        known = self.chunks
-        new = [chunk for chunk in {first, *rest} if chunk not in known]
-        if new:
-            if len(known) + len(new) > CACHED_CHUNKS:
-                known.clear()
-                new = list({first, *rest})
-            known.update(zip(new, self._encode(new)))
-        return b"".join([known[first], *map(known.__getitem__, rest), self.end])
+        ids = list(map(self.chunks.get, rest))
+        if None in ids:
+            new = list({chunk for chunk, known in zip(rest, ids) if known is None})
+            if len(self.chunks) + len(new) > CACHED_CHUNKS:
+                self.chunks.clear()
+                new = list({*rest})
+            self.chunks.update(zip(new, self._encode([f" {chunk}" for chunk in new])))
+            ids = map(self.chunks.__getitem__, rest)
+        return b"".join([*self._encode([first]), *ids, self.end])
+
+
+@lru_cache(1)
+def task_encoder(tokenizer_file: str, end_id: int | None = 0) -> ChunkEncoder:
+    """The encoder of this Python worker. Later tasks of the worker find the chunks of earlier ones."""
+    return ChunkEncoder(tokenizer_file, end_id)
 
 
 def mix(keys: np.ndarray, seed: int) -> np.ndarray:
@@ -164,7 +172,7 @@ def write_shards(docs: DataFrame, folder: str, tokenizer_file: str, key: str = "
             if not batch.num_rows:
                 continue
             if encode is None:
-                encode = ChunkEncoder(tokenizer_file, end_id)
+                encode = task_encoder(tokenizer_file, end_id)
                 system, root = fs.FileSystem.from_uri(folder)
                 system.create_dir(root, recursive=True)
                 path = f"{root}/{uuid.uuid4().hex}.ids"
@@ -277,6 +285,7 @@ def default_tokenizer() -> str:
 
 def build_token_files(spark: SparkSession, root: str, tokenizer_file: str | None = None) -> DataFrame:
     """Writes all documents as token-id shards and reads each back through the index."""
+    hand_over_in_parts(spark)
     docs = read_table(spark, root, "documents", ["doc_id", "text"])
     folder = scratch_path(spark, "token-files")
     shards = saved(spark, write_shards(docs, folder, tokenizer_file or default_tokenizer()), "token-shards")
