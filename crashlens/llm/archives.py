@@ -246,8 +246,17 @@ def read_archives(files: DataFrame, folder: str, with_payload: bool = True) -> D
 
 
 def build_page_archives(spark: SparkSession, root: str) -> DataFrame:
-    """Writes all pages as WARC files and lists the records read back from them."""
+    """Writes all pages as WARC files and lists the records read back from them.
+
+    Damaged gaps between records go to a log beside the files' folder.
+    """
     folder = scratch_path(spark, "archives")
     files = saved(spark, write_archives(read_table(spark, root, "pages"), folder), "archive-files")
-    records = read_archives(files, folder, with_payload=False).filter("record_type is not null")
-    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "damage")
+    records = saved(spark, read_archives(files, folder, with_payload=False), "archive-records")
+    write_gaps(records, f"{folder}-gaps")
+    return records.filter("record_type is not null").select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "damage")
+
+
+def write_gaps(records: DataFrame, path: str) -> None:
+    """Logs the byte ranges that held no readable record: file, start, end and damage."""
+    records.filter("record_type is null").select("file", "start", "end", "damage").write.json(path)

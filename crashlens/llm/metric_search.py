@@ -58,14 +58,14 @@ class Best:
     def __init__(self, k: int, floor: float):
         self.k, self.floor, self.found = k, floor, []
 
-    def add(self, scores: np.ndarray, ids: list[list[int]], own: int) -> None:
-        new = [(-int(s), i) for s, same in zip(scores, ids) for i in same if i != own]
+    def add(self, scores: np.ndarray, ids: list[list[int]]) -> None:
+        new = [(-int(s), i) for s, same in zip(scores, ids) for i in same]
         self.found = heapq.nsmallest(self.k, self.found + new)
         if len(self.found) == self.k:
             self.floor = max(self.floor, -self.found[-1][0])
 
 
-def search(tree: Node, centre: np.ndarray, ids: list[list[int]], query: np.ndarray, own: int, best: Best) -> None:
+def search(tree: Node, centre: np.ndarray, ids: list[list[int]], query: np.ndarray, best: Best) -> None:
     """Adds the tree's best candidates for ``query``, best bounds first."""
     length = float(np.sqrt(query @ query))
     slack = 1e-9 * (1 + length) * (1 + float(np.abs(centre).max(initial=0)))  # for rounding in the distances
@@ -83,7 +83,7 @@ def search(tree: Node, centre: np.ndarray, ids: list[list[int]], query: np.ndarr
         if node.children is None:
             good = products >= best.floor
             if good.any():
-                best.add(products[good], [ids[r] for r in node.rows[near[good]]], own)
+                best.add(products[good], [ids[r] for r in node.rows[near[good]]])
             continue
         bounds = products + length * node.radii[near] * (1 + 1e-9) + slack
         for i, value, upper in zip(near, products, bounds):
@@ -108,21 +108,27 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: int =
 
     Both tables hold vec_id and embedding. Components count as floor(scale * x), and
     the score is their inner product, exact as long as it stays below 2^53. Equal
-    scores go to the smaller vec_id. A vector does not match queries with its own id
-    or of another length. Unusable vectors (null, empty, or with a null or non-finite
+    scores go to the smaller vec_id. A query doesn't match its own row, if the table has
+    it: one with the same id and vector. Repeated ids are rows of their own, as queries and as
+    matches. Vectors of another length don't match. Unusable vectors (null, empty, or with a null or non-finite
     component) and null ids take no part. Queries go to the tasks in blocks of at most
     QUERY_BLOCK, each searched in all vectors; a task holds TREE_VECTORS vectors.
     """
     vectors = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"))
     vectors = vectors.filter(F.col("vec_id").isNotNull() & usable(F.col("embedding")))
     queries = queries.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"))
-    queries = queries.filter(F.col("vec_id").isNotNull() & usable(F.col("embedding"))).dropDuplicates(["vec_id"])
+    queries = queries.filter(F.col("vec_id").isNotNull() & usable(F.col("embedding")))
     blocks = max(-(-queries.count() * 5 // 4 // QUERY_BLOCK), 1)
     part = F.pmod(F.xxhash64("vec_id"), F.lit(blocks))
     some = vectors.limit(1_000).toArrow()
-    found = reduce(DataFrame.union, (_block_matches(vectors, queries.filter(part == b), some, k, scale) for b in range(blocks)))
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+    found = reduce(DataFrame.union, (
+        _block_matches(vectors, queries.filter(part == b), some, k + 1, scale).withColumn("block", F.lit(b)) for b in range(blocks)))
+    # One more match than wanted was kept, since a query may have found its own row.
+    query = Window.partitionBy("block", "query").orderBy(F.desc("score"), "vec_id")
+    best = found.withColumn("place", F.row_number().over(query)).filter(F.col("place") <= k + 1)
+    own = F.min(F.when((F.col("vec_id") == F.col("query_id")) & (F.col("score") == F.col("own_score")), F.col("place")))
+    best = best.withColumn("own", F.coalesce(own.over(Window.partitionBy("block", "query")), F.lit(k + 2))).filter("place != own")
+    ranked = best.withColumn("rank", F.col("place") - (F.col("place") > F.col("own")).cast("int")).filter(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
@@ -140,11 +146,10 @@ def _block_matches(vectors: DataFrame, queries: DataFrame, some: pa.Table, k: in
         others = some.filter(pa.array(some_sizes == size)).combine_chunks()
         if others.num_rows >= k:
             scores = matrix @ _matrix(others["embedding"].combine_chunks(), scale).T
-            scores[np.equal.outer(np.array(ids), others["vec_id"].to_numpy())] = -np.inf
             floors = np.partition(scores, -k, axis=1)[:, -k]
         by_size[int(size)] = ids, matrix, floors
     sent = vectors.sparkSession.sparkContext.broadcast(by_size)
-    schema = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())])
+    schema = pa.schema([(name, pa.int64()) for name in ("query", "query_id", "own_score", "vec_id", "score")])
 
     def groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         waiting, held = [], 0
@@ -174,13 +179,17 @@ def _block_matches(vectors: DataFrame, queries: DataFrame, some: pa.Table, k: in
                         same[i].append(vec_id)
                 centre = points.mean(0)
                 tree = build_tree(points, np.arange(len(points)), centre)
-                for own, query, top in zip(ids, matrix, best[size]):
-                    search(tree, centre, same, query, own, top)
-        out = [(own, i, -s) for size, (ids, _, _) in sent.value.items() for own, top in zip(ids, best[size]) for s, i in top.found]
+                for query, top in zip(matrix, best[size]):
+                    search(tree, centre, same, query, top)
+        out, number = [], 0
+        for size, (ids, matrix, _) in sent.value.items():
+            for own, query, top in zip(ids, matrix, best[size]):
+                out += [(number, own, int(query @ query), i, -s) for s, i in top.found]
+                number += 1
         if out:
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out)], schema=schema)
 
-    return vectors.mapInArrow(match, "query_id long, vec_id long, score long")
+    return vectors.mapInArrow(match, "query long, query_id long, own_score long, vec_id long, score long")
 
 
 def build_top_matches(spark: SparkSession, root: str) -> DataFrame:

@@ -175,7 +175,10 @@ def judge_quality(docs: DataFrame, rules: list[list[Condition]]) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that pass the base rule and the rules learned from ``labels``."""
+    """The documents that pass the base rule and the rules learned from ``labels``.
+
+    Null and empty texts fail the base rule, which asks for ten words.
+    """
     return judge_quality(docs, fit_rules(docs, labels)).filter("quality.kept").select(*docs.columns)
 
 

@@ -296,9 +296,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_R
     sent = docs.sparkSession.sparkContext.broadcast(letters.cost)
     chosen = (labels.filter(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
               .groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows))
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", F.col("toxic").cast("int").alias("toxic"))
-    # The words of one much copied document would otherwise look as telling as real insults.
-    rows = rows.withColumn("mark", text_mark("text")).dropDuplicates(["mark", "toxic"]).select("text", "toxic")
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
+    # The words of one much copied document would otherwise look as telling as real insults. The
+    # copy with the least id and text stands for all, however rows are partitioned.
+    rows = (rows.groupBy(text_mark("text").alias("mark"), "toxic").agg(F.min(F.struct("doc_id", "text")).alias("least"))
+            .select("least.text", "toxic"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = Reader(LetterModel(sent.value))
@@ -342,7 +344,7 @@ def toxic_score(model: ToxicModel, spark: SparkSession):
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that score below PREDICT_AT, with unchanged columns."""
+    """The documents that score below PREDICT_AT, with unchanged columns. A null text scores as an empty one."""
     score = toxic_score(fit_toxicity(docs, labels), spark)
     return docs.filter(score(docs["text"]) < PREDICT_AT)
 

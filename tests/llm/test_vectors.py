@@ -31,3 +31,15 @@ def test_queries_from_outside_the_table(spark):
     queries = spark.createDataFrame([(100 + i, [50.0, 50.0]) for i in range(10)], "vec_id long, embedding array<double>")
     got = metric_search.top_matches(table, queries, k=3).collect()
     assert sorted((r.query_id, r["rank"], r.vec_id) for r in got) == [(100 + i, rank, 20 - rank) for i in range(10) for rank in (1, 2, 3)]
+
+
+def test_repeated_ids_are_rows_of_their_own(spark):
+    """Made-up vectors: two different rows with id 50, and two equal ones with id 100."""
+    rows = [(50, [1.0, 0.0]), (50, [0.0, 2.0]), (100, [1.0, 1.0]), (100, [1.0, 1.0]), (7, [0.5, 0.5])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(3)
+    got = metric_search.top_matches(table, table.filter("vec_id % 50 = 0"), k=9).collect()
+    expected = []
+    for i, (own, query) in enumerate(rows[:4]):
+        others = [(-int(256 * 256 * sum(a * b for a, b in zip(query, v))), j) for n, (j, v) in enumerate(rows) if n != i]
+        expected += [(own, rank, j, -score) for rank, (score, j) in enumerate(sorted(others), 1)]
+    assert sorted(map(tuple, got)) == sorted(expected)
