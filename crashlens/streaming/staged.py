@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crashlens import datasets as ds
-from crashlens.plans.warehouse import Warehouse, apply_staged_batch, batch_outcomes
+from crashlens.plans.warehouse import LedgerEntry, Warehouse, batch_outcomes, load_units
 from crashlens.session import path_exists, scratch_path
 from crashlens.sources.tables import CrashTables, table_path
 
@@ -123,16 +123,12 @@ def _apply_ready(wh: Warehouse, buffer: str, schemas: dict[str, T.StructType], f
     for r in rows.select("part", "batch_id").distinct().collect():
         seen[r.part] = max(seen[r.part], place[r.batch_id])
     done = wh.committed_units()
-    for seq, (batch_id, _) in enumerate(order):
-        complete = final or seq < min(seen.values())
-        if f"batch-{batch_id}" in done or not complete:
-            continue
-        parts = {}
-        for part, schema in schemas.items():
-            parsed = rows.where((F.col("batch_id") == batch_id) & (F.col("part") == part)) \
-                .select(F.from_json("row", schema).alias("r")).select("r.*")
-            parts[part] = parsed
-        apply_staged_batch(wh, seq, batch_id, parts["accident"], parts["vehicle"])
+    ready = [LedgerEntry(f"batch-{batch_id}", seq, batch_id) for seq, (batch_id, _) in enumerate(order)
+             if f"batch-{batch_id}" not in done and (final or seq < min(seen.values()))]
+    places = spark.createDataFrame([(unit.batch_id, unit.seq) for unit in ready], "batch_id long, seq int")
+    parts = [rows.where(F.col("part") == part).join(places, "batch_id").select("seq", F.from_json("row", schema).alias("r"))
+             .select("r.*", "seq").drop("batch_id", "received_at") for part, schema in schemas.items()]
+    load_units(wh, ready, *parts)
 
 
 def stream_staged_batches(wh: Warehouse, crash_stream: DataFrame, vehicle_stream: DataFrame,
