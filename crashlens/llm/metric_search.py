@@ -53,13 +53,20 @@ def build_tree(vectors: np.ndarray, rows: np.ndarray, centre: np.ndarray) -> Nod
 
 
 class Best:
-    """The k best (score, smaller id first) candidates of a query so far."""
+    """The k best (score, smaller id first) candidates of a query so far.
 
-    def __init__(self, k: int, floor: float):
-        self.k, self.floor, self.found = k, floor, []
+    What looks like the query's own row is kept apart. Only all tasks together know whether it
+    is, or a copy of it.
+    """
+
+    def __init__(self, k: int, floor: float, own: tuple[int, int]):
+        self.k, self.floor, self.found, self.own, self.alike = k, floor, [], own, []
 
     def add(self, scores: np.ndarray, ids: list[list[int]]) -> None:
         new = [(-int(s), i) for s, same in zip(scores, ids) for i in same]
+        if self.own in new:
+            self.alike = (self.alike + [m for m in new if m == self.own])[:self.k + 1]
+            new = [m for m in new if m != self.own]
         self.found = heapq.nsmallest(self.k, self.found + new)
         if len(self.found) == self.k:
             self.floor = max(self.floor, -self.found[-1][0])
@@ -122,8 +129,8 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: int =
     part = F.pmod(F.xxhash64("vec_id"), F.lit(blocks))
     some = vectors.limit(1_000).toArrow()
     found = reduce(DataFrame.union, (
-        _block_matches(vectors, queries.filter(part == b), some, k + 1, scale).withColumn("block", F.lit(b)) for b in range(blocks)))
-    # One more match than wanted was kept, since a query may have found its own row.
+        _block_matches(vectors, queries.filter(part == b), some, k, scale).withColumn("block", F.lit(b)) for b in range(blocks)))
+    # Of the rows that equal a query, one is its own.
     query = Window.partitionBy("block", "query").orderBy(F.desc("score"), "vec_id")
     best = found.withColumn("place", F.row_number().over(query)).filter(F.col("place") <= k + 1)
     own = F.min(F.when((F.col("vec_id") == F.col("query_id")) & (F.col("score") == F.col("own_score")), F.col("place")))
@@ -146,6 +153,7 @@ def _block_matches(vectors: DataFrame, queries: DataFrame, some: pa.Table, k: in
         others = some.filter(pa.array(some_sizes == size)).combine_chunks()
         if others.num_rows >= k:
             scores = matrix @ _matrix(others["embedding"].combine_chunks(), scale).T
+            scores[np.equal.outer(np.array(ids), others["vec_id"].to_numpy())] = -np.inf
             floors = np.partition(scores, -k, axis=1)[:, -k]
         by_size[int(size)] = ids, matrix, floors
     sent = vectors.sparkSession.sparkContext.broadcast(by_size)
@@ -163,7 +171,7 @@ def _block_matches(vectors: DataFrame, queries: DataFrame, some: pa.Table, k: in
             yield pa.Table.from_batches(waiting)
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        best = {size: [Best(k, floor) for floor in floors] for size, (_, _, floors) in sent.value.items()}
+        best = {size: [Best(k, floor, (-int(query @ query), own)) for own, query, floor in zip(*found)] for size, found in sent.value.items()}
         for table in groups(batches):
             table = table.combine_chunks()
             lengths = np.array([len(v) for v in table["embedding"]], int)
@@ -182,9 +190,9 @@ def _block_matches(vectors: DataFrame, queries: DataFrame, some: pa.Table, k: in
                 for query, top in zip(matrix, best[size]):
                     search(tree, centre, same, query, top)
         out, number = [], 0
-        for size, (ids, matrix, _) in sent.value.items():
-            for own, query, top in zip(ids, matrix, best[size]):
-                out += [(number, own, int(query @ query), i, -s) for s, i in top.found]
+        for tops in best.values():
+            for top in tops:
+                out += [(number, top.own[1], -top.own[0], i, -s) for s, i in top.found + top.alike]
                 number += 1
         if out:
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out)], schema=schema)
