@@ -92,16 +92,33 @@ def similar(overlap: Column, percent: int) -> Column:
     return 100 * overlap >= percent * (F.col("n") + F.col("m") - overlap)
 
 
-def candidate_pairs(left: DataFrame, right: DataFrame, spreads: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs (a, b), a < b, that share a listed n-gram and pass all filters.
+def sharing_pairs(left: DataFrame, right: DataFrame, percent: int, sizes: Column | None = None) -> DataFrame:
+    """Pairs (a, b), a < b, that share a listed n-gram, fulfil ``sizes`` and can be similar by their sizes and its places.
 
-    ``left`` has columns gram, a, n, i, from; ``right`` gram, b, m, j, to. ``spreads`` tells
-    how many members of each node's set fall into each hash range; the smaller of two
-    counts bounds what the sets can share there.
+    ``left`` has columns gram, a, n, i, from; ``right`` gram, b, m, j, to.
     """
     after = F.least(F.col("n") - F.col("i"), F.col("m") - F.col("j"))  # the shared n-gram and all that can follow it
     pairs = left.join(right, "gram").filter(F.col("from") != F.col("to")).filter(similar(F.least("n", "m"), percent))
-    pairs = pairs.filter(similar(after, percent)).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    if sizes is not None:
+        pairs = pairs.filter(sizes)
+    return pairs.filter(similar(after, percent)).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+
+
+def is_early(size: str, place: str, percent: int) -> Column:
+    """Whether an n-gram is among those of which a set shares one with every similar set that is not smaller.
+
+    Sets of size n and m >= n share at least 2p / (100 + p) * n members, so they share one before the last of these.
+    """
+    return F.expr(f"{place} <= {size} - ({2 * percent} * {size} + {percent + 99}) div {100 + percent}")
+
+
+def candidate_pairs(pairs: DataFrame, spreads: DataFrame, percent: int) -> DataFrame:
+    """The distinct ``pairs`` (a, b) that can also be similar by the sets' spread over hash ranges.
+
+    ``spreads`` tells how many members of each node's set fall into each range; the smaller of two
+    counts bounds what the sets can share there.
+    """
+    pairs = pairs.distinct()
     for side, count, ranges in (("a", "n", "x"), ("b", "m", "y")):
         pairs = pairs.join(spreads.select(F.col("node").alias(side), F.col("n").alias(count), F.col("spread").alias(ranges)), side)
     most = F.aggregate(F.zip_with("x", "y", lambda p, q: F.least(p, q)), F.lit(0), lambda s, v: s + v)
@@ -179,7 +196,11 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, size: int = 5, percent
     rows = saved(spark, indexed, "ngram-prefixes")
     nodes = rows.filter("node is not null").groupBy("node").agg(F.first("n_shingles").alias("n"), F.first("prefix").alias("prefix"))
     listed = nodes.select("node", "n", F.posexplode("prefix").alias("i", "gram"))
-    listed = listed.withColumn("lists", F.count("*").over(Window.partitionBy("gram"))).filter("lists > 1").drop("lists")
+    # Texts of one template share n-grams, but none early: such a list has no similar pair that another one lacks.
+    listed = listed.withColumn("early", is_early("n", "i", percent))
+    same_gram = Window.partitionBy("gram")
+    listed = listed.withColumn("lists", F.count("*").over(same_gram)).withColumn("any_early", F.bool_or("early").over(same_gram))
+    listed = listed.filter("lists > 1 AND any_early").drop("lists", "any_early")
     listed = saved(spark, listed, "shared-ngrams")
 
     spreads = rows.filter("node is not null").groupBy("node").agg(F.first("n_shingles").alias("n"), F.first("spread").alias("spread"))
@@ -190,7 +211,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, size: int = 5, percent
     centre = saved(spark, centre.select("gram", "c.node", "c.n", "c.i"), "ngram-centres")
     left = listed.select("gram", F.col("node").alias("a"), "n", "i", F.col("node").alias("from"))
     right = centre.select("gram", F.col("node").alias("b"), F.col("n").alias("m"), F.col("i").alias("j"), F.col("node").alias("to"))
-    tried = saved(spark, candidate_pairs(left, right, spreads, percent), "central-pairs")
+    tried = saved(spark, candidate_pairs(sharing_pairs(left, right, percent), spreads, percent), "central-pairs")
     links = saved(spark, verified(spark, tried, texts, size, percent, bits), "central-links")
     found = components(spark, links)
 
@@ -199,10 +220,13 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, size: int = 5, percent
     placed = listed.join(found, "node", "left").withColumn("group", group)
     centres = centre.select("gram", "node").join(found, "node", "left").select("gram", group.alias("main"))
     outside = placed.join(centres, "gram").filter(F.col("group") != F.col("main"))
-    left = outside.select("gram", F.col("node").alias("a"), "n", "i", F.col("group").alias("from"))
+    # The smaller set of a pair must have the shared n-gram early, whichever of the two is outside.
+    left = outside.select("gram", F.col("node").alias("a"), "n", "i", F.col("group").alias("from"), "early")
     right = placed.select("gram", F.col("node").alias("b"), F.col("n").alias("m"), F.col("i").alias("j"),
-                          F.col("group").alias("to"))
-    rest = saved(spark, candidate_pairs(left, right, spreads, percent).join(tried, ["a", "b"], "left_anti"), "other-pairs")
+                          F.col("group").alias("to"), F.col("early").alias("also_early"))
+    shared = (sharing_pairs(left.filter("early"), right, percent, F.col("n") < F.col("m"))
+              .union(sharing_pairs(left, right.filter("also_early"), percent, F.col("n") >= F.col("m"))))
+    rest = saved(spark, candidate_pairs(shared, spreads, percent).join(tried, ["a", "b"], "left_anti"), "other-pairs")
     if not rest.isEmpty():
         found = components(spark, links.union(verified(spark, rest, texts, size, percent, bits)))
 

@@ -109,6 +109,20 @@ def test_ngram_join_equals_all_pairs(spark, odd):
     assert ngram_join.near_duplicates(spark, odd.limit(0)).count() == 0
 
 
+def test_texts_of_one_template_are_not_compared(spark, monkeypatch):
+    """Made-up texts that differ in one word: each shares most n-grams with all others, but too few to link."""
+    tables = {}
+    saved = ngram_join.saved
+    monkeypatch.setattr(ngram_join, "saved", lambda spark, df, name: tables.setdefault(name, saved(spark, df, name)))
+    template = [f"word{i}" for i in range(30)]
+    rows = [(i, " ".join([*template[:15], f"name{i}", *template[15:]])) for i in range(400)]
+    rows += [(400, rows[7][1] + " more"), (401, " ".join(template))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = ngram_join.near_duplicates(spark, docs, 4, 85).select("doc_id", "n_shingles", "component_id")
+    assert sorted(map(tuple, got.collect())) == plain_components(rows, 4, 85)
+    assert tables["central-pairs"].count() + tables["other-pairs"].count() < 10
+
+
 def test_one_of_each_is_chosen_by_row(spark):
     """Made-up texts of which some share an id or have none."""
     one, two, three = (" ".join(f"{name}{i}" for i in range(30)) for name in "abc")
