@@ -146,17 +146,20 @@ class Warehouse:
     # -- tables --------------------------------------------------------------
     def table(self, name: str) -> DataFrame:
         """Base rows plus the rows of committed units."""
-        base = self.base(name)
+        added = self.added(name)
+        return self.base(name) if added is None else self.base(name).unionByName(added.drop("unit"))
+
+    def added(self, name: str) -> DataFrame | None:
+        """The rows that committed units added to table ``name``, with their ``unit``; None before the first load."""
         committed = self.committed()
         path = self._path(name, "appends")
         if not committed or not path_exists(self.spark, path):
-            return base
-        schema = T.StructType(base.schema.fields + [T.StructField("unit", T.StringType()),
-                                                    T.StructField("attempt", T.StringType())])
+            return None
+        schema = T.StructType(self.base(name).schema.fields + [T.StructField("unit", T.StringType()),
+                                                               T.StructField("attempt", T.StringType())])
         appended = self.spark.read.schema(schema).parquet(path)
         pairs = [f"{u}/{a}" for u, a in sorted(committed.items())]
-        chosen = appended.where(F.concat_ws("/", "unit", "attempt").isin(pairs))
-        return base.unionByName(chosen.drop("unit", "attempt"))
+        return appended.where(F.concat_ws("/", "unit", "attempt").isin(pairs)).drop("attempt")
 
     def write_unit(self, name: str, unit: str, rows: DataFrame) -> None:
         """Write this run's attempt of a unit's accepted rows (never another run's files)."""
