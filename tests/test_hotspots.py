@@ -9,6 +9,7 @@ import pytest
 
 from builders import crash, table
 from conftest import data_root
+from crashlens.operators.nearby import AXES, _close_pairs
 from crashlens.plans.hotspots import crash_hotspots
 
 
@@ -59,3 +60,19 @@ def test_borders_chains_poles_and_one_crowded_place(spark):
     assert (got[1].crashes, got[1].fatalities, got[1].first_year, got[1].last_year) == (40, 20, 2000, 2006)
     assert got[1].latitude == pytest.approx(10 + 39 * 0.004) and got[1].longitud == pytest.approx(20)
     assert crash_hotspots(table(spark, "accident", [])).count() == 0
+
+
+def test_cells_to_look_in_are_not_broadcast(spark):
+    """Each cell is looked for in several blocks, which could be too many rows for a broadcast."""
+    cells = spark.range(50).selectExpr("id _x", "id _y", "id _z", "id cell", *[f"double(id) {name}_{axis}" for axis in AXES for name in ("low", "high")])
+    pairs = _close_pairs(cells, ["_x", "_y", "_z"], 2.0)
+    assert "BroadcastExchange" not in pairs._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.a.cell, r.b.cell) for r in pairs.collect()) == [(i, i + 1) for i in range(49)]
+
+
+def test_cells_whose_first_crashes_are_far_apart(spark):
+    places = [(10.0, 20.0), (10.0, 20.0044), (10.0, 20.0176), (10.0, 20.0132), (10.0, 20.05), (10.0, 20.0625)]
+    accident = table(spark, "accident", [crash(i, latitude=lat, longitud=lon) for i, (lat, lon) in enumerate(places, 1)])
+    points = dict(enumerate(places, 1))
+    for radius in (0.9, 1, 1.2, 1.5, 3, 4):
+        assert {r.hotspot_id: r.crashes for r in crash_hotspots(accident, radius, 1).collect()} == plain_groups(points, radius, 1)
