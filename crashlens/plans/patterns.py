@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import math
 from fractions import Fraction
+from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,15 +33,47 @@ def crash_circumstances(accident: DataFrame, vehicle: DataFrame) -> DataFrame:
                    .groupBy("accident_id").agg(F.collect_set("circumstance").alias("of_vehicles")))
     crashes = accident.where(F.col("fatals").isNotNull()).select(
         F.col("id").alias("accident_id"), (F.col("fatals") >= 2).alias("deadly"), _circumstances(CRASH_CIRCUMSTANCES).alias("of_crash"))
-    return crashes.join(of_vehicles, "accident_id", "left").select(
+    # The files are far smaller than these texts in memory, so Spark might broadcast too much.
+    return crashes.join(of_vehicles.hint("merge"), "accident_id", "left").select(
         "deadly", F.concat("of_crash", F.coalesce("of_vehicles", F.array().cast("array<string>"))).alias("items"))
 
 
-def _frequent_sets(crashes: DataFrame, rows: int, least: int, count: str) -> DataFrame:
-    """All sets of items that at least ``least`` of the ``rows`` rows have, with their number as ``count``."""
-    # Half a row less than the least count, so that rounding can't move the limit.
-    model = FPGrowth(itemsCol="items", minSupport=(least - 0.5) / rows).fit(crashes.select("items"))
-    return model.freqItemsets.select(F.sort_array("items").alias("circumstances"), F.col("freq").alias(count))
+def like_crashes(crashes: DataFrame, least: int) -> tuple[list[str], DataFrame]:
+    """The items that at least ``least`` crashes have, rarest first, and how many crashes have the same ones of them.
+
+    The second table has ``rest``, the places of these items in the list, and the numbers ``crashes`` and ``deadly_crashes``.
+    """
+    counts = crashes.select(F.explode("items").alias("item")).groupBy("item").count().where(F.col("count") >= least)
+    items = [r.item for r in counts.orderBy("count", "item").collect()]
+    alike = (crashes.select("deadly", F.sort_array(F.filter("items", lambda item: item.isin(items))).alias("items"))
+             .groupBy("items").agg(F.count(F.lit(1)).alias("crashes"), F.count_if("deadly").alias("deadly_crashes")))
+    names = F.lit(items) if items else F.array().cast("array<string>")
+    places = F.sort_array(F.transform("items", lambda item: F.array_position(names, item).cast("int")))
+    return items, alike.select(places.alias("rest"), "crashes", "deadly_crashes").where(F.size("rest") > 0)
+
+
+def common_sets(crashes: DataFrame, least: int) -> DataFrame:
+    """All sets of items that at least ``least`` crashes have: ``circumstances``, ``crashes`` and ``deadly_crashes``.
+
+    Sets grow by one item at a time. Crashes that have a set and the same more frequent items besides are one row
+    with their number, so that more crashes of the same kinds make no more rows.
+    """
+    spark, numbers = crashes.sparkSession, ("crashes", "deadly_crashes")
+    items, alike = like_crashes(crashes, least)
+    level, found = alike.withColumn("part", F.array().cast("array<int>")), []
+    while True:
+        grown = (level.select("*", F.posexplode("rest").alias("at", "item"))
+                 .groupBy(F.concat("part", F.array("item")).alias("part"), F.expr("slice(rest, at + 2, size(rest))").alias("rest"))
+                 .agg(*[F.sum(n).alias(n) for n in numbers]))
+        grown = saved(spark, grown, "growing-patterns")
+        common = saved(spark, grown.groupBy("part").agg(*[F.sum(n).alias(n) for n in numbers]).where(F.col("crashes") >= least), "common-patterns")
+        found.append(common)
+        if not common.head(1):
+            break
+        level = grown.where(F.size("rest") > 0).join(common.select("part"), "part", "left_semi")
+    names = F.lit(items) if items else F.array().cast("array<string>")
+    return reduce(DataFrame.union, found).select(
+        F.sort_array(F.transform("part", lambda place: F.element_at(names, place))).alias("circumstances"), *numbers)
 
 
 def deadly_crash_patterns(accident: DataFrame, vehicle: DataFrame, min_share: float | str = 0.02) -> DataFrame:
@@ -50,21 +82,14 @@ def deadly_crash_patterns(accident: DataFrame, vehicle: DataFrame, min_share: fl
     A combination is common if at least ``min_share`` of all crashes with known fatalities have it in full. Its
     ``best_part_share`` is the highest deadly share among the combinations with one circumstance less: if that is
     about as high, the whole explains nothing that a part doesn't. Without crashes there are no rows.
-
-    Frequent sets are mined twice: over all crashes, and with the deadly crashes given a second time. The
-    second count is never below the first, so it covers every common set, and the difference is the number of deadly crashes.
     """
     spark = accident.sparkSession
     crashes = saved(spark, crash_circumstances(accident, vehicle), "circumstances")
-    total, deadly = crashes.agg(F.count(F.lit(1)), F.count_if("deadly")).first()
+    total = crashes.count()
     if total == 0:
         return spark.createDataFrame([], PATTERN_COLUMNS)
     least = max(1, math.ceil(Fraction(str(min_share)) * total))
-    common = _frequent_sets(crashes, total, least, "crashes")
-    twice = _frequent_sets(crashes.unionByName(crashes.where("deadly")), total + deadly, least, "with_repeats")
-    counted = common.join(twice, "circumstances").withColumn("deadly_crashes", F.col("with_repeats") - F.col("crashes"))
-    shares = saved(spark, counted.select("circumstances", "crashes", "deadly_crashes", (
-        F.col("deadly_crashes") / F.col("crashes")).alias("deadly_share")), "patterns")
+    shares = saved(spark, common_sets(crashes, least).withColumn("deadly_share", F.col("deadly_crashes") / F.col("crashes")), "patterns")
 
     # Every part of a common set is common too, so its share is among the rows.
     parts = shares.where(F.size("circumstances") > 1).select(F.col("circumstances").alias("whole"), F.explode(

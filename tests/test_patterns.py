@@ -10,7 +10,7 @@ import pytest
 
 from builders import car, crash, table
 from conftest import data_root
-from crashlens.plans.patterns import CRASH_CIRCUMSTANCES, NO_CIRCUMSTANCE, VEHICLE_CIRCUMSTANCES, deadly_crash_patterns
+from crashlens.plans.patterns import CRASH_CIRCUMSTANCES, NO_CIRCUMSTANCE, VEHICLE_CIRCUMSTANCES, common_sets, deadly_crash_patterns, like_crashes
 
 
 def plain_patterns(accident, vehicle, share: str) -> dict[tuple, tuple]:
@@ -62,3 +62,13 @@ def test_limit_is_exact_and_placeholders_give_nothing(spark):
 def test_no_crashes(spark):
     assert found(table(spark, "accident", []), table(spark, "vehicle", []), "0.02") == {}
     assert found(table(spark, "accident", [crash(1)]), table(spark, "vehicle", []), "0.02") == {}
+
+
+def test_crashes_of_one_kind_are_counted_as_one_row(spark):
+    """However many crashes there are, combinations are looked for in their different kinds only."""
+    crashes = spark.range(5000).selectExpr("id % 10 = 0 deadly", "array('a=1', concat('b=', id % 2), concat('c=', id)) items")
+    items, alike = like_crashes(crashes, 100)
+    assert items == ["b=0", "b=1", "a=1"]
+    assert sorted(map(tuple, alike.collect())) == [([1, 3], 2500, 500), ([2, 3], 2500, 0)]
+    assert sorted(map(tuple, common_sets(crashes, 2500).collect())) == [
+        (["a=1"], 5000, 500), (["a=1", "b=0"], 2500, 500), (["a=1", "b=1"], 2500, 0), (["b=0"], 2500, 500), (["b=1"], 2500, 0)]
