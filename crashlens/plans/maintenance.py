@@ -24,6 +24,25 @@ TABLE_COUNTS_SCHEMA = T.StructType([
 ])
 
 
+# Removed keys are marked in this many bits, 64 to a row, so that the marks never take more than some 20 MB.
+MARK_BITS = 1 << 25
+
+
+def without(rows: DataFrame, key: str, removed: DataFrame) -> DataFrame:
+    """``rows`` whose ``key`` is not in ``removed``, which has that column only; null keys stay.
+
+    Marks of the removed keys' hashes are sent to all tasks. Rows without a mark stay where they are, and only the
+    others are joined, since different keys can share a mark.
+    """
+    mark = F.pmod(F.xxhash64(key), F.lit(MARK_BITS))
+    word, bit = F.shiftright(mark, 6).alias("_word"), mark.bitwiseAND(63).cast("int").alias("_bit")
+    marks = removed.select(word, bit).groupBy("_word").agg(F.bit_or(F.expr("shiftleft(1L, _bit)")).alias("_bits"))
+    looked_up = rows.select("*", word, bit).join(F.broadcast(marks), "_word", "left")
+    marked = F.coalesce(F.expr("shiftright(_bits, _bit) & 1") == 1, F.lit(False))
+    unmarked, unsure = (looked_up.where(which).select(*rows.columns) for which in (~marked, marked))
+    return unmarked.union(unsure.join(removed, key, "left_anti").select(*rows.columns))
+
+
 def cascade_delete_crashes(accident: DataFrame, vehicle: DataFrame, out_root: str,
                            years: Iterable[int] = (2015,)) -> DataFrame:
     """Remove the crashes of ``years`` and every vehicle whose crash was removed.
@@ -36,7 +55,7 @@ def cascade_delete_crashes(accident: DataFrame, vehicle: DataFrame, out_root: st
     doomed = F.col("year").isin(years)
     removed_ids = accident.where(doomed).select(F.col("id").alias("accident_id")).distinct()
     kept = {"accident": accident.where(~doomed | F.col("year").isNull()),
-            "vehicle": vehicle.join(removed_ids, "accident_id", "left_anti")}
+            "vehicle": without(vehicle, "accident_id", removed_ids)}
     out = []
     for name, source in (("accident", accident), ("vehicle", vehicle)):
         kept[name].write.mode("errorifexists").parquet(f"{out_root}/{name}")

@@ -97,3 +97,14 @@ def test_lookup_reads_only_wanted_years_and_row_groups(spark):
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert plan.count("dynamicpruningexpression") >= 2
     assert f"GreaterThanOrEqual(st_case,{some.st_case.min()})" in plan
+
+
+def test_only_rows_that_may_be_removed_are_joined(spark, monkeypatch):
+    rows = spark.range(1000).selectExpr("nullif(id % 100, 99) key", "id value")
+    removed = spark.range(0, 100, 9).selectExpr("id key")
+    expected = {i for i in range(1000) if i % 100 == 99 or i % 100 % 9}
+    for bits in (maintenance.MARK_BITS, 64):  # with 64, many keys share a mark
+        monkeypatch.setattr(maintenance, "MARK_BITS", bits)
+        kept = maintenance.without(rows, "key", removed)
+        assert sorted(r.value for r in kept.collect()) == sorted(expected)
+        assert kept.columns == rows.columns and "Union" in kept._jdf.queryExecution().optimizedPlan().toString()
