@@ -7,6 +7,9 @@ its crash, and gives every other driver a probability.
 
 from __future__ import annotations
 
+import math
+
+from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
@@ -23,6 +26,8 @@ VEHICLE_FEATURES = ("state", "hour", "harm_ev", "man_coll", "hit_run", "body_typ
 CRASH_FEATURES = ("day_week", "rur_urb", "func_sys", "lgt_cond", "weather", "rel_road", "sch_bus", "fatals")
 HASH_BUCKETS = 1 << 12
 HOLD_OUT_EVERY = 5
+# Drivers that a task learns from at once. Their features take far more memory than the files they come from.
+LEARNED_PER_TASK = 250_000
 
 
 def driver_features(accident: DataFrame, vehicle: DataFrame) -> DataFrame:
@@ -45,7 +50,7 @@ def impute_driver_drinking(features: DataFrame) -> DataFrame:
     are alike, and null when there are none.
     """
     learned = features.where(F.col("label").isNotNull() & ~F.col("held_out"))
-    share = learned.agg(F.avg("label")).first()[0]
+    share, known = learned.agg(F.avg("label"), F.count(F.lit(1))).first()
     wanted = (features.where(F.col("label").isNull() | F.col("held_out"))
               .withColumn("held_out", F.col("label").isNotNull() & F.col("held_out"))
               .withColumn("plain_share", F.lit(share).cast("double")))
@@ -54,7 +59,11 @@ def impute_driver_drinking(features: DataFrame) -> DataFrame:
         return wanted.select(*shown, F.col("plain_share").alias("probability"))
     inputs = [c for c in features.columns if c.startswith(("vehicle_", "crash_")) and c != "vehicle_id"]
     hasher = FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=HASH_BUCKETS)
+    if known > LEARNED_PER_TASK:
+        learned = learned.repartition(math.ceil(known / LEARNED_PER_TASK), "vehicle_id")
+    learned = learned.persist(StorageLevel.DISK_ONLY)  # Fitting reads them several times.
     fitted = LogisticRegression(maxIter=30, regParam=0.01).fit(hasher.transform(learned).select("label", "features"))
+    learned.unpersist()
     # A fitted model keeps a summary that refers to the session and can't always be sent to tasks; a loaded one has none.
     path = scratch_path(features.sparkSession, "driver-drinking-model")
     fitted.save(path)

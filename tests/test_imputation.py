@@ -6,6 +6,7 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from conftest import data_root
+from crashlens.plans import imputation
 from crashlens.plans.imputation import driver_features, held_out_loss, impute_driver_drinking
 from crashlens.sources.tables import CrashTables
 
@@ -35,3 +36,13 @@ def test_works_after_an_observed_write(spark):
     tables = CrashTables(spark, data_root("sf0.001"))
     estimates = impute_driver_drinking(driver_features(tables.accident, tables.vehicle))
     assert estimates.where("probability between 0 and 1").count() == estimates.count() > 0
+
+
+def test_drivers_are_learned_from_in_bounded_parts(spark, monkeypatch):
+    parts, fit = [], imputation.LogisticRegression.fit
+    monkeypatch.setattr(imputation.LogisticRegression, "fit", lambda self, rows: parts.append(rows.rdd.getNumPartitions()) or fit(self, rows))
+    monkeypatch.setattr(imputation, "LEARNED_PER_TASK", 100)
+    tables = CrashTables(spark, data_root("sf0.001"))
+    features = driver_features(tables.accident, tables.vehicle)
+    assert impute_driver_drinking(features).count() > 0
+    assert parts == [-(-features.where("label is not null and not held_out").count() // 100)]
