@@ -120,7 +120,24 @@ def test_texts_of_one_template_are_not_compared(spark, monkeypatch):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     got = ngram_join.near_duplicates(spark, docs, 4, 85).select("doc_id", "n_shingles", "component_id")
     assert sorted(map(tuple, got.collect())) == plain_components(rows, 4, 85)
-    assert tables["central-pairs"].count() + tables["other-pairs"].count() < 10
+    assert sum(table.count() for name, table in tables.items() if "pairs" in name) < 10
+
+
+def test_wide_groups_are_not_compared_pair_by_pair(spark, monkeypatch):
+    """Made-up copies of copies, each with one more changed word: no text is similar to all others."""
+    tables = {}
+    saved = ngram_join.saved
+    monkeypatch.setattr(ngram_join, "saved", lambda spark, df, name: tables.setdefault(name, saved(spark, df, name)))
+    generator = random.Random(3)
+    texts = [[f"word{i}" for i in range(250)]]
+    while len(texts) < 500:
+        words = list(generator.choice(texts))
+        words[generator.randrange(250)] = f"new{len(texts)}"
+        texts.append(words)
+    rows = [(i, " ".join(words)) for i, words in enumerate(texts)]
+    got = ngram_join.near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), 4, 85)
+    assert {r.component_id for r in got.collect()} == {0}
+    assert sum(table.count() for name, table in tables.items() if "pairs" in name) < 10 * len(rows)
 
 
 def test_one_of_each_is_chosen_by_row(spark):
