@@ -23,6 +23,7 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -46,9 +47,14 @@ class ChunkEncoder:
     two other characters, and encodes the parts on their own. So the ids of a text are
     those of its space-separated chunks, joined. Texts with other white space
     next to a space, or with a special token, are encoded whole.
+
+    New chunks are encoded many at a time, as one text. Only a chunk's first token begins
+    with a space, so these tokens show where each chunk's ids begin.
     """
 
-    WHOLE = re.compile(r"\s | \s|^ | $|<\|")
+    # Two searches with simple beginnings take a fifth of the time of one for both.
+    AFTER_SPACE, BEFORE_SPACE = re.compile(r" \s"), re.compile(r"[^\S ] ")
+    TOGETHER = 1_000
 
     def __init__(self, tokenizer_file: str, end_id: int | None = 0):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -58,27 +64,39 @@ class ChunkEncoder:
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.end = b"" if end_id is None else np.array([end_id], self.dtype).tobytes()
         self.chunks: dict[str, bytes] = {}  # by what follows the space
+        vocabulary = self.tokenizer.get_vocab()
+        self.spaced = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.spaced[[number for token, number in vocabulary.items() if token.startswith("\u0120")]] = True  # stands for a space
+
+    def _is_whole(self, text: str) -> bool:
+        """Whether the text must be encoded whole."""
+        return bool(text[0] == " " or text[-1] == " " or "<|" in text or self.AFTER_SPACE.search(text) or self.BEFORE_SPACE.search(text))
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         encode = getattr(self.tokenizer, "encode_batch_fast", self.tokenizer.encode_batch)
         return [np.array(e.ids, self.dtype).tobytes() for e in encode(texts, add_special_tokens=False)]
 
+    def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
+        """The ids of each chunk, all but the first with the space before it."""
+        parts = (" " * (i > 0) + " ".join(chunks[i:i + self.TOGETHER]) for i in range(0, len(chunks), self.TOGETHER))
+        ids = b"".join(self._encode([*parts]))
+        starts = [0, *(np.flatnonzero(self.spaced[np.frombuffer(ids, self.dtype)]) * self.dtype.itemsize).tolist(), len(ids)]
+        return [ids[start:end] for start, end in pairwise(starts)]
+
     def __call__(self, text: str | None) -> bytes:
         """The ids of the whole text and the end id, as bytes; null counts as empty."""
         if not text:
             return self.end
-        if self.WHOLE.search(text):
+        if self._is_whole(text):
             return self._encode([text])[0] + self.end
         first, *rest = text.split(" ")
-        ids = list(map(self.chunks.get, rest))
-        if None in ids:
-            new = list({chunk for chunk, known in zip(rest, ids) if known is None})
-            if len(self.chunks) + len(new) > CACHED_CHUNKS:
-                self.chunks.clear()
-                new = list({*rest})
-            self.chunks.update(zip(new, self._encode([f" {chunk}" for chunk in new])))
-            ids = map(self.chunks.__getitem__, rest)
-        return b"".join([*self._encode([first]), *ids, self.end])
+        new = [*{*rest}.difference(self.chunks)]
+        if len(self.chunks) + len(new) > CACHED_CHUNKS:
+            self.chunks.clear()
+            new = [*{*rest}]
+        start, *ids = self._encode_chunks([first, *new])
+        self.chunks.update(zip(new, ids, strict=True))
+        return b"".join([start, *map(self.chunks.__getitem__, rest), self.end])
 
 
 @lru_cache(1)

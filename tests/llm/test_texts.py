@@ -45,6 +45,19 @@ def test_token_files_round_trip(spark, odd):
     assert token_files.read_documents(strangers, folder, shards).count() == 0
 
 
+def test_new_chunks_are_encoded_together():
+    """Made-up texts of odd characters: one call of the tokenizer a text, with the ids of whole texts."""
+    encode, calls = token_files.ChunkEncoder(token_files.default_tokenizer()), []
+    encode_texts = encode._encode
+    encode._encode = lambda texts: calls.append(len(texts)) or encode_texts(texts)
+    draw = random.Random(3)
+    for _ in range(3_000):
+        text = "".join(draw.choices([*"ab'sĠ1.\n\t\r\x1c\x85é漢\u0301<|>", "'re", "\n\n", *"    "], k=draw.randint(1, 14)))
+        ids = encode.tokenizer.encode(text, add_special_tokens=False).ids + [0]
+        assert encode(text) == np.array(ids, encode.dtype).tobytes(), repr(text)
+    assert calls == [1] * 3_000
+
+
 def test_perfect_hash_is_minimal():
     keys = np.unique(np.random.default_rng(1).integers(0, 2**63, 5_000).astype(np.uint64))
     assert sorted(token_files.PerfectHash.of(keys).slots(keys)) == list(range(len(keys)))
