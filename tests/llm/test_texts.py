@@ -286,5 +286,22 @@ def test_page_text_keeps_what_few_pages_share(spark):
     assert {r.page_id: r.text for r in rows} == texts | {10: copied, 11: copied, 20: f"{quotation} he said", 21: f"{quotation} she said"}
 
 
+def test_page_text_without_boilerplate_in_articles(spark):
+    """Made-up pages with marked articles: a notice in most of them and around others, a headline in every menu, a shared paragraph."""
+    notice = "Sign up today and get our letter every single morning"
+    headline = "Mayor opens the long awaited bridge over the river"
+    shared = "this paragraph stands in all articles but never around any"
+    texts = {i: f"{i} has words of its own\n{shared}" for i in range(8)}
+    texts[0] = f"{headline}\n{texts[0]}"
+    texts[1] += f"\nThe letter says: {notice} or so"
+    pages = []
+    for i, text in texts.items():
+        inside = "".join(f"<p>{block}</p>" for block in text.split("\n"))
+        inside, footer = (f"{inside}<p>{notice}</p>", "") if i < 5 else (inside, f"<footer>{notice}</footer>")
+        pages.append((i, f"http://h/{i}", f"<nav>{headline}</nav><article>{inside}</article>{footer}"))
+    rows = page_text.main_text(spark, spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in rows} == texts
+
+
 def test_default_tokenizer_is_in_its_folder():
     assert os.path.exists(token_files.default_tokenizer())
