@@ -10,6 +10,7 @@ from __future__ import annotations
 import base64
 import re
 from collections.abc import Iterator
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -76,11 +77,16 @@ class TokenCounter:
     def __init__(self, tokenizer_file: str):
         from tiktoken import Encoding
 
-        self.whole = ChunkEncoder(tokenizer_file, None)
+        self.tokenizer_file = tokenizer_file
         with Path(tokenizer_file).with_suffix(".tiktoken").open("rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.fast = Encoding("ranks", pat_str=self.SPLIT, mergeable_ranks=ranks, special_tokens={})
 
+    @cached_property
+    def whole(self) -> ChunkEncoder:
+        """The slower tokenizer. Few tasks need it, so the others don't hold a second vocabulary."""
+        return ChunkEncoder(self.tokenizer_file, None)
+
     def __call__(self, text: str | None) -> int:
         """The tokens of the whole text and its end id."""
         if not text:

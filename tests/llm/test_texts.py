@@ -45,6 +45,14 @@ def test_token_files_round_trip(spark, odd):
     assert token_files.read_documents(strangers, folder, shards).count() == 0
 
 
+def test_token_counter_loads_its_second_tokenizer_when_needed():
+    count = packing.TokenCounter(token_files.default_tokenizer())
+    assert count("usual text") == 3
+    assert "whole" not in vars(count)
+    assert count(" " * 20_000 + "end") > 1
+    assert "whole" in vars(count)
+
+
 def test_new_chunks_are_encoded_together():
     """Made-up texts of odd characters: one call of the tokenizer a text, with the ids of whole texts."""
     encode, calls = token_files.ChunkEncoder(token_files.default_tokenizer()), []
