@@ -10,6 +10,7 @@ proportions at every point.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -51,6 +52,16 @@ def queue_key(docs: DataFrame, seed: int) -> Column:
     return F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("text"))
 
 
+def small_table(spark: SparkSession, rows: list[tuple], types: dict[str, str]) -> DataFrame:
+    """A few rows as a table with columns of these types.
+
+    They are sent as Arrow data. Plain rows would make every executor start Python workers to unpack them.
+    """
+    columns = [*zip(*rows)] or [()] * len(types)
+    table = pa.table([pa.array(column) for column in columns], names=[*types])
+    return spark.createDataFrame(table).select(*(F.col(name).cast(kind).alias(name) for name, kind in types.items()))
+
+
 def fill_gaps(queues: DataFrame) -> DataFrame:
     """Serves every queue on from where a document did not fit.
 
@@ -68,9 +79,9 @@ def fill_gaps(queues: DataFrame) -> DataFrame:
     name = queues.schema["source"].dataType.simpleString()
     filled = []
     while looks := [look for look in looks if look[2] <= 1 and look[1] - late[look[0]] >= 1]:
-        bounds = queues.sparkSession.createDataFrame(
-            [(source, float(rest - late[source]), start, start + width) for source, rest, start, width in looks],
-            f"_source {name}, room double, start double, stop double")
+        bounds = small_table(
+            queues.sparkSession, [(source, float(rest - late[source]), start, start + width) for source, rest, start, width in looks],
+            {"_source": name, "room": "double", "start": "double", "stop": "double"})
         near = queues.filter(waiting).join(F.broadcast(bounds), F.col("source").eqNullSafe(F.col("_source")))
         near = near.filter("size <= room and share >= start and share < stop")
         rows = near.groupBy("source", "queue_key", "doc_id", "rest").agg(F.sum("size").alias("size")).collect()
@@ -80,7 +91,7 @@ def fill_gaps(queues: DataFrame) -> DataFrame:
                 filled.append((r.source, r.queue_key, r.doc_id, late[r.source]))
         looks = [(source, rest, start + width, 8 * width) for source, rest, start, width in looks]
     id_type = queues.schema["doc_id"].dataType.simpleString()
-    return queues.sparkSession.createDataFrame(filled, f"source {name}, queue_key long, doc_id {id_type}, late long")
+    return small_table(queues.sparkSession, filled, {"source": name, "queue_key": "long", "doc_id": id_type, "late": "long"})
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), budget: float = 1.5,

@@ -144,19 +144,28 @@ def rejected(rules: list[list[Condition]]) -> Column:
     return F.expr(f"cast({out} as int)")
 
 
+def labelled_features(docs: DataFrame, labels: DataFrame, sample_rows: int) -> DataFrame:
+    """doc_id, bad, base_failed and all features of the documents to learn from.
+
+    Rows that fail the base rule are marked, not dropped: for a filter, Spark would compute
+    the statistics a second time, in a second Python worker for each task.
+    """
+    chosen = (labels.filter("quality in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows))
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # bounded by sample_rows
+    rows = rows.select("doc_id", "quality", text_stats("text").alias("s")).select("doc_id", "quality", "s.*")
+    return rows.select("doc_id", (F.col("quality") == 0).alias("bad"), F.expr(BASE_FAILED).alias("base_failed"),
+                       *(F.expr(f"cast({e} as double)").alias(n) for n, e in FEATURES.items()))
+
+
 def fit_rules(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> list[list[Condition]]:
     """Rules learned from at most ``sample_rows`` labelled documents, picked by a hash of their id.
 
     ``labels`` holds doc_id and quality (0 is bad, 1 good; other rows don't count).
     Without labels of both kinds the list is empty.
     """
-    chosen = (labels.filter("quality in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows))
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # bounded by sample_rows
-    rows = rows.select("doc_id", "quality", text_stats("text").alias("s")).select("doc_id", "quality", "s.*").filter(f"not ({BASE_FAILED})")
-    table = rows.select("doc_id", (F.col("quality") == 0).alias("bad"),
-                        *(F.expr(f"cast({e} as double)").alias(n) for n, e in FEATURES.items())).toPandas()
-    table = table.sort_values("doc_id", kind="stable")
+    table = labelled_features(docs, labels, sample_rows).toPandas()
+    table = table[~table["base_failed"].to_numpy(bool)].sort_values("doc_id", kind="stable")
     return learn_rules(table[[*FEATURES]].to_numpy(), table["bad"].to_numpy(bool), [*FEATURES])
 
 

@@ -112,6 +112,12 @@ def plain_components(rows, size, percent):
     return sorted((rows[i][0], len(sets[i]), min(least[top(i)])) for i in range(len(rows)))
 
 
+def test_statistics_to_learn_from_are_computed_once(spark, odd, capsys):
+    labels = spark.createDataFrame([(i, i % 2) for i in range(50)], "doc_id long, quality int")
+    quality_rules.labelled_features(odd, labels, 20).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_ngram_join_equals_all_pairs(spark, odd):
     """Many near copies of a few texts, some only linked over others."""
     generator = random.Random(5)
@@ -184,6 +190,14 @@ def test_mix_meets_targets(spark, odd):
     assert mixing.mix_sources(spark, odd.limit(0)).count() == 0
 
 
+def test_few_rows_are_sent_without_python_workers(spark):
+    types = {"source": "string", "late": "bigint"}
+    for rows in ([(None, 1), ("a", 2)], [(None, 3)], []):
+        table = mixing.small_table(spark, rows, types)
+        assert dict(table.dtypes) == types and sorted(map(tuple, table.collect()), key=str) == sorted(rows, key=str)
+        assert "PythonRDD" not in table._jdf.toJavaRDD().toDebugString()
+
+
 def test_mix_passes_over_documents_that_do_not_fit(spark):
     """One made-up document is longer than its source's target of 990 words."""
     rows = [(0, "a", "w " * 5_000)] + [(i, "ab"[i % 2], "w " * 20) for i in range(1, 81)]
